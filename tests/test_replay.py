@@ -57,3 +57,51 @@ def test_sweep_closures_match_serial_model(replayed):
     _, r, (_, _, _, closed, _) = replayed
     got = dict(rows_of_spark(r.sweeps.select("seq", "closed")))
     assert got == closed
+
+
+def _auction_rows(auctions):
+    return sorted(_n((a["auction_id"], a["product_id"], a["initial"], a["last"], a["start"],
+                      a["expire"], a["status"], a["cap"])) for a in auctions.values())
+
+
+AUCTION_COLS = ["auction_id", "product_id", "initial_bid_price", "last_bid_price", "start_date",
+                "expire_date", "auction_status", "max_bid_price"]
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_resume_from_snapshot_matches_serial_model(spark, folder):
+    req, products, customers = serial_model.load(folder)
+    s_auctions, s_bids = serial_model.load_snapshot(folder)
+    auctions, bids, rejects, _, _ = serial_model.run(req, products, customers, s_auctions, s_bids)
+    r = replay_jobs.replay_log(spark, folder, from_snapshot=True)
+    assert sorted(rows_of_spark(r.auctions.select(*AUCTION_COLS))) == _auction_rows(auctions)
+    got_b = sorted(rows_of_spark(r.bids.select("bid_id", "auction_id", "customer_id", "bid_value",
+                                               "bid_status", "bid_date")))
+    want_b = sorted(_n((b["bid_id"], b["auction_id"], b["customer_id"], b["value"], b["status"],
+                        b["date"])) for b in bids.values())
+    assert got_b == want_b
+    assert sorted(rows_of_spark(r.rejects)) == sorted((s, o, c) for s, (o, c) in rejects.items())
+
+
+@pytest.mark.parametrize("op", ["add", "bid", "cancel"])
+def test_single_operation_on_snapshot_matches_serial_model(spark, sf001, op):
+    req, products, customers = serial_model.load(sf001, ops={op})
+    s_auctions, s_bids = serial_model.load_snapshot(sf001)
+    auctions, bids, rejects, _, _ = serial_model.run(req, products, customers, s_auctions, s_bids)
+    r = replay_jobs.replay_log(spark, sf001, from_snapshot=True, ops=(op,))
+    assert sorted(rows_of_spark(r.rejects)) == sorted((s, o, c) for s, (o, c) in rejects.items())
+    assert sorted(rows_of_spark(r.auctions.select(*AUCTION_COLS))) == _auction_rows(auctions)
+    if op == "bid":
+        got = sorted(rows_of_spark(replay_jobs.place_bids(spark, sf001).select(
+            "bid_id", "auction_id", "bid_value", "bid_status")))
+        want = sorted(_n((b["bid_id"], b["auction_id"], b["value"], b["status"]))
+                      for b in bids.values() if b["bid_id"] not in s_bids)
+        assert got == want
+
+
+@pytest.mark.parametrize("folder", folders(), ids=os.path.basename)
+def test_history_as_of_matches_serial_model(spark, folder):
+    req, products, customers = serial_model.load(folder)
+    *_, answers = serial_model.run(req, products, customers, history_at=True)
+    got = sorted(rows_of_spark(replay_jobs.replay_bid_history(spark, folder)))
+    assert got == sorted(_n(a) for a in answers)
