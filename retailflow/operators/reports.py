@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.columns import money_sum, position
 from retailflow.operators.auctions import history_verdicts
-from retailflow.schemas import (ACTIVE, CANCEL, CANCELLED, FINISHED_BY_PRICE, FINISHED_BY_TIME,
-                                INACTIVE, LOST, MONEY_SUM, WINNER)
+from retailflow.schemas import (ACTIVE, CANCEL, CANCELLED, FINISHED_BY_TIME, INACTIVE, MONEY_SUM,
+                                WINNER)
 from retailflow.sources.tables import Tables
 
 
@@ -158,39 +158,62 @@ def cancelled_auctions(verdicts: DataFrame, auctions: DataFrame, stored_bids: Da
                     F.coalesce("bid_count", F.lit(0)).cast("long").alias("bid_count")))
 
 
-def history_as_of(history: DataFrame, r, customers: DataFrame) -> DataFrame:
-    """Answer each valid history request against the state at its own turn in the replay.
+def history_as_of(history: DataFrame, r, customers: DataFrame,
+                  prior: DataFrame | None = None) -> DataFrame:
+    """Answer each valid history request against the state at its own turn in the replay ``r``.
 
     A bid's status at a point follows from three instants: its acceptance, the acceptance of
     the next bid on its auction (which demotes it), and the auction's closing request. All are
-    (ts, seq) points, so the answer is a range join on customer_id plus point comparisons.
+    (ts, seq) points, so the answer is an equi-join on customer_id with a date-range residual,
+    followed by point comparisons.
+
+    ``prior`` holds the bids that existed before the replayed requests (bid_id, auction_id,
+    product_id, customer_id, bid_value, bid_date, bid_status, auction_status), with statuses
+    as of the first replayed request.
     """
     valid = history_verdicts(history, customers).filter(F.col("error_code").isNull()).select(
         F.col("seq").alias("h_seq"), F.col("ts").alias("h_ts"), F.col("customer_id").alias("h_cust"),
         "start_time", "end_time", "active")
+    point = lambda ts, seq: F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"))
     nb = r.verdicts.filter((F.col("op") == "bid") & F.col("error_code").isNull())
     nxt = nb.filter(F.col("prev_bid").isNotNull()).select(
-        F.col("prev_bid").alias("bid_id"), F.struct(F.col("ts"), F.col("seq")).alias("demoted_at"))
+        F.col("prev_bid").alias("bid_id"), point("ts", "seq").alias("demoted_at"))
     final = r.auctions.select("auction_id", "product_id", F.col("auction_status").alias("final_status"))
-    closed = r.closures.select("auction_id", F.struct(F.col("closed_ts").alias("ts"),
-                                                       F.col("closed_seq").alias("seq")).alias("closed_at"))
-    last = r.bids.select("bid_id", (F.col("bid_status") == WINNER).alias("is_winner"))
-    b = (nb.select(F.col("seq").alias("bid_id"), "auction_id", "customer_id", "bid_value",
-                   F.col("ts").alias("bid_date"), F.struct(F.col("ts"), F.col("seq")).alias("placed_at"))
-         .join(nxt, "bid_id", "left").join(final, "auction_id").join(closed, "auction_id", "left")
-         .join(last, "bid_id"))
+    closed = r.closures.select("auction_id", point("closed_ts", "closed_seq").alias("closed_at"))
+    final_bid = r.bids.select("bid_id", F.col("bid_status").alias("final_bid_status"))
+    new_b = (nb.select(F.col("seq").alias("bid_id"), "auction_id", "customer_id", "bid_value",
+                       F.col("ts").alias("bid_date"), point("ts", "seq").alias("placed_at"))
+             .join(nxt, "bid_id", "left").join(final, "auction_id")
+             .withColumn("prior_bid_status", F.lit(ACTIVE))
+             .withColumn("prior_auction_status", F.lit(ACTIVE)))
+    b = new_b
+    if prior is not None:
+        # A carried-in 'Active' bid is demoted by the first new bid above it on its auction.
+        active_prior = prior.filter(F.col("bid_status") == ACTIVE).select("bid_id", "auction_id",
+                                                                         F.col("bid_value").alias("_v"))
+        demote = (active_prior.join(nb.select("auction_id", F.col("bid_value").alias("_nv"),
+                                              point("ts", "seq").alias("_at")), "auction_id")
+                  .filter(F.col("_nv") > F.col("_v")).groupBy("bid_id")
+                  .agg(F.min("_at").alias("demoted_at")))
+        old_b = (prior.select("bid_id", "auction_id", "customer_id", "bid_value", "bid_date",
+                              F.lit(None).cast(new_b.schema["placed_at"].dataType).alias("placed_at"),
+                              F.col("bid_status").alias("prior_bid_status"),
+                              F.col("auction_status").alias("prior_auction_status"),
+                              F.col("product_id").alias("_pid"))
+                 .join(demote, "bid_id", "left").join(final, "auction_id", "left")
+                 .withColumn("product_id", F.coalesce("product_id", "_pid")).drop("_pid"))
+        b = new_b.unionByName(old_b)
+    b = b.join(closed, "auction_id", "left").join(final_bid, "bid_id", "left")
     cond = ((valid.h_cust == b.customer_id) & (b.bid_date >= valid.start_time)
             & (b.bid_date <= valid.end_time))
-    j = valid.join(b, cond)
-    at = F.struct(F.col("h_ts").alias("ts"), F.col("h_seq").alias("seq"))
-    j = j.filter(F.col("placed_at") < at)
+    at = point("h_ts", "h_seq")
+    j = valid.join(b, cond).filter(F.col("placed_at").isNull() | (F.col("placed_at") < at))
     is_closed = F.col("closed_at").isNotNull() & (F.col("closed_at") < at)
-    auction_status = F.when(is_closed, F.col("final_status")).otherwise(F.lit(ACTIVE))
     demoted = F.col("demoted_at").isNotNull() & (F.col("demoted_at") < at)
-    bid_status = (F.when(is_closed & (F.col("final_status") == CANCELLED), F.lit(CANCELLED))
-                  .when(is_closed & F.col("final_status").isin(FINISHED_BY_PRICE, FINISHED_BY_TIME),
-                        F.when(F.col("is_winner"), F.lit(WINNER)).otherwise(F.lit(LOST)))
-                  .when(demoted, F.lit(INACTIVE)).otherwise(F.lit(ACTIVE)))
+    auction_status = F.when(is_closed, F.col("final_status")).otherwise(F.col("prior_auction_status"))
+    bid_status = (F.when(is_closed, F.col("final_bid_status"))
+                  .when((F.col("prior_bid_status") == ACTIVE) & demoted, F.lit(INACTIVE))
+                  .otherwise(F.col("prior_bid_status")))
     j = j.withColumn("auction_status", auction_status).withColumn("bid_status", bid_status)
     j = j.filter((F.col("active") == F.lit(False)) | (F.col("auction_status") == F.lit(ACTIVE)))
     return j.select(F.col("h_seq").alias("seq"), "bid_id", "auction_id", "product_id", "bid_value",
