@@ -173,18 +173,27 @@ def _closing_points(auction_rows: DataFrame, sweeps: DataFrame) -> DataFrame:
 
 def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
            config: AuctionConfig = DEFAULT_CONFIG, state: tuple[DataFrame, DataFrame] | None = None,
-           extra_sweeps: DataFrame | None = None) -> Replay:
+           extra_sweeps: DataFrame | None = None, work_dir: str | None = None) -> Replay:
     """Replay distinct ``requests`` (one row per seq) on top of ``state`` (auctions, bids).
 
     ``extra_sweeps`` (ts, seq) adds sweeps that are not in the log, such as a season close.
+    With ``work_dir`` (a folder on shared storage) the fold's output is written there and read
+    back, which cuts the lineage: every derived table reads the stored rows, and a lost
+    executor never re-runs the fold. Without it the output is persisted.
     """
+    requests = requests.select("seq", "ts", "op", "product_id", "customer_id", "amount",
+                               "expire_date").persist()
     refused_early, passing = stateless_verdicts(requests, products, customers)
     sweeps = _sweep_points(requests)
     if extra_sweeps is not None:
         sweeps = sweeps.unionByName(extra_sweeps.select("ts", "seq"))
     cmds = _fold_commands(passing, products, config)
     out = run_fold(cmds, sweeps, state[0] if state else None, config)
-    out = out.persist()
+    if work_dir is not None:
+        from retailflow.sources.store import materialize
+        out = materialize(out, work_dir)
+    else:
+        out = out.persist()
 
     fold_v = out.filter(F.col("rtype") == "v")
     a_rows = out.filter(F.col("rtype") == "a")

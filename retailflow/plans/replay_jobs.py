@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retailflow.operators import reports
 from retailflow.operators.replay import Replay, replay
 from retailflow.plans.snapshot_jobs import request_log, snapshot_state
+from retailflow.session import scratch_path
 from retailflow.schemas import (ADD, AUCTION_COLUMNS, BID, BID_COLUMNS, CANCEL, DEFAULT_CONFIG,
                                 REJECT_COLUMNS, AuctionConfig)
 from retailflow.sources.store import read_table, replace_table, table_exists
@@ -33,7 +34,8 @@ def replay_log(spark: SparkSession, folder: str, from_snapshot: bool = False,
     if ops is not None:
         requests = requests.filter(F.col("op").isin(*ops))
     state = snapshot_state(spark, folder) if from_snapshot else None
-    return replay(requests, t.products, t.customers, config, state, extra_sweeps)
+    return replay(requests, t.products, t.customers, config, state, extra_sweeps,
+                  work_dir=scratch_path(spark, "replay"))
 
 
 # ------------------------------------------------------------------ the replayed tables

@@ -83,8 +83,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per seq. Re-delivered rows are identical copies, so any survivor will do."""
-    return requests.dropDuplicates(["seq"])
+    """One row per seq. Re-delivered rows are identical copies of the first delivery, so a
+    distinct over whole rows keeps one per seq; it runs as a hash aggregate with map-side
+    combining, where a first-value aggregate per seq would need a sort."""
+    return requests.distinct()
 
 
 def requests_of(requests: DataFrame, op: str) -> DataFrame:

@@ -211,7 +211,8 @@ class AuctionStream:
             open_b = self._read(meta, "open_bids", BID_SCHEMA.simpleString()[7:-1].replace(":", " ")
                                 + ", product_id bigint")
             r = replay(released, self.products, self.customers, self.config,
-                       (open_a, open_b.drop("product_id")))
+                       (open_a, open_b.drop("product_id")),
+                       work_dir=os.path.join(self.root, "work", f"e{epoch:012d}"))
             auctions = r.auctions.persist()
             bids = (r.bids.join(auctions.select("auction_id", "product_id", "auction_status"),
                                 "auction_id").persist())
