@@ -292,10 +292,13 @@ def request_rate_stream(spark: SparkSession, source: str, root: str,
     """
     stream = (spark.readStream.schema(REQUEST_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    counts = (stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
-              .groupBy(F.window("ts", window), "op").agg(F.count(F.lit(1)).alias("requests"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "op", "requests"))
+    # Watermarks need a zoned timestamp; with the session in UTC the cast and the cast back
+    # of the window bounds leave the wall-clock values unchanged.
+    events = stream.withColumn("event_time", F.col("ts").cast("timestamp"))
+    counts = (events.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
+              .groupBy(F.window("event_time", window), "op").agg(F.count(F.lit(1)).alias("requests"))
+              .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+                      F.col("window.end").cast("timestamp_ntz").alias("window_end"), "op", "requests"))
     fs = _Fs(spark)
     table = os.path.join(root, "request_rate")
 
