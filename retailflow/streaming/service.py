@@ -311,8 +311,9 @@ def request_rate_stream(spark: SparkSession, source: str, root: str,
         current = batch.select("window_start", "window_end", "op", "requests")
         if previous:
             old = spark.read.parquet(os.path.join(table, previous[-1]))
-            current = old.join(current.select("window_start", "op"), ["window_start", "op"],
-                               "left_anti").unionByName(current)
+            current = (old.join(current.select("window_start", "op"), ["window_start", "op"],
+                                "left_anti").unionByName(current)
+                       .select("window_start", "window_end", "op", "requests"))
         current.write.mode("overwrite").parquet(os.path.join(table, version))
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
@@ -327,4 +328,5 @@ def read_request_rate(spark: SparkSession, root: str) -> DataFrame:
     if not names:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
                                          "op string, requests long")
-    return spark.read.parquet(os.path.join(table, names[-1]))
+    return spark.read.parquet(os.path.join(table, names[-1])).select(
+        "window_start", "window_end", "op", "requests")
