@@ -28,6 +28,11 @@ from retailflow.schemas import (ACTIVE, ADD, ADD_ALREADY_OPEN, ADD_NOT_SOLD, BID
 
 STATE_ROW, COMMAND_ROW = 0, 1
 MAX_SEQ = (1 << 63) - 1
+# Missing integers arrive as this value, so every integer column stays an exact int64.
+NULL = -(1 << 63)
+NULLABLE_LONGS = ["t", "seq", "customer_id", "amount_u", "initial_u", "cap_u", "expire_t",
+                  "auction_id", "last_u", "start_t", "sweep_t", "sweep_seq", "final_t",
+                  "final_seq"]
 
 # Columns of the fold's input, in order.
 INPUT_COLUMNS = ["product_id", "kind", "t", "seq", "op", "customer_id", "amount_u", "sellable",
@@ -45,18 +50,6 @@ OUTPUT_SCHEMA = (
 _OUT_COLS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 
 
-def _none(v):
-    """pandas nullable scalars to plain Python (None for missing)."""
-    if v is None or v is pd.NA:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return int(v) if not isinstance(v, (bool, str)) else v
-
-
 class _Auction:
     __slots__ = ("auction_id", "initial_u", "cap_u", "expire_t", "start_t", "last_u",
                  "last_bid", "from_state")
@@ -196,34 +189,41 @@ def _frame(rows: list) -> pd.DataFrame:
     return pd.DataFrame(data)
 
 
+def _values(series: pd.Series) -> list:
+    """A column as Python values, with the missing-value marker turned into None."""
+    return [None if v == NULL else v for v in series.tolist()]
+
+
 def fold_partition(batches: Iterator[pd.DataFrame], increment_u: int) -> Iterator[pd.DataFrame]:
     """Walk one sorted partition of commands, yielding verdict and auction rows per batch."""
     state: ProductFold | None = None
     final = (None, None)
     for pdf in batches:
         out: list = []
-        cols = {c: pdf[c].tolist() for c in INPUT_COLUMNS}
-        for i in range(len(pdf)):
-            product = cols["product_id"][i]
-            if state is None or product != state.product_id:
+        n = len(pdf)
+        product = pdf["product_id"].tolist()
+        kind = pdf["kind"].tolist()
+        op = pdf["op"].tolist()
+        sellable = pdf["sellable"].tolist()
+        v = {c: _values(pdf[c]) for c in NULLABLE_LONGS}
+        t, seq, cust, amount = v["t"], v["seq"], v["customer_id"], v["amount_u"]
+        initial, cap, expire = v["initial_u"], v["cap_u"], v["expire_t"]
+        sweep_t, sweep_seq = v["sweep_t"], v["sweep_seq"]
+        for i in range(n):
+            if state is None or product[i] != state.product_id:
                 if state is not None:
                     state.out = out
                     state.finish(*final)
-                state = ProductFold(product, increment_u, out)
+                state = ProductFold(product[i], increment_u, out)
             state.out = out
-            final = (_none(cols["final_t"][i]), _none(cols["final_seq"][i]))
-            if _none(cols["kind"][i]) == STATE_ROW:
-                state.hold(_Auction(_none(cols["auction_id"][i]), _none(cols["initial_u"][i]),
-                                    _none(cols["cap_u"][i]), _none(cols["expire_t"][i]),
-                                    _none(cols["start_t"][i]), _none(cols["last_u"][i]), True))
+            final = (v["final_t"][i], v["final_seq"][i])
+            if kind[i] == STATE_ROW:
+                state.hold(_Auction(v["auction_id"][i], initial[i], cap[i], expire[i],
+                                    v["start_t"][i], v["last_u"][i], True))
                 continue
-            state.sweep(_none(cols["sweep_t"][i]), _none(cols["sweep_seq"][i]))
-            sellable = cols["sellable"][i]
-            state.command(_none(cols["seq"][i]), cols["op"][i], _none(cols["t"][i]),
-                          _none(cols["customer_id"][i]), _none(cols["amount_u"][i]),
-                          bool(sellable) if _none(sellable) is not None else False,
-                          _none(cols["initial_u"][i]), _none(cols["cap_u"][i]),
-                          _none(cols["expire_t"][i]))
+            state.sweep(sweep_t[i], sweep_seq[i])
+            state.command(seq[i], op[i], t[i], cust[i], amount[i], bool(sellable[i]),
+                          initial[i], cap[i], expire[i])
         if out:
             yield _frame(out)
     if state is not None:

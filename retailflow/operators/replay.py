@@ -147,7 +147,11 @@ def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | Non
             {"sweep_t": F.lit(None).cast("long"), "sweep_seq": F.lit(None).cast("long")}))
     final = sweeps.agg(F.max(F.struct("ts", "seq")).alias("f")).select(
         to_micros(F.col("f.ts")).alias("final_t"), F.col("f.seq").alias("final_seq"))
-    c = attach_one_row(c, final).select(*fold_mod.INPUT_COLUMNS)
+    c = attach_one_row(c, final)
+    missing = F.lit(fold_mod.NULL).cast("long")
+    c = c.select(*[F.coalesce(F.col(x).cast("long"), missing).alias(x) if x in fold_mod.NULLABLE_LONGS
+                   else F.coalesce(F.col(x), F.lit(False)).alias(x) if x == "sellable"
+                   else F.col(x) for x in fold_mod.INPUT_COLUMNS])
     ordered = (c.repartition("product_id")
                .sortWithinPartitions("product_id", "kind", "t", "seq", "auction_id"))
     increment_u = int(config.min_bid_increment * UNITS)
