@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators import sites
-from retailflow.sources.store import materialize, replace_table
+from retailflow.sources.store import replace_table
 from retailflow.sources.tables import load_tables
 
 
@@ -94,10 +94,10 @@ def run_site_selection(spark: SparkSession, folder: str, out: str) -> DataFrame:
     metrics, and a lost executor re-reads them instead of recomputing the joins.
     """
     t = load_tables(spark, folder)
-    excluded = materialize(sites.excluded_cities(t), os.path.join(out, "_excluded_cities"))
-    metrics = materialize(sites.city_metrics(t, excluded=excluded),
-                          os.path.join(out, "_city_metrics"))
-    picks = materialize(sites.pick_sites(metrics), os.path.join(out, "_picks"))
+    excluded = replace_table(sites.excluded_cities(t), os.path.join(out, "_excluded_cities"))
+    metrics = replace_table(sites.city_metrics(t, excluded=excluded),
+                            os.path.join(out, "_city_metrics"))
+    picks = replace_table(sites.pick_sites(metrics), os.path.join(out, "_picks"))
     reports = {
         "reseller_leaderboard": sites.reseller_leaderboard(t),
         "excluded_cities": excluded,

@@ -1,8 +1,10 @@
 """Stored tables: write a result once and read it back, replace a report, append new keys.
 
-Parquet tables cannot be updated in place, so a changed table is always written to a path that
-the plan producing it does not read. ``replace_table`` writes a new version folder and then
-points readers at it, which keeps a rerun from reading what it is overwriting.
+Parquet tables cannot be updated in place, and these helpers never delete or overwrite
+anything: every write goes to a new folder, and a new numbered pointer file, written after
+the data is complete, names the folder (or folders) that make up the current table. A crashed
+write leaves an unreferenced folder behind and the previous version stays current; a plan
+that is still reading an older version is never broken.
 """
 
 from __future__ import annotations
@@ -11,96 +13,104 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 CURRENT = "_CURRENT"
+PARTS = "_PARTS"
 
 
-def _spark(df: DataFrame):
-    return df.sparkSession
+class Files:
+    """Small file operations through the cluster's Hadoop file system."""
 
+    def __init__(self, spark):
+        self.jvm = spark._jvm
+        self.conf = spark._jsc.hadoopConfiguration()
 
-def _jvm_fs(spark, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+    def _fs(self, path: str):
+        p = self.jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.conf), p
 
+    def exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p))
 
-def _write_text(spark, path: str, text: str) -> None:
-    fs, hpath = _jvm_fs(spark, path)
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+    def names(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def write_new(self, path: str, text: str) -> None:
+        """Create ``path``; fails if it exists, so a pointer is never overwritten."""
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
 
-def _read_text(spark, path: str) -> str | None:
-    fs, hpath = _jvm_fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-    line = reader.readLine()
-    reader.close()
-    return line
+    def read(self, path: str) -> str:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
 
 
-def exists(spark, path: str) -> bool:
-    fs, hpath = _jvm_fs(spark, path)
-    return bool(fs.exists(hpath))
+def _latest_pointer(files: Files, path: str, prefix: str) -> tuple[int, str | None]:
+    numbered = [n for n in files.names(path) if n.startswith(prefix + "-")]
+    if not numbered:
+        return 0, None
+    latest = max(numbered, key=lambda n: int(n.rsplit("-", 1)[1]))
+    return int(latest.rsplit("-", 1)[1]), files.read(os.path.join(path, latest))
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return a scan of the stored copy."""
-    df.write.mode("overwrite").parquet(path)
-    return _spark(df).read.parquet(path)
+def _new_pointer(files: Files, path: str, prefix: str, text: str) -> None:
+    number, _ = _latest_pointer(files, path, prefix)
+    files.write_new(os.path.join(path, f"{prefix}-{number + 1:012d}"), text)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df``: write a new version, then switch to it.
+def fresh_folder(path: str, stem: str = "v") -> str:
+    return os.path.join(path, f"{stem}-{uuid.uuid4().hex[:16]}")
 
-    Readers go through ``read_table``. Earlier versions stay until the caller prunes them, so a
-    plan still reading the old version is never broken.
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet into the new folder ``path`` and return a scan of the stored copy.
+
+    This cuts the lineage: later steps read the stored rows, and a lost executor re-reads them
+    instead of recomputing the plan. ``path`` must not exist yet.
     """
-    spark = _spark(df)
-    version = os.path.join(path, f"v-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return a scan of it."""
+    spark = df.sparkSession
+    files = Files(spark)
+    version = fresh_folder(path)
     df.write.mode("errorifexists").parquet(version)
-    _write_text(spark, os.path.join(path, CURRENT), os.path.basename(version))
+    _new_pointer(files, path, CURRENT, os.path.basename(version))
     return spark.read.parquet(version)
 
 
 def read_table(spark, path: str) -> DataFrame:
-    version = _read_text(spark, os.path.join(path, CURRENT))
+    _, version = _latest_pointer(Files(spark), path, CURRENT)
     if version is None:
         raise FileNotFoundError(f"no table at {path}")
-    return spark.read.parquet(os.path.join(path, version))
+    return spark.read.parquet(os.path.join(path, version.strip()))
 
 
 def table_exists(spark, path: str) -> bool:
-    return _read_text(spark, os.path.join(path, CURRENT)) is not None
-
-
-PARTS = "_PARTS"
-
-
-def _read_lines(spark, path: str) -> list[str]:
-    fs, hpath = _jvm_fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    stream = fs.open(hpath)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        if line.strip():
-            lines.append(line.strip())
-        line = reader.readLine()
-    reader.close()
-    return lines
+    return _latest_pointer(Files(spark), path, CURRENT)[1] is not None
 
 
 def read_appended(spark, path: str, schema=None) -> DataFrame | None:
     """All committed parts of an append-only table, or None when nothing is stored yet."""
-    parts = _read_lines(spark, os.path.join(path, PARTS))
+    _, listing = _latest_pointer(Files(spark), path, PARTS)
+    parts = [p for p in (listing or "").split("\n") if p.strip()]
     if not parts:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -110,18 +120,16 @@ def read_appended(spark, path: str, schema=None) -> DataFrame | None:
 def append_new_keys(batch: DataFrame, path: str, key: str) -> DataFrame:
     """Append the rows of ``batch`` whose ``key`` is not stored yet; repeated keys in the batch
     count once, and rerunning a batch adds nothing. Only the new rows are written, as one new
-    part; the part list is committed after the part is complete. Returns the whole table."""
-    spark = _spark(batch)
+    part; the new part list is committed after the part is complete. Returns the whole table."""
+    spark = batch.sparkSession
+    files = Files(spark)
     fresh = batch.dropDuplicates([key])
     stored = read_appended(spark, path, batch.schema)
     if stored is not None:
         fresh = fresh.join(stored.select(key), key, "left_anti")
-    part = f"part-{uuid.uuid4().hex[:12]}"
-    fresh.write.mode("errorifexists").parquet(os.path.join(path, part))
-    parts = _read_lines(spark, os.path.join(path, PARTS)) + [part]
-    _write_text(spark, os.path.join(path, PARTS), "\n".join(parts) + "\n")
+    part = fresh_folder(path, "part")
+    fresh.write.mode("errorifexists").parquet(part)
+    _, listing = _latest_pointer(files, path, PARTS)
+    parts = [p for p in (listing or "").split("\n") if p.strip()] + [os.path.basename(part)]
+    _new_pointer(files, path, PARTS, "\n".join(parts))
     return read_appended(spark, path, batch.schema)
-
-
-def with_constant(df: DataFrame, **values) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from retailflow.operators.auctions import current_prices
 from retailflow.operators.replay import replay
 from retailflow.operators.reports import history_as_of, reject_summary
+from retailflow.sources.store import Files, fresh_folder
 from retailflow.schemas import (ACTIVE, AUCTION_SCHEMA, BID_SCHEMA, DEFAULT_CONFIG, HISTORY,
                                 REQUEST_SCHEMA, SWEEP, AuctionConfig)
 
@@ -49,43 +50,6 @@ CLOSED_BID_SCHEMA = BID_SCHEMA.simpleString()[len("struct<"):-1].replace(":", "
     ", product_id bigint, auction_status string"
 
 
-class _Fs:
-    """Small file operations through the cluster's Hadoop file system."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.jvm = spark._jvm
-        self.conf = spark._jsc.hadoopConfiguration()
-
-    def _fs(self, path):
-        p = self.jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.conf), p
-
-    def write(self, path: str, text: str):
-        fs, p = self._fs(path)
-        out = fs.create(p, True)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-
-    def read(self, path: str) -> str:
-        fs, p = self._fs(path)
-        stream = fs.open(p)
-        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def names(self, path: str) -> list[str]:
-        fs, p = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 class AuctionStream:
     """A restartable streaming run of the auction service over one request folder.
 
@@ -107,7 +71,7 @@ class AuctionStream:
         self.delay = delay
         self.config = config
         self.max_files = max_files_per_trigger
-        self.fs = _Fs(spark)
+        self.fs = Files(spark)
 
     # ---------------------------------------------------------------- manifests
     def _meta(self) -> dict:
@@ -118,7 +82,7 @@ class AuctionStream:
         return json.loads(self.fs.read(os.path.join(self.root, "meta", latest)))
 
     def _commit(self, meta: dict):
-        self.fs.write(os.path.join(self.root, "meta", f"{meta['epoch']:012d}.json"), json.dumps(meta))
+        self.fs.write_new(os.path.join(self.root, "meta", f"{meta['epoch']:012d}.json"), json.dumps(meta))
 
     def _read(self, meta: dict, name: str, schema) -> DataFrame:
         version = meta["tables"].get(name)
@@ -133,9 +97,11 @@ class AuctionStream:
         return self.spark.read.schema(schema).parquet(*[os.path.join(self.root, name, p) for p in parts])
 
     def _write(self, df: DataFrame, name: str, epoch: int) -> str:
-        version = f"e{epoch:012d}"
-        df.write.mode("overwrite").parquet(os.path.join(self.root, name, version))
-        return version
+        """Write one table of an epoch into a new folder; only the manifest makes it current,
+        so the folders of an interrupted attempt are simply never read."""
+        path = fresh_folder(os.path.join(self.root, name), f"e{epoch:012d}")
+        df.write.mode("errorifexists").parquet(path)
+        return os.path.basename(path)
 
     # ---------------------------------------------------------------- the stream
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -200,10 +166,7 @@ class AuctionStream:
         parts = {k: list(v) for k, v in meta["parts"].items()}
 
         def append(name, df):
-            parts.setdefault(name, [])
-            version = self._write(df, name, epoch)
-            if version not in parts[name]:
-                parts[name].append(version)
+            parts.setdefault(name, []).append(self._write(df, name, epoch))
 
         released = released.persist()
         if released.limit(1).count() > 0:
@@ -212,7 +175,7 @@ class AuctionStream:
                                 + ", product_id bigint")
             r = replay(released, self.products, self.customers, self.config,
                        (open_a, open_b.drop("product_id")),
-                       work_dir=os.path.join(self.root, "work", f"e{epoch:012d}"))
+                       work_dir=fresh_folder(os.path.join(self.root, "work"), f"e{epoch:012d}"))
             auctions = r.auctions.persist()
             bids = (r.bids.join(auctions.select("auction_id", "product_id", "auction_status"),
                                 "auction_id").persist())
@@ -299,22 +262,24 @@ def request_rate_stream(spark: SparkSession, source: str, root: str,
               .groupBy(F.window("event_time", window), "op").agg(F.count(F.lit(1)).alias("requests"))
               .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("window.end").cast("timestamp_ntz").alias("window_end"), "op", "requests"))
-    fs = _Fs(spark)
+    files = Files(spark)
     table = os.path.join(root, "request_rate")
 
     def merge(batch: DataFrame, batch_id: int):
-        names = sorted(n for n in fs.names(table) if n.startswith("e"))
-        version = f"e{batch_id:012d}"
-        previous = [n for n in names if n < version]
-        if version in names and fs.names(os.path.join(table, version)):
+        # Each batch writes a new folder and then a numbered marker naming it; a batch whose
+        # marker exists was applied already (a restart replays the last batch).
+        done = sorted(n for n in files.names(table) if n.startswith("_batch-"))
+        if f"_batch-{batch_id:012d}" in done:
             return
         current = batch.select("window_start", "window_end", "op", "requests")
-        if previous:
-            old = spark.read.parquet(os.path.join(table, previous[-1]))
+        if done:
+            old = spark.read.parquet(os.path.join(table, files.read(os.path.join(table, done[-1])).strip()))
             current = (old.join(current.select("window_start", "op"), ["window_start", "op"],
                                 "left_anti").unionByName(current)
                        .select("window_start", "window_end", "op", "requests"))
-        current.write.mode("overwrite").parquet(os.path.join(table, version))
+        path = fresh_folder(table, f"e{batch_id:012d}")
+        current.write.mode("errorifexists").parquet(path)
+        files.write_new(os.path.join(table, f"_batch-{batch_id:012d}"), os.path.basename(path))
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", os.path.join(root, "_rate_checkpoint"))
@@ -322,11 +287,12 @@ def request_rate_stream(spark: SparkSession, source: str, root: str,
 
 
 def read_request_rate(spark: SparkSession, root: str) -> DataFrame:
-    fs = _Fs(spark)
+    files = Files(spark)
     table = os.path.join(root, "request_rate")
-    names = sorted(n for n in fs.names(table) if n.startswith("e"))
-    if not names:
+    done = sorted(n for n in files.names(table) if n.startswith("_batch-"))
+    if not done:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
                                          "op string, requests long")
-    return spark.read.parquet(os.path.join(table, names[-1])).select(
+    version = files.read(os.path.join(table, done[-1])).strip()
+    return spark.read.parquet(os.path.join(table, version)).select(
         "window_start", "window_end", "op", "requests")
