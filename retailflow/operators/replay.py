@@ -64,6 +64,7 @@ class Replay:
     the request that closed it.
     """
 
+    requests: DataFrame
     auctions: DataFrame
     bids: DataFrame
     new_bids: DataFrame
@@ -241,7 +242,7 @@ def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
         bids = fresh
     else:
         auctions, bids = _merge_state(state, auctions, new_bids, final, has_sweep=sweeps)
-    return Replay(auctions=auctions, bids=bids, new_bids=fresh, rejects=rejects, verdicts=verdicts,
+    return Replay(requests=requests, auctions=auctions, bids=bids, new_bids=fresh, rejects=rejects, verdicts=verdicts,
                   sweeps=sweep_out, closures=closures)
 
 

@@ -218,3 +218,21 @@ def history_as_of(history: DataFrame, r, customers: DataFrame,
     j = j.filter((F.col("active") == F.lit(False)) | (F.col("auction_status") == F.lit(ACTIVE)))
     return j.select(F.col("h_seq").alias("seq"), "bid_id", "auction_id", "product_id", "bid_value",
                     "bid_status", "bid_date", "auction_status")
+
+
+def bidder_win_rate(bids: DataFrame, auctions: DataFrame) -> DataFrame:
+    """Per bidder with accepted bids: auctions entered, auctions won among those now closed
+    with a winner, and the win rate over auctions that have closed."""
+    closed = auctions.select("auction_id", (F.col("auction_status") != F.lit(ACTIVE)).alias("_closed"))
+    per = (bids.join(closed, "auction_id").groupBy("customer_id", "auction_id")
+           .agg(F.max(F.col("bid_status") == F.lit(WINNER)).alias("_won"),
+                F.first("_closed").alias("_closed"), F.count(F.lit(1)).alias("_bids")))
+    agg = per.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("auctions_entered"),
+        F.count(F.when(F.col("_closed"), 1)).alias("auctions_closed"),
+        F.count(F.when(F.col("_won"), 1)).alias("auctions_won"),
+        F.sum("_bids").alias("accepted_bids"))
+    rate = F.when(F.col("auctions_closed") > 0,
+                  (F.col("auctions_won") / F.col("auctions_closed")).cast("double"))
+    return agg.select("customer_id", "auctions_entered", "auctions_closed", "auctions_won",
+                      "accepted_bids", rate.alias("win_rate"))

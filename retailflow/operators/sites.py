@@ -198,15 +198,20 @@ def pick_sites(metrics: DataFrame, min_zip_gap: int = 20) -> DataFrame:
     return pick_sites_greedy(metrics, k=2, min_zip_gap=min_zip_gap)
 
 
-def pick_sites_greedy(metrics: DataFrame, k: int = 5, min_zip_gap: int = 20) -> DataFrame:
+def pick_sites_greedy(metrics: DataFrame, k: int = 5, min_zip_gap: int = 20,
+                      store_step=None) -> DataFrame:
     """Up to k picks, each the best remaining city farther than the gap from every earlier pick.
 
     Each step is one filter and a top-1 over the metrics; the earlier picks (at most k rows)
     are the broadcast side of an anti join. A null prefix on pick 1 ends the list.
+    ``store_step`` (a function of a DataFrame) stores the picks after each step, so that the
+    next step's plan starts from at most k stored rows instead of repeating every earlier step.
     """
     cols = [c for c in PICK_COLUMNS if c != "pick"]
     picks = metrics.orderBy(*_pick_order()).limit(1).select(F.lit(1).alias("pick"), *cols)
     for step in range(2, k + 1):
+        if store_step is not None:
+            picks = store_step(picks)
         taken = picks.select(F.col("zip_prefix").alias("taken_prefix"))
         near = (F.col("taken_prefix").isNull()
                 | (F.abs(F.col("zip_prefix") - F.col("taken_prefix")) <= min_zip_gap))

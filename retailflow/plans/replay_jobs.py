@@ -108,8 +108,7 @@ def clearance_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_bid_activity(spark: SparkSession, folder: str) -> DataFrame:
     r = replay_log(spark, folder)
-    return reports.customer_bid_activity(requests_of(request_log(spark, folder), BID), r.bids,
-                                         r.rejects)
+    return reports.customer_bid_activity(requests_of(r.requests, BID), r.bids, r.rejects)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +117,7 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_contested_products(spark: SparkSession, folder: str) -> DataFrame:
     r = replay_log(spark, folder)
-    return reports.most_contested_products(requests_of(request_log(spark, folder), BID), r.bids,
-                                           r.auctions)
+    return reports.most_contested_products(requests_of(r.requests, BID), r.bids, r.auctions)
 
 
 def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +127,7 @@ def unsold_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_bid_load(spark: SparkSession, folder: str) -> DataFrame:
     r = replay_log(spark, folder)
-    return reports.hourly_bid_load(requests_of(request_log(spark, folder), BID), r.bids, r.rejects)
+    return reports.hourly_bid_load(requests_of(r.requests, BID), r.bids, r.rejects)
 
 
 def winning_price_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,6 +141,11 @@ def distinct_bidders_approx(spark: SparkSession, folder: str) -> DataFrame:
     return reports.distinct_bidders_per_day(requests_of(request_log(spark, folder), BID))
 
 
+def bidder_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    r = replay_log(spark, folder)
+    return reports.bidder_win_rate(r.bids, r.auctions)
+
+
 def replay_bid_history(spark: SparkSession, folder: str) -> DataFrame:
     r = replay_log(spark, folder)
     t = load_tables(spark, folder)
@@ -161,24 +164,28 @@ def write_replay(r: Replay, out: str) -> dict[str, DataFrame]:
     }
 
 
-def run_process_commands(spark: SparkSession, folder: str, out: str, since=None,
+def run_process_commands(spark: SparkSession, folder: str, out: str, since=None, until=None,
                          config: AuctionConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Replay the log of ``folder`` into tables under ``out``.
+    """Replay the request log of ``folder`` into auction, bid and reject tables under ``out``.
 
-    With ``since``, only requests with ts >= since are applied, on top of the tables already
-    stored under ``out`` (the state an earlier run left for the requests before ``since``).
-    A rerun on the same log rewrites the same tables.
+    ``until`` stops before requests with ts >= until. With ``since``, only requests with
+    ts >= since are applied, on top of the tables an earlier run stored under ``out`` for the
+    requests before ``since``; the result equals one replay of the whole log. A rerun on the
+    same log writes a new version of the same tables.
     """
     t = load_tables(spark, folder)
     requests = request_log(spark, folder)
+    if until is not None:
+        requests = requests.filter(F.col("ts") < F.lit(until).cast("timestamp_ntz"))
     state = None
     if since is not None:
         requests = requests.filter(F.col("ts") >= F.lit(since).cast("timestamp_ntz"))
         if table_exists(spark, os.path.join(out, "auctions")):
             state = (read_table(spark, os.path.join(out, "auctions")),
                      read_table(spark, os.path.join(out, "bids")))
-    r = replay(requests, t.products, t.customers, config, state)
-    if since is not None and state is not None:
+    r = replay(requests, t.products, t.customers, config, state,
+               work_dir=scratch_path(spark, "replay"))
+    if state is not None:
         old_rejects = read_table(spark, os.path.join(out, "rejects"))
         r.rejects = old_rejects.join(r.rejects.select("seq"), "seq", "left_anti").unionByName(r.rejects)
     return write_replay(r, out)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from retailflow.operators import sites
-from retailflow.sources.store import replace_table
+from retailflow.session import scratch_path
+from retailflow.sources.store import materialize, replace_table
 from retailflow.sources.tables import load_tables
 
 
@@ -43,31 +44,39 @@ def city_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return sites.city_metrics(load_tables(spark, folder))
 
 
+def stored_metrics(spark: SparkSession, t) -> DataFrame:
+    """City metrics written once below the checkpoint root; the pick steps and reports then
+    read one small stored table instead of recomputing the joins behind it."""
+    return materialize(sites.city_metrics(t), scratch_path(spark, "city-metrics"))
+
+
 def rank_cities(spark: SparkSession, folder: str) -> DataFrame:
     return sites.rank_cities(sites.city_metrics(load_tables(spark, folder)))
 
 
 def pick_sites(spark: SparkSession, folder: str) -> DataFrame:
-    return sites.pick_sites(sites.city_metrics(load_tables(spark, folder)))
+    return sites.pick_sites(stored_metrics(spark, load_tables(spark, folder)))
 
 
 def pick_sites_greedy(spark: SparkSession, folder: str) -> DataFrame:
-    return sites.pick_sites_greedy(sites.city_metrics(load_tables(spark, folder)), k=5)
+    store = lambda picks: materialize(picks, scratch_path(spark, "picks"))
+    return sites.pick_sites_greedy(stored_metrics(spark, load_tables(spark, folder)), k=5,
+                                   store_step=store)
 
 
 def category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return sites.category_breakdown(t, sites.pick_sites(sites.city_metrics(t)))
+    return sites.category_breakdown(t, sites.pick_sites(stored_metrics(spark, t)))
 
 
 def yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return sites.yearly_trend(t, sites.pick_sites(sites.city_metrics(t)))
+    return sites.yearly_trend(t, sites.pick_sites(stored_metrics(spark, t)))
 
 
 def city_trend_direction(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return sites.city_trend_direction(sites.yearly_trend(t, sites.pick_sites(sites.city_metrics(t))))
+    return sites.city_trend_direction(sites.yearly_trend(t, sites.pick_sites(stored_metrics(spark, t))))
 
 
 def site_selection_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +121,5 @@ def run_site_selection(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def store_site_selection(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Run the job into ``out`` (a fresh folder below the checkpoint root when not given)."""
-    from retailflow.session import scratch_path
     out = out or scratch_path(spark, "site-selection")
     return run_site_selection(spark, folder, out)

@@ -105,3 +105,24 @@ def test_history_as_of_matches_serial_model(spark, folder):
     *_, answers = serial_model.run(req, products, customers, history_at=True)
     got = sorted(rows_of_spark(replay_jobs.replay_bid_history(spark, folder)))
     assert got == sorted(_n(a) for a in answers)
+
+
+def test_bidder_win_rate_matches_serial_model(spark, sf001):
+    req, products, customers = serial_model.load(sf001)
+    auctions, bids, *_ = serial_model.run(req, products, customers)
+    want = {}
+    for b in bids.values():
+        a = auctions[b["auction_id"]]
+        d = want.setdefault(b["customer_id"], {"entered": set(), "closed": set(), "won": set(), "n": 0})
+        d["entered"].add(a["auction_id"])
+        d["n"] += 1
+        if a["status"] != "Active":
+            d["closed"].add(a["auction_id"])
+        if b["status"] == "Winner":
+            d["won"].add(a["auction_id"])
+    got = {r.customer_id: r for r in replay_jobs.bidder_win_rate(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for c, d in want.items():
+        r = got[c]
+        assert (r.auctions_entered, r.auctions_closed, r.auctions_won, r.accepted_bids) == (
+            len(d["entered"]), len(d["closed"]), len(d["won"]), d["n"])
