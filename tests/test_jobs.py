@@ -31,3 +31,16 @@ def test_site_job_rerun_replaces_reports(spark, sf001, scratch):
     for n in site_jobs.REPORTS:
         assert rows(read_table(spark, os.path.join(out, n))) == reports[n], n
     assert len(first) == 2
+
+
+def test_snapshot_jobs_write_beside_the_snapshot(spark, sf001, scratch):
+    from retailflow.plans import auction_jobs, snapshot_jobs
+    out = os.path.join(scratch, "season")
+    written = auction_jobs.run_on_snapshot(spark, sf001, out)
+    want = replay_jobs.resume_from_snapshot(spark, sf001)
+    assert rows(written["auctions"]) == rows(want)
+    snap = read_table(spark, os.path.join(out, "snapshot", "auctions")).drop("exported_at")
+    assert rows(snap) == rows(snapshot_jobs.snapshot_state(spark, sf001)[0].drop("exported_at"))
+    dispatch = auction_jobs.run_dispatch(spark, sf001, os.path.join(scratch, "d"),
+                                         close_at=dt.datetime(2026, 12, 1))
+    assert rows(dispatch) == rows(replay_jobs.season_close_winners(spark, sf001))
