@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 
 from retailflow.schemas import (ACTIVE, ADD, ADD_ALREADY_OPEN, ADD_NOT_SOLD, BID, BID_ABOVE_CAP,
@@ -41,13 +42,21 @@ INPUT_COLUMNS = ["product_id", "kind", "t", "seq", "op", "customer_id", "amount_
 
 # The fold emits two kinds of rows in one schema: 'v' verdicts (one per command) and 'a'
 # auctions (one per auction it opened or held, with its final values).
+# Integer fields carry NULL for a missing value (``replay`` turns it back into null), so each
+# column leaves the fold as one plain int64 array. from_state is 1 or 0.
 OUTPUT_SCHEMA = (
     "rtype string, product_id long, seq long, op string, customer_id long, t long, "
-    "error_code int, auction_id long, amount_u long, prev_bid long, "
+    "error_code long, auction_id long, amount_u long, prev_bid long, "
     "initial_u long, cap_u long, expire_t long, start_t long, last_u long, last_bid long, "
-    "status string, from_state boolean, close_seq long, after_t long, after_seq long")
+    "status string, from_state long, close_seq long, after_t long, after_seq long")
 
 _OUT_COLS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+_TEXT_COLS = {"rtype", "op", "status"}
+OUTPUT_LONGS = [c for c in _OUT_COLS if c not in _TEXT_COLS]
+
+
+def _n(v):
+    return NULL if v is None else v
 
 
 class _Auction:
@@ -80,18 +89,19 @@ class ProductFold:
 
     # -- emitting -------------------------------------------------------------------------
     def _auction_row(self, a: _Auction, status, close_seq=None, after=None):
-        self.out.append({
-            "rtype": "a", "product_id": self.product_id, "auction_id": a.auction_id,
-            "initial_u": a.initial_u, "cap_u": a.cap_u, "expire_t": a.expire_t,
-            "start_t": a.start_t, "last_u": a.last_u, "last_bid": a.last_bid, "status": status,
-            "from_state": a.from_state, "close_seq": close_seq,
-            "after_t": after[0] if after else None, "after_seq": after[1] if after else None})
+        # Fields in the order of OUTPUT_SCHEMA.
+        self.out.append((
+            "a", self.product_id, NULL, None, NULL, NULL, NULL, a.auction_id, NULL, NULL,
+            _n(a.initial_u), _n(a.cap_u), _n(a.expire_t), _n(a.start_t), _n(a.last_u),
+            _n(a.last_bid), status, 1 if a.from_state else 0, _n(close_seq),
+            after[0] if after else NULL, after[1] if after else NULL))
 
     def _verdict(self, seq, op, t, customer_id=None, code=None, auction_id=None, amount_u=None,
                  prev_bid=None):
-        self.out.append({"rtype": "v", "product_id": self.product_id, "seq": seq, "op": op,
-                         "t": t, "customer_id": customer_id, "error_code": code,
-                         "auction_id": auction_id, "amount_u": amount_u, "prev_bid": prev_bid})
+        self.out.append((
+            "v", self.product_id, seq, op, _n(customer_id), t, _n(code), _n(auction_id),
+            _n(amount_u), _n(prev_bid), NULL, NULL, NULL, NULL, NULL, NULL, None, NULL, NULL,
+            NULL, NULL))
 
     # -- transitions ----------------------------------------------------------------------
     def hold(self, a: _Auction):
@@ -174,18 +184,10 @@ class ProductFold:
 
 
 def _frame(rows: list) -> pd.DataFrame:
-    """Rows to a frame with exact nullable integer columns (no detour through floats)."""
+    """Rows to a frame of plain int64 and text columns."""
     data = {}
-    for c in _OUT_COLS:
-        values = [r.get(c) for r in rows]
-        if c in ("rtype", "op", "status"):
-            data[c] = pd.array(values, dtype=object)
-        elif c == "from_state":
-            data[c] = pd.array(values, dtype="boolean")
-        elif c == "error_code":
-            data[c] = pd.array(values, dtype="Int32")
-        else:
-            data[c] = pd.array(values, dtype="Int64")
+    for c, values in zip(_OUT_COLS, zip(*rows)):
+        data[c] = np.array(values, dtype=object if c in _TEXT_COLS else np.int64)
     return pd.DataFrame(data)
 
 

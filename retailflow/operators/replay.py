@@ -156,8 +156,13 @@ def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | Non
     ordered = (c.repartition("product_id")
                .sortWithinPartitions("product_id", "kind", "t", "seq", "auction_id"))
     increment_u = int(config.min_bid_increment * UNITS)
-    return ordered.mapInPandas(partial(fold_mod.fold_partition, increment_u=increment_u),
-                               fold_mod.OUTPUT_SCHEMA)
+    out = ordered.mapInPandas(partial(fold_mod.fold_partition, increment_u=increment_u),
+                              fold_mod.OUTPUT_SCHEMA)
+    missing = F.lit(fold_mod.NULL).cast("long")
+    restored = {c: F.when(F.col(c) != missing, F.col(c)) for c in fold_mod.OUTPUT_LONGS}
+    restored["error_code"] = restored["error_code"].cast("int")
+    restored["from_state"] = restored["from_state"] == 1
+    return out.withColumns(restored)
 
 
 # ------------------------------------------------------------------ derivation
