@@ -51,3 +51,14 @@ def position(order: list[Column]) -> Column:
     """1-based position in ``order``; only used on already limited, small results."""
     from pyspark.sql import Window
     return F.row_number().over(Window.orderBy(*order)).cast("int")
+
+
+def lookup(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Left join of ``df`` to ``other`` on ``key``, with rows whose key is null kept out of the
+    join: under a shuffle join they would all hash to one partition, and they can never match.
+    They come back with nulls for ``other``'s columns."""
+    extra = [(c, t) for c, t in other.dtypes if c != key]
+    keyed = df.filter(F.col(key).isNotNull()).join(other, key, "left")
+    missing = df.filter(F.col(key).isNull()).select(
+        *df.columns, *[F.lit(None).cast(t).alias(c) for c, t in extra])
+    return keyed.unionByName(missing)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.functions.asof import nearest_sweep
-from retailflow.functions.columns import attach_one_row
+from retailflow.functions.columns import attach_one_row, lookup
 from retailflow.operators import fold as fold_mod
 from retailflow.operators.auctions import opening_multiplier
 from retailflow.schemas import (ACTIVE, ADD, ADD_NULL_PRODUCT, ADD_UNKNOWN_PRODUCT, BID,
@@ -81,8 +81,8 @@ def stateless_verdicts(requests: DataFrame, products: DataFrame, customers: Data
     read, and those that go on to the ordered fold."""
     known_p = products.select("product_id", F.lit(True).alias("_known_p"))
     known_c = customers.select("customer_id", F.lit(True).alias("_known_c"))
-    r = (requests.filter(F.col("op").isin(ADD, BID, CANCEL))
-         .join(known_p, "product_id", "left").join(known_c, "customer_id", "left"))
+    judged = requests.filter(F.col("op").isin(ADD, BID, CANCEL))
+    r = lookup(lookup(judged, known_p, "product_id"), known_c, "customer_id")
     op = F.col("op")
     code = (F.when((op == ADD) & F.col("product_id").isNull(), ADD_NULL_PRODUCT)
             .when((op == ADD) & F.col("_known_p").isNull(), ADD_UNKNOWN_PRODUCT)

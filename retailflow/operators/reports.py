@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import money_sum, position
+from retailflow.functions.columns import lookup, money_sum, position
 from retailflow.operators.auctions import history_verdicts
 from retailflow.schemas import (ACTIVE, CANCEL, CANCELLED, FINISHED_BY_TIME, INACTIVE, MONEY_SUM,
                                 WINNER)
@@ -35,9 +35,9 @@ def product_categories(t: Tables) -> DataFrame:
     """Each product's category name, null when its subcategory or category is missing."""
     subs = t.product_subcategories.select("subcategory_id", "category_id")
     cats = t.product_categories.select("category_id", F.col("name").alias("category"))
-    return (t.products.select("product_id", "subcategory_id", "list_price")
-            .join(subs, "subcategory_id", "left").join(cats, "category_id", "left")
-            .select("product_id", "category", "list_price"))
+    prod = t.products.select("product_id", "subcategory_id", "list_price")
+    return lookup(lookup(prod, subs, "subcategory_id"), cats, "category_id").select(
+        "product_id", "category", "list_price")
 
 
 def clearance_summary(auctions: DataFrame, bids: DataFrame, t: Tables) -> DataFrame:
@@ -120,7 +120,7 @@ def hourly_bid_load(bid_requests: DataFrame, bids: DataFrame, rejects: DataFrame
     rej = rejects.filter(F.col("op") == "bid").select("seq", F.lit(1).alias("_rej"))
     r = (bid_requests.select("seq", "ts", "product_id")
          .join(acc, "seq", "left").join(rej, "seq", "left")
-         .withColumn("hour_start", F.date_trunc("hour", F.col("ts"))))
+         .withColumn("hour_start", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")))
     return r.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("bid_requests"), F.count("_acc").alias("accepted"),
         F.count("_rej").alias("rejected"), F.countDistinct("product_id").alias("products"))

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import (attach_one_row, money_sum, position, truncate_to_cents4,
-                                          zip_prefix)
+from retailflow.functions.columns import (attach_one_row, lookup, money_sum, position,
+                                          truncate_to_cents4, zip_prefix)
 from retailflow.schemas import MONEY_SUM
 from retailflow.sources.tables import Tables
 
@@ -53,8 +53,8 @@ def line_categories(t: Tables) -> DataFrame:
     cats = t.product_categories.select("category_id", F.col("name").alias("category"))
     subs = t.product_subcategories.select("subcategory_id", "category_id")
     prod = t.products.select("product_id", "subcategory_id")
-    prod_cat = (prod.join(subs, "subcategory_id", "left").join(cats, "category_id", "left")
-                .select("product_id", "category"))
+    prod_cat = lookup(lookup(prod, subs, "subcategory_id"), cats, "category_id").select(
+        "product_id", "category")
     return t.order_details.join(prod_cat, "product_id").select(
         "order_id", "detail_id", "product_id", "line_total", "category")
 
