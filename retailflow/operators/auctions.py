@@ -11,8 +11,6 @@ split by adaptive skew-join handling instead of being buffered whole by a window
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -232,5 +230,3 @@ def bid_history(history: DataFrame, auctions: DataFrame, bids: DataFrame,
                        "bid_date", "auction_status").orderBy(
         "seq", F.desc("bid_date"), F.desc("bid_id"))
 
-
-AS_OF_SEASON_START = dt.datetime(2026, 11, 16)

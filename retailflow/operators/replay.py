@@ -17,6 +17,7 @@ optional state (for example an imported season). The work splits into Spark step
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.asof import nearest_sweep
 from retailflow.functions.columns import attach_one_row, lookup
+from retailflow.sources.store import materialize
 from retailflow.operators import fold as fold_mod
 from retailflow.operators.auctions import opening_multiplier
 from retailflow.schemas import (ACTIVE, ADD, ADD_NULL_PRODUCT, ADD_UNKNOWN_PRODUCT, BID,
@@ -192,7 +194,11 @@ def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
     executor never re-runs the fold. Without it the output is persisted.
     """
     requests = requests.select("seq", "ts", "op", "product_id", "customer_id", "amount",
-                               "expire_date").persist()
+                               "expire_date")
+    if work_dir is not None:
+        requests = materialize(requests, os.path.join(work_dir, "requests"))
+    else:
+        requests = requests.persist()
     refused_early, passing = stateless_verdicts(requests, products, customers)
     sweeps = _sweep_points(requests)
     if extra_sweeps is not None:
@@ -200,8 +206,7 @@ def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
     cmds = _fold_commands(passing, products, config)
     out = run_fold(cmds, sweeps, state[0] if state else None, config)
     if work_dir is not None:
-        from retailflow.sources.store import materialize
-        out = materialize(out, work_dir)
+        out = materialize(out, os.path.join(work_dir, "fold"))
     else:
         out = out.persist()
 

@@ -116,7 +116,12 @@ def excluded_cities(t: Tables, top: DataFrame | None = None, country: str = "US"
     top = top if top is not None else top_resellers(t, country=country)
     return (store_country_address_rows(t, country)
             .join(F.broadcast(top.select("store_id")), "store_id")
-            .select(*CITY).distinct().orderBy("city", "state_name"))
+            .select(*CITY).distinct())
+
+
+def excluded_cities_report(t: Tables, country: str = "US") -> DataFrame:
+    """The excluded cities in presentation order (by city)."""
+    return excluded_cities(t, country=country).orderBy("city", "state_name")
 
 
 def fanout_only_resellers(t: Tables, n: int = 30, country: str = "US") -> DataFrame:

@@ -18,7 +18,7 @@ from retailflow.operators.replay import Replay, replay
 from retailflow.plans.snapshot_jobs import request_log, snapshot_state
 from retailflow.session import scratch_path
 from retailflow.schemas import (ADD, AUCTION_COLUMNS, BID, BID_COLUMNS, CANCEL, DEFAULT_CONFIG,
-                                REJECT_COLUMNS, AuctionConfig)
+                                REJECT_COLUMNS, REJECT_REASONS, AuctionConfig)
 from retailflow.sources.store import read_table, replace_table, table_exists
 from retailflow.sources.tables import load_tables, requests_of
 
@@ -155,12 +155,18 @@ def replay_bid_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stored-table jobs
 
+def with_reasons(rejects: DataFrame) -> DataFrame:
+    """Rejects with the reason for each code in words."""
+    pairs = [x for code, text in sorted(REJECT_REASONS.items()) for x in (F.lit(code), F.lit(text))]
+    return rejects.select(*REJECT_COLUMNS, F.create_map(*pairs)[F.col("error_code")].alias("reason"))
+
+
 def write_replay(r: Replay, out: str) -> dict[str, DataFrame]:
     """Replace the auction, bid and reject tables under ``out``."""
     return {
         "auctions": replace_table(r.auctions.select(*AUCTION_COLUMNS), os.path.join(out, "auctions")),
         "bids": replace_table(r.bids.select(*BID_COLUMNS), os.path.join(out, "bids")),
-        "rejects": replace_table(r.rejects.select(*REJECT_COLUMNS), os.path.join(out, "rejects")),
+        "rejects": replace_table(with_reasons(r.rejects), os.path.join(out, "rejects")),
     }
 
 
@@ -186,6 +192,6 @@ def run_process_commands(spark: SparkSession, folder: str, out: str, since=None,
     r = replay(requests, t.products, t.customers, config, state,
                work_dir=scratch_path(spark, "replay"))
     if state is not None:
-        old_rejects = read_table(spark, os.path.join(out, "rejects"))
+        old_rejects = read_table(spark, os.path.join(out, "rejects")).select(*REJECT_COLUMNS)
         r.rejects = old_rejects.join(r.rejects.select("seq"), "seq", "left_anti").unionByName(r.rejects)
     return write_replay(r, out)

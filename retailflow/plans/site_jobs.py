@@ -25,7 +25,7 @@ def reseller_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def excluded_cities(spark: SparkSession, folder: str) -> DataFrame:
-    return sites.excluded_cities(load_tables(spark, folder))
+    return sites.excluded_cities_report(load_tables(spark, folder))
 
 
 def fanout_only_resellers(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def run_site_selection(spark: SparkSession, folder: str, out: str) -> DataFrame:
     picks = replace_table(sites.pick_sites(metrics), os.path.join(out, "_picks"))
     reports = {
         "reseller_leaderboard": sites.reseller_leaderboard(t),
-        "excluded_cities": excluded,
+        "excluded_cities": excluded.orderBy("city", "state_name"),
         "rank_cities": sites.rank_cities(metrics),
         "category_breakdown": sites.category_breakdown(t, picks),
         "yearly_trend": sites.yearly_trend(t, picks),

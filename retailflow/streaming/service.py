@@ -57,9 +57,6 @@ class AuctionStream:
     cluster's shared checkpoint root. Re-creating the object on the same ``root`` resumes.
     """
 
-    TABLES = ("seen", "pending", "open_auctions", "open_bids", "reject_counts", "request_rate")
-    APPENDED = ("outcomes", "closed_auctions", "closed_bids", "late", "history")
-
     def __init__(self, spark: SparkSession, source: str, products: DataFrame, customers: DataFrame,
                  root: str, delay: dt.timedelta = dt.timedelta(days=4),
                  config: AuctionConfig = DEFAULT_CONFIG, max_files_per_trigger: int = 1):
@@ -169,6 +166,7 @@ class AuctionStream:
             parts.setdefault(name, []).append(self._write(df, name, epoch))
 
         released = released.persist()
+        cached = [fresh, released]
         if released.limit(1).count() > 0:
             open_a = self._read(meta, "open_auctions", AUCTION_SCHEMA)
             open_b = self._read(meta, "open_bids", BID_SCHEMA.simpleString()[7:-1].replace(":", " ")
@@ -179,6 +177,7 @@ class AuctionStream:
             auctions = r.auctions.persist()
             bids = (r.bids.join(auctions.select("auction_id", "product_id", "auction_status"),
                                 "auction_id").persist())
+            cached += [auctions, bids]
             outcomes = (r.verdicts.select("seq", "op", "error_code", "auction_id",
                                           F.lit(0).cast("long").alias("closed"))
                         .unionByName(r.sweeps.select("seq", F.lit(SWEEP).alias("op"),
@@ -215,8 +214,8 @@ class AuctionStream:
                     "source_epoch": source_epoch if source_epoch is not None
                     else meta.get("source_epoch", -1)}
         self._commit(new_meta)
-        fresh.unpersist()
-        released.unpersist()
+        for df in cached:
+            df.unpersist()
 
     # ---------------------------------------------------------------- results
     def outcomes(self) -> DataFrame:
