@@ -163,7 +163,7 @@ def city_metrics(t: Tables, excluded: DataFrame | None = None, coverage: DataFra
     coverage = coverage if coverage is not None else city_category_coverage(t)
     eligible = coverage.filter(F.col("category_count") >= min_categories).select(*CITY)
     orders = (individual_orders_by_city(t, country)
-              .join(F.broadcast(excluded.select(*CITY)), CITY, "left_anti")
+              .join(excluded.select(*CITY), CITY, "left_anti")
               .join(eligible, CITY, "left_semi"))
     agg = orders.groupBy(*CITY).agg(
         money_sum("total_due").alias("total_revenue"),
@@ -230,7 +230,9 @@ def pick_sites_greedy(metrics: DataFrame, k: int = 5, min_zip_gap: int = 20,
 # ---------------------------------------------------------------- reports on the picks (R9, R10)
 
 def _pick_addresses(t: Tables, sites: DataFrame) -> DataFrame:
-    """Addresses (any country) whose city and state name equal a pick's."""
+    """Addresses (any country) whose city and state name equal a pick's. The picks (at most k
+    rows) are broadcast; the addresses of a big city are not, and the join to orders is left
+    to the runtime size check."""
     return located_addresses(t).join(F.broadcast(sites.select(*CITY)), CITY).select(
         F.col("address_id").alias("ship_to_address_id"), *CITY)
 
@@ -238,7 +240,7 @@ def _pick_addresses(t: Tables, sites: DataFrame) -> DataFrame:
 def category_breakdown(t: Tables, sites: DataFrame,
                        categories=("Bikes", "Clothing", "Accessories")) -> DataFrame:
     """Individuals' line revenue per chosen city, one column per category, 0 when absent."""
-    orders = individual_orders(t).join(F.broadcast(_pick_addresses(t, sites)), "ship_to_address_id")
+    orders = individual_orders(t).join(_pick_addresses(t, sites), "ship_to_address_id")
     lines = line_categories(t).join(orders.select("order_id", *CITY), "order_id")
     sums = [F.coalesce(F.sum(F.when(F.col("category") == F.lit(c), F.col("line_total"))),
                        F.lit(0)).cast(MONEY_SUM).alias(c.lower()) for c in categories]
@@ -253,7 +255,7 @@ def latest_order_year(t: Tables) -> DataFrame:
 def yearly_trend(t: Tables, sites: DataFrame, years: int = 3) -> DataFrame:
     """Individuals' orders and revenue per chosen city and year, over the last ``years``
     calendar years of the data; years without orders are absent."""
-    orders = (individual_orders(t).join(F.broadcast(_pick_addresses(t, sites)), "ship_to_address_id")
+    orders = (individual_orders(t).join(_pick_addresses(t, sites), "ship_to_address_id")
               .withColumn("order_year", F.year("order_date")))
     recent = attach_one_row(orders, latest_order_year(t)).filter(
         F.col("order_year") >= F.col("latest_year") - (years - 1))
@@ -289,7 +291,7 @@ def site_selection_funnel(t: Tables, country: str = "US") -> DataFrame:
     and those that also pass the category gate."""
     with_sales = individual_orders_by_city(t, country).select(*CITY).distinct()
     excluded = excluded_cities(t, country=country).select(*CITY)
-    kept = with_sales.join(F.broadcast(excluded), CITY, "left_anti")
+    kept = with_sales.join(excluded, CITY, "left_anti")
     gated = kept.join(city_category_coverage(t).filter(F.col("category_count") >= 3), CITY,
                       "left_semi")
     flags = (with_sales.join(kept.withColumn("k", F.lit(1)), CITY, "left")
