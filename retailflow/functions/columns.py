@@ -53,12 +53,18 @@ def position(order: list[Column]) -> Column:
     return F.row_number().over(Window.orderBy(*order)).cast("int")
 
 
-def lookup(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Left join of ``df`` to ``other`` on ``key``, with rows whose key is null kept out of the
-    join: under a shuffle join they would all hash to one partition, and they can never match.
-    They come back with nulls for ``other``'s columns."""
-    extra = [(c, t) for c, t in other.dtypes if c != key]
-    keyed = df.filter(F.col(key).isNotNull()).join(other, key, "left")
-    missing = df.filter(F.col(key).isNull()).select(
-        *df.columns, *[F.lit(None).cast(t).alias(c) for c, t in extra])
-    return keyed.unionByName(missing)
+# Null join keys are replaced by values in [NO_MATCH, NO_MATCH + SPREAD): no real key lies there,
+# so they match nothing, and they spread over SPREAD hash buckets instead of one.
+NO_MATCH = -(1 << 63)
+SPREAD = 4096
+
+
+def lookup(df: DataFrame, other: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left join of ``df`` to ``other`` on ``key`` that keeps rows with a null key out of one
+    partition: under a shuffle join they would all hash together, and they can never match.
+    Their key is replaced for the join by a value derived from the unique column ``spread``
+    that matches nothing; the original (null) key is kept."""
+    salt = F.lit(NO_MATCH) + F.pmod(F.xxhash64(F.col(spread)), F.lit(SPREAD))
+    left = df.withColumn("_lookup_key", F.coalesce(F.col(key).cast("long"), salt))
+    right = other.withColumn("_lookup_key", F.col(key).cast("long")).drop(key)
+    return left.join(right, "_lookup_key", "left").drop("_lookup_key")

@@ -91,7 +91,7 @@ def validate_bids(bids_requested: DataFrame, auctions: DataFrame, customers: Dat
     target = open_auction_per_product(auctions).select(
         "product_id", "auction_id", "max_bid_price", F.col("expire_date").alias("_expire"),
         F.coalesce(F.col("last_bid_price"), F.col("initial_bid_price")).alias("current_price"))
-    r = lookup(lookup(bids_requested, known, "customer_id"), target, "product_id")
+    r = lookup(lookup(bids_requested, known, "customer_id", "seq"), target, "product_id", "seq")
     inc = _lit_money(config.min_bid_increment)
     amount = F.when(F.col("auction_id").isNotNull(),
                     F.coalesce(F.col("amount"), (F.col("current_price") + inc).cast(MONEY)))
@@ -199,7 +199,7 @@ def bid_rows_with_auction(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 def history_verdicts(history: DataFrame, customers: DataFrame) -> DataFrame:
     """Each history request with the code of its first failing check (null when valid)."""
     known = customers.select("customer_id").withColumn("_known", F.lit(True))
-    r = lookup(history, known, "customer_id")
+    r = lookup(history, known, "customer_id", "seq")
     code = (F.when(F.col("customer_id").isNull(), HISTORY_NULL_CUSTOMER)
             .when(F.col("_known").isNull(), HISTORY_UNKNOWN_CUSTOMER)
             .when(F.col("start_time").isNull() | F.col("end_time").isNull(), HISTORY_NULL_RANGE))

@@ -84,7 +84,7 @@ def stateless_verdicts(requests: DataFrame, products: DataFrame, customers: Data
     known_p = products.select("product_id", F.lit(True).alias("_known_p"))
     known_c = customers.select("customer_id", F.lit(True).alias("_known_c"))
     judged = requests.filter(F.col("op").isin(ADD, BID, CANCEL))
-    r = lookup(lookup(judged, known_p, "product_id"), known_c, "customer_id")
+    r = lookup(lookup(judged, known_p, "product_id", "seq"), known_c, "customer_id", "seq")
     op = F.col("op")
     code = (F.when((op == ADD) & F.col("product_id").isNull(), ADD_NULL_PRODUCT)
             .when((op == ADD) & F.col("_known_p").isNull(), ADD_UNKNOWN_PRODUCT)
@@ -193,12 +193,10 @@ def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
     back, which cuts the lineage: every derived table reads the stored rows, and a lost
     executor never re-runs the fold. Without it the output is persisted.
     """
+    # The projected log is read by several derived tables; Spark keeps it (memory, then local
+    # disk) and rebuilds lost blocks from the scan, which costs less than a second stored copy.
     requests = requests.select("seq", "ts", "op", "product_id", "customer_id", "amount",
-                               "expire_date")
-    if work_dir is not None:
-        requests = materialize(requests, os.path.join(work_dir, "requests"))
-    else:
-        requests = requests.persist()
+                               "expire_date").persist()
     refused_early, passing = stateless_verdicts(requests, products, customers)
     sweeps = _sweep_points(requests)
     if extra_sweeps is not None:

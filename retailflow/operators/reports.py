@@ -36,7 +36,8 @@ def product_categories(t: Tables) -> DataFrame:
     subs = t.product_subcategories.select("subcategory_id", "category_id")
     cats = t.product_categories.select("category_id", F.col("name").alias("category"))
     prod = t.products.select("product_id", "subcategory_id", "list_price")
-    return lookup(lookup(prod, subs, "subcategory_id"), cats, "category_id").select(
+    return lookup(lookup(prod, subs, "subcategory_id", "product_id"), cats, "category_id",
+                  "product_id").select(
         "product_id", "category", "list_price")
 
 

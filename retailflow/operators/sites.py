@@ -53,7 +53,8 @@ def line_categories(t: Tables) -> DataFrame:
     cats = t.product_categories.select("category_id", F.col("name").alias("category"))
     subs = t.product_subcategories.select("subcategory_id", "category_id")
     prod = t.products.select("product_id", "subcategory_id")
-    prod_cat = lookup(lookup(prod, subs, "subcategory_id"), cats, "category_id").select(
+    prod_cat = lookup(lookup(prod, subs, "subcategory_id", "product_id"), cats, "category_id",
+                      "product_id").select(
         "product_id", "category")
     return t.order_details.join(prod_cat, "product_id").select(
         "order_id", "detail_id", "product_id", "line_total", "category")

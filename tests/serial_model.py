@@ -1,7 +1,7 @@
 """A brute-force serial model of the auction service, for checking the Spark replay.
 
 It keeps whole auction and bid tables in memory and applies each request in (ts, seq) order
-exactly as the service's procedures do: a sweep scans every auction, a bid rewrites the
+exactly as the service rules say: a sweep scans every auction, a bid rewrites the
 statuses of its auction's bids. It is slow and simple on purpose.
 """
 
