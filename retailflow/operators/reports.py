@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import lookup, money_sum, position
+from retailflow.functions.columns import lookup, position
 from retailflow.operators.auctions import history_verdicts
 from retailflow.schemas import (ACTIVE, CANCEL, CANCELLED, FINISHED_BY_TIME, INACTIVE, MONEY_SUM,
                                 WINNER)

@@ -1,6 +1,6 @@
 import pytest
 
-from retailflow.operators import sites, sites_sql
+from retailflow.operators import sites_sql
 from retailflow.plans import site_jobs
 from tests.compare import assert_same_rows, duck
 
