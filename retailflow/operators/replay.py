@@ -75,6 +75,10 @@ class Replay:
     sweeps: DataFrame
     closures: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached request log; tables read after this recompute it from its scan."""
+        self.requests.unpersist()
+
 
 # ------------------------------------------------------------------ preparation
 

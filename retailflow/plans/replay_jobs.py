@@ -26,9 +26,23 @@ from retailflow.sources.tables import load_tables, requests_of
 SEASON_END = dt.datetime(2026, 12, 1, 0, 0, 0)
 
 
+# The replay behind the last report built in this process. Its cached request log is released
+# when the next report starts, so a session that builds many reports holds one cached log, not
+# one per report (planning time grows with the number of cached plans).
+_LAST: list[Replay] = []
+
+
 def replay_log(spark: SparkSession, folder: str, from_snapshot: bool = False,
                ops: tuple[str, ...] | None = None, extra_sweeps: DataFrame | None = None,
                config: AuctionConfig = DEFAULT_CONFIG) -> Replay:
+    while _LAST:
+        _LAST.pop().release()
+    r = _replay_log(spark, folder, from_snapshot, ops, extra_sweeps, config)
+    _LAST.append(r)
+    return r
+
+
+def _replay_log(spark, folder, from_snapshot, ops, extra_sweeps, config) -> Replay:
     t = load_tables(spark, folder)
     requests = request_log(spark, folder)
     if ops is not None:

@@ -177,7 +177,7 @@ class AuctionStream:
             auctions = r.auctions.persist()
             bids = (r.bids.join(auctions.select("auction_id", "product_id", "auction_status"),
                                 "auction_id").persist())
-            cached += [auctions, bids]
+            cached += [auctions, bids, r.requests]
             outcomes = (r.verdicts.select("seq", "op", "error_code", "auction_id",
                                           F.lit(0).cast("long").alias("closed"))
                         .unionByName(r.sweeps.select("seq", F.lit(SWEEP).alias("op"),
