@@ -15,7 +15,7 @@ from retailflow.llm.storage import stored
 #: Different membership patterns that the flow takes; their table is the only one collected.
 MOST_PATTERNS = 10_000
 #: The documents of a pattern are first summed in 2**16 ranges of their random points.
-RANGE_BITS = 16
+POINT_BITS, RANGE_BITS = 63, 16
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -90,7 +90,8 @@ def route_words(patterns: dict[Pattern, int], quotas: dict[Source, int], most: i
 
 
 def _point(doc_id: Column, seed: int) -> Column:
-    return F.xxhash64(doc_id.cast("long"), F.lit(seed))
+    """A number of ``POINT_BITS`` bits that orders the documents at random."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id.cast("long"), F.lit(seed)), 64 - POINT_BITS)
 
 
 def _pattern(sources: Column) -> Column:
@@ -102,7 +103,7 @@ def _cut_points(units: DataFrame, flows: DataFrame) -> DataFrame:
     beyond it that brings the sum closest to the pattern's words."""
     by_range = Window.partitionBy("pattern").orderBy("range")
     by_point = Window.partitionBy("pattern").orderBy("point")
-    units = units.withColumn("range", F.shiftright("point", 64 - RANGE_BITS))
+    units = units.withColumn("range", F.shiftright("point", POINT_BITS - RANGE_BITS))
     sums = units.groupBy("pattern", "range").agg(F.sum("size").alias("words"))
     last = sums.withColumn("sum", F.sum("words").over(by_range)).join(F.broadcast(flows), "pattern") \
         .where(F.col("sum") > F.col("rest")) \
@@ -117,7 +118,7 @@ def _cut_points(units: DataFrame, flows: DataFrame) -> DataFrame:
     # Where no document of the last range fits, all those of the ranges before it are taken.
     cuts = flows.join(cuts, "pattern", "left").select(
         "pattern", "passes", (F.col("rest") - F.coalesce("taken", F.lit(0))).alias("gap"),
-        F.coalesce("point", F.shiftleft(F.col("range"), 64 - RANGE_BITS) - 1, F.lit(-(1 << 63))).alias("up_to"))
+        F.coalesce("point", F.shiftleft(F.col("range"), POINT_BITS - RANGE_BITS) - 1, F.lit(-1)).alias("up_to"))
     cuts = stored(cuts, "mix-cuts")
     off = F.abs(F.col("size") - F.col("gap"))
     closest = units.join(F.broadcast(cuts), "pattern").where((F.col("point") > F.col("up_to")) & (off < F.col("gap"))) \
