@@ -89,7 +89,7 @@ def _connect(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             one = frontier.pop()
-            near = np.bitwise_count(rest ^ one) <= distance
+            near = np.bitwise_count((rest ^ one).view(np.uint64)) <= distance
             frontier.extend(found := rest[near])
             rest = rest[~near]
             yield from ((int(one), int(x)) for x in found)

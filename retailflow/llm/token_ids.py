@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 #: Characters that are encoded at once; a longer text is cut before a word.
 SEGMENT_CHARS = 1 << 20
 #: Distinct words whose ids are remembered in a Python worker before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_200_000
 
 _NEXT_WORD = re.compile(r" (?=\S)")
 _ENCODERS: dict[str, WordEncoder] = {}
