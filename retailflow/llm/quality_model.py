@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -24,10 +25,10 @@ class Rule(NamedTuple):
 
     conditions: tuple[tuple[str, bool, float], ...]
 
-    def column(self) -> Column:
+    def column(self, statistic: Callable[[str], Column] = F.col) -> Column:
         holds = F.lit(True)
         for name, above, limit in self.conditions:
-            holds = holds & (F.col(name) > limit if above else F.col(name) <= limit)
+            holds = holds & (statistic(name) > limit if above else statistic(name) <= limit)
         return holds
 
 
@@ -37,11 +38,11 @@ class QualityModel(NamedTuple):
     rules: tuple[tuple[Rule, float], ...]
     intercept: float
 
-    def score(self) -> Column:
-        """The probability of good quality, over the columns of ``statistics``."""
+    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
+        """The probability of good quality; ``statistic`` gives the column of a name."""
         total = F.lit(self.intercept)
         for rule, weight in self.rules:
-            total = total + F.when(rule.column(), F.lit(weight)).otherwise(F.lit(0.0))
+            total = total + F.when(rule.column(statistic), F.lit(weight)).otherwise(F.lit(0.0))
         return 1 / (1 + F.exp(-total))
 
 
@@ -140,5 +141,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFra
     named = statistics(F.col("text"))
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(c.alias(n) for n, c in named.items()))
     model = learn_quality(measured, labels)
-    return docs.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in named.items())) \
-        .where(model.score() >= least).select("row.*")
+    # Bound to one name, the statistics are computed once for a text, not once for each rule.
+    bound = F.array(F.struct(*(c.alias(n) for n, c in named.items())))
+    return docs.where(F.transform(bound, lambda x: model.score(lambda name: x[name]))[0] >= least)
