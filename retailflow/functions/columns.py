@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ def money_sum(col) -> Column:
     return F.sum(col).cast(MONEY_SUM)
 
 
-def truncate_to_cents4(value: Column) -> Column:
-    """Truncate a decimal toward zero to four places, as money."""
-    scaled = value * F.lit(10000)
-    whole = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled))
-    return (whole / F.lit(10000)).cast(MONEY)
+def average_money(total: Column, count: Column) -> Column:
+    """total / count, truncated toward zero to four places, as money.
+
+    Whole ten-thousandths are divided as integers, so no digit is rounded however large the count.
+    """
+    units = F.call_function("div", total.cast(MONEY_SUM) * F.lit(10000), count.cast("decimal(19,0)"))
+    return (units.cast("decimal(19,0)") * F.lit(Decimal("0.0001"))).cast(MONEY)
 
 
 def zip_prefix(postal_code: Column) -> Column:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import (attach_one_row, lookup, money_sum, position,
-                                          truncate_to_cents4, zip_prefix)
+from retailflow.functions.columns import (attach_one_row, average_money, lookup, money_sum, position,
+                                          zip_prefix)
 from retailflow.schemas import MONEY_SUM
 from retailflow.sources.tables import Tables
 
@@ -172,7 +172,7 @@ def city_metrics(t: Tables, excluded: DataFrame | None = None, coverage: DataFra
         F.count("order_id").alias("order_count"))
     return (agg.join(city_zip_prefix(t), CITY, "left")
             .withColumn("avg_order_value",
-                        truncate_to_cents4(F.col("total_revenue") / F.col("order_count")))
+                        average_money(F.col("total_revenue"), F.col("order_count")))
             .select(*CITY, "total_revenue", "customer_count", "order_count", "avg_order_value",
                     "zip_prefix"))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,9 +39,20 @@ def build_session(master: str | None = None, app_name: str = "retailflow",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_job_settings(spark)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers import it."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = os.path.basename(package)
+    if any(f.endswith(f"/{name}.zip") for f in spark.sparkContext.listFiles):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), name)
+    spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), name))
+
+
 def apply_job_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session."""
     for key, value in JOB_SETTINGS.items():

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from retailflow.functions.columns import truncate_to_cents4, zip_prefix
+from retailflow.functions.columns import average_money, zip_prefix
 from retailflow.operators import sites
 from retailflow.sources.tables import load_tables
 
@@ -41,8 +41,11 @@ def test_ties_share_a_rank_and_leave_a_gap(spark):
 def test_prefix_and_average_rules(spark):
     df = spark.createDataFrame([("02139",), ("02140",), ("90210",), ("K1A 0B1",), (" 021",)], "p string")
     assert [r.z for r in df.select(zip_prefix(F.col("p")).alias("z")).collect()] == [21, 21, 902, None, None]
-    avg = spark.range(1).select(truncate_to_cents4(F.lit(D("2")).cast("decimal(29,4)") / F.lit(3)).alias("a"))
-    assert avg.first().a == D("0.6666")
+    cases = [(D("2"), 3, D("0.6666")), (D("-2"), 3, D("-0.6666")),
+             # One ten-thousandth short of 123.4567 for each of many orders.
+             (D("123.4567") * 30_000_000 - D("0.0001"), 30_000_000, D("123.4566"))]
+    df = spark.createDataFrame(cases, "total decimal(29,4), n long, want decimal(19,4)")
+    assert [r.a for r in df.select(average_money(F.col("total"), F.col("n")).alias("a")).collect()] == [c[2] for c in cases]
 
 
 def _write(spark, folder, name, rows, schema):
