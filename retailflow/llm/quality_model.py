@@ -46,28 +46,48 @@ class QualityModel(NamedTuple):
         return 1 / (1 + F.exp(-total))
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Shares that describe how a text is written, not what it says; 0 where there is no text."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def statistics(text: Column) -> Column:
+    """Shares that describe how a text is written, not what it says; 0 where there is no text.
+
+    A struct. The text is split into words and lines once for all of its fields.
+    """
+
+    def measure(x: Column) -> Column:
+        text, n_words, n_lines = x["text"], x["n_words"], x["n_lines"]
+        chars = F.greatest(F.char_length(text), F.lit(1))
+
+        def share(pattern: str, of: Column) -> Column:
+            return F.regexp_count(text, F.lit(pattern)) / of
+
+        return F.struct(
+            F.log1p(n_words.cast("double")).alias("log_words"),
+            (F.char_length(text) / n_words).alias("word_length"),
+            (x["n_new_words"] / n_words).alias("new_words"),
+            (x["n_new_lines"] / n_lines).alias("new_lines"),
+            (n_words / n_lines).alias("line_words"),
+            share("[A-Z]", chars).alias("capitals"),
+            share("[0-9]", chars).alias("digits"),
+            share(r"[.?]", n_words).alias("stops"),
+            share("!", n_words).alias("exclamations"),
+            share(r"[#*$%&|<>=~^_{}\[\]\\]", n_words).alias("symbols"),
+            (x["n_same_again"] / n_words).alias("same_again"))
+
+    def count(x: Column) -> Column:
+        words, lines = x["words"], x["lines"]
+        # A word equal to the one before it, counted in the split words.
+        again = F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1)) & (w != ""))
+        return F.struct(x["text"].alias("text"), F.size(words).alias("n_words"), F.size(lines).alias("n_lines"),
+                        F.size(F.array_distinct(words)).alias("n_new_words"),
+                        F.size(F.array_distinct(lines)).alias("n_new_lines"), F.size(again).alias("n_same_again"))
+
     text = F.coalesce(text.cast("string"), F.lit(""))
-    words, lines = F.split(text, _SPACE), F.split(text, "\n")
-    chars, n_words = F.greatest(F.char_length(text), F.lit(1)), F.size(words)
-
-    def share(pattern: str, of: Column) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / of
-
-    return {
-        "log_words": F.log1p(n_words.cast("double")),
-        "word_length": F.char_length(text) / n_words,
-        "new_words": F.size(F.array_distinct(words)) / n_words,
-        "new_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-        "line_words": n_words / F.size(lines),
-        "capitals": share("[A-Z]", chars),
-        "digits": share("[0-9]", chars),
-        "stops": share(r"[.?]", n_words),
-        "exclamations": share("!", n_words),
-        "symbols": share(r"[#*$%&|<>=~^_{}\[\]\\]", n_words),
-        "same_again": share(r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]+)[\x20\x09-\x0D]+\1(?![^\x20\x09-\x0D])", n_words),
-    }
+    parts = F.struct(text.alias("text"), F.split(text, _SPACE).alias("words"), F.split(text, "\n").alias("lines"))
+    return _once(_once(parts, count), measure)
 
 
 def _paths(node, names: list[str], conditions: tuple = ()) -> list[Rule]:
@@ -110,17 +130,18 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def learn_quality(measured: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> QualityModel:
-    """Learn from the labelled rows of ``measured`` (doc_id and statistics) that aren't held out.
+def training_labels(labels: DataFrame, most_rows: int = TRAINING_ROWS) -> DataFrame:
+    """doc_id and label of the documents to learn from: labelled and not held out.
 
-    ``labels`` has doc_id and quality. Rows with a null id or label are left out. With more than
-    ``most_rows`` examples, about that many are drawn by a hash of doc_id.
+    ``labels`` has doc_id and quality. Rows with a null id or label are left out and repeated ones
+    count once. With more than ``most_rows``, about that many are drawn by a hash of doc_id, so the
+    result is small enough to broadcast.
     """
     labels = labels.where("quality is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
-                                                        F.col("quality").alias("label")).where(~held_out(F.col("doc_id")))
+                                                        F.col("quality").alias("label")) \
+        .where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
     share = min(1.0, most_rows / max(labels.count(), 1))
-    drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_000)) < int(share * 1_000_000))
-    return fit_quality(measured.join(drawn, "doc_id").drop("doc_id"))
+    return labels.where(F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
@@ -129,18 +150,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> Dat
     Scores depend on the text's statistics alone. A null or empty text is scored like any other;
     rows that repeat get equal scores; an empty table gives no rows.
     """
-    measured = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                  *(c.alias(n) for n, c in statistics(F.col("text")).items())), "text-statistics")
-    model = learn_quality(measured, labels)
+    measured = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), statistics(F.col("text")).alias("of"))
+                      .select("doc_id", "of.*"), "text-statistics")
+    model = fit_quality(measured.join(F.broadcast(training_labels(labels)), "doc_id").drop("doc_id"))
     return measured.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")) \
         .withColumn("predicted", (F.col("score") >= least).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score at least ``least``; the model is one expression over the text."""
-    named = statistics(F.col("text"))
-    measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(c.alias(n) for n, c in named.items()))
-    model = learn_quality(measured, labels)
-    # Bound to one name, the statistics are computed once for a text, not once for each rule.
-    bound = F.array(F.struct(*(c.alias(n) for n, c in named.items())))
-    return docs.where(F.transform(bound, lambda x: model.score(lambda name: x[name]))[0] >= least)
+    """The rows of ``docs`` that score at least ``least``.
+
+    Only the texts to learn from are measured for the model, which is then one expression over
+    the text. Null and empty texts are scored like any other.
+    """
+    examples = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
+        .join(F.broadcast(training_labels(labels)), "doc_id")
+    model = fit_quality(examples.select("label", statistics(F.col("text")).alias("of")).select("label", "of.*"))
+    return docs.where(_once(statistics(F.col("text")), lambda x: model.score(lambda name: x[name])) >= least)
