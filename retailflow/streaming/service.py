@@ -4,8 +4,9 @@ Requests arrive as Parquet files in a folder, in arrival order, up to a bounded
 their event time. Structured Streaming tracks which files each micro-batch read (its checkpoint
 gives exactly-once delivery into ``foreachBatch``); each micro-batch then runs one epoch:
 
-1. drop rows whose seq was already admitted (re-deliveries), within and across batches;
-2. count and keep aside rows older than the current watermark (too late to be ordered);
+1. drop re-deliveries, within and across batches: a row that is still on time can only repeat
+   a buffered one, an older row only one that was released or listed as late;
+2. keep aside rows older than the current watermark (too late to be ordered), each once;
 3. buffer the rest; advance the watermark to (latest event time seen - delay);
 4. release the buffered requests older than the watermark, in (ts, seq) order, to the same
    replay the batch jobs use, on top of the stored open auctions and their bids;
@@ -15,8 +16,8 @@ gives exactly-once delivery into ``foreachBatch``); each micro-batch then runs o
 Every table an epoch writes goes to a folder named after the epoch, and a small manifest per
 epoch, written last, names the current version of each table. A restarted epoch therefore
 rewrites the same folders and is never applied twice, and a lost executor only re-reads stored
-tables. State stays bounded: closed auctions are terminal and leave the state, the buffer holds
-one delay's worth of requests, and the seen-seq set keeps two delays' worth.
+tables. Closed auctions are terminal and leave the state, and the buffer holds one delay's worth
+of requests. The ids of released requests are written once and only read for late rows.
 
 No auction closes on a timer: only bids at the cap, cancels and sweep requests close them.
 """
@@ -38,8 +39,7 @@ from retailflow.sources.store import Files, fresh_folder
 from retailflow.schemas import (ACTIVE, AUCTION_SCHEMA, BID_SCHEMA, DEFAULT_CONFIG, HISTORY,
                                 REQUEST_SCHEMA, SWEEP, AuctionConfig)
 
-FAR_FUTURE = dt.datetime(9999, 12, 31)
-
+RELEASED_SCHEMA = "seq long, ts timestamp_ntz"
 OUTCOME_SCHEMA = "seq long, op string, error_code int, auction_id long, closed long"
 HISTORY_SCHEMA = ("seq long, bid_id long, auction_id long, product_id long, "
                   "bid_value decimal(19,4), bid_status string, bid_date timestamp_ntz, "
@@ -74,7 +74,7 @@ class AuctionStream:
     def _meta(self) -> dict:
         names = [n for n in self.fs.names(os.path.join(self.root, "meta")) if n.endswith(".json")]
         if not names:
-            return {"epoch": -1, "watermark": None, "tables": {}, "parts": {}, "flushed": False}
+            return {"epoch": -1, "watermark": None, "tables": {}, "parts": {}}
         latest = max(names, key=lambda n: int(n.split(".")[0]))
         return json.loads(self.fs.read(os.path.join(self.root, "meta", latest)))
 
@@ -117,47 +117,46 @@ class AuctionStream:
         q.awaitTermination()
 
     def flush(self) -> None:
-        """End of stream: release every buffered request regardless of the watermark."""
+        """Release every buffered request now and move the watermark past the last of them.
+
+        The stream can go on afterwards: newer requests are buffered as before, and those older
+        than the released ones are listed as late.
+        """
         meta = self._meta()
-        if meta.get("flushed"):
-            return
-        empty = self.spark.createDataFrame([], REQUEST_SCHEMA)
-        self._apply(empty, meta["epoch"] + 1, meta, final=True)
+        latest = self._read(meta, "pending", REQUEST_SCHEMA).agg(F.max("ts")).first()[0]
+        if latest is not None:
+            self._apply(self.spark.createDataFrame([], REQUEST_SCHEMA), meta,
+                        watermark=latest + dt.timedelta(microseconds=1))
 
     def _epoch(self, batch: DataFrame, batch_id: int) -> None:
         meta = self._meta()
-        if meta.get("flushed") or batch_id <= meta.get("source_epoch", -1):
-            return
-        self._apply(batch, meta["epoch"] + 1, meta, final=False, source_epoch=batch_id)
-
-    def _apply(self, batch: DataFrame, epoch: int, meta: dict, final: bool, source_epoch=None):
+        if batch_id > meta.get("source_epoch", -1):
+            self._apply(batch, meta, source_epoch=batch_id)
+
+    def _not_yet_handled(self, late: DataFrame, meta: dict) -> DataFrame:
+        """Late rows that are no re-delivery of a released or an already listed request."""
+        since = late.agg(F.min("ts")).first()[0]
+        released = self._read_parts(meta, "released", RELEASED_SCHEMA)
+        if since is not None:  # copies share their event time
+            released = released.filter(F.col("ts") >= F.lit(since).cast("timestamp_ntz"))
+        listed = self._read_parts(meta, "late", LATE_SCHEMA)
+        return late.join(released.select("seq").unionByName(listed.select("seq")), "seq", "left_anti")
+
+    def _apply(self, batch: DataFrame, meta: dict, watermark: dt.datetime | None = None, source_epoch=None):
+        """Run one epoch. The watermark follows the batch's latest event time unless one is given."""
         spark = self.spark
-        delay = self.delay
+        epoch = meta["epoch"] + 1
         old_wm = meta["watermark"] and dt.datetime.fromisoformat(meta["watermark"])
-        batch = batch.select(*REQUEST_SCHEMA.fieldNames()).dropDuplicates(["seq"])
-        seen = self._read(meta, "seen", "seq long, ts timestamp_ntz")
-        fresh = batch.join(seen.select("seq"), "seq", "left_anti").persist()
-        if old_wm is not None:
-            too_late = F.col("ts") < F.lit(old_wm).cast("timestamp_ntz")
-            late = fresh.filter(too_late).withColumn("watermark", F.lit(old_wm).cast("timestamp_ntz"))
-            admitted = fresh.filter(~too_late)
-        else:
-            late = fresh.filter(F.lit(False)).withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
-            admitted = fresh
-        latest = batch.agg(F.max("ts")).first()[0]
-        new_wm = old_wm
-        if latest is not None and (old_wm is None or latest - delay > old_wm):
-            new_wm = latest - delay
-        release_before = FAR_FUTURE if final else new_wm
-
-        pending = self._read(meta, "pending", REQUEST_SCHEMA).unionByName(admitted)
-        if release_before is None:
-            released = pending.filter(F.lit(False))
-            kept = pending
-        else:
-            cut = F.lit(release_before).cast("timestamp_ntz")
-            released = pending.filter(F.col("ts") < cut)
-            kept = pending.filter(F.col("ts") >= cut)
+        batch = batch.select(*REQUEST_SCHEMA.fieldNames()).dropDuplicates(["seq"]).persist()
+        # A request without event time can't be ordered either.
+        wm = F.lit(old_wm).cast("timestamp_ntz")
+        too_late = F.col("ts").isNull() | F.coalesce(F.col("ts") < wm, F.lit(False))
+        latest, n_late = batch.agg(F.max("ts"), F.count_if(too_late)).first()
+        buffered = self._read(meta, "pending", REQUEST_SCHEMA)
+        pending = buffered.unionByName(batch.filter(~too_late).join(buffered.select("seq"), "seq", "left_anti"))
+        new_wm = max((t for t in (old_wm, watermark, latest and latest - self.delay) if t), default=None)
+        before = F.coalesce(F.col("ts") < F.lit(new_wm).cast("timestamp_ntz"), F.lit(False))
+        released, kept = pending.filter(before), pending.filter(~before)
 
         tables = dict(meta["tables"])
         parts = {k: list(v) for k, v in meta["parts"].items()}
@@ -166,7 +165,7 @@ class AuctionStream:
             parts.setdefault(name, []).append(self._write(df, name, epoch))
 
         released = released.persist()
-        cached = [fresh, released]
+        cached = [batch, released]
         if released.limit(1).count() > 0:
             open_a = self._read(meta, "open_auctions", AUCTION_SCHEMA)
             open_b = self._read(meta, "open_bids", BID_SCHEMA.simpleString()[7:-1].replace(":", " ")
@@ -191,6 +190,7 @@ class AuctionStream:
                       .unionByName(reject_summary(r.rejects))
                       .groupBy("op", "error_code").agg(F.sum("requests").cast("long").alias("requests")))
             is_open = F.col("auction_status") == F.lit(ACTIVE)
+            append("released", released.select("seq", "ts"))
             append("outcomes", outcomes)
             append("history", history)
             append("closed_auctions", auctions.filter(~is_open))
@@ -201,16 +201,13 @@ class AuctionStream:
             tables["open_bids"] = self._write(bids.filter(is_open).select(*BID_SCHEMA.fieldNames(), "product_id"),
                                               "open_bids", epoch)
             tables["reject_counts"] = self._write(counts, "reject_counts", epoch)
-        append("late", late)
+        if n_late:
+            late = self._not_yet_handled(batch.filter(too_late), meta)
+            append("late", late.select(*REQUEST_SCHEMA.fieldNames(), wm.alias("watermark")))
         tables["pending"] = self._write(kept, "pending", epoch)
-        keep_from = (new_wm - delay) if new_wm is not None else None
-        seen_next = seen.unionByName(admitted.select("seq", "ts"))
-        if keep_from is not None:
-            seen_next = seen_next.filter(F.col("ts") >= F.lit(keep_from).cast("timestamp_ntz"))
-        tables["seen"] = self._write(seen_next, "seen", epoch)
 
         new_meta = {"epoch": epoch, "watermark": new_wm.isoformat() if new_wm else None,
-                    "tables": tables, "parts": parts, "flushed": final,
+                    "tables": tables, "parts": parts,
                     "source_epoch": source_epoch if source_epoch is not None
                     else meta.get("source_epoch", -1)}
         self._commit(new_meta)
@@ -235,7 +232,12 @@ class AuctionStream:
     def history(self) -> DataFrame:
         return self._read_parts(self._meta(), "history", HISTORY_SCHEMA)
 
+    def waiting(self) -> DataFrame:
+        """Requests that are buffered until the watermark passes them."""
+        return self._read(self._meta(), "pending", REQUEST_SCHEMA)
+
     def late(self) -> DataFrame:
+        """Requests that came too late to be applied, each once."""
         return self._read_parts(self._meta(), "late", LATE_SCHEMA)
 
     def watermark(self):

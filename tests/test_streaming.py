@@ -84,6 +84,34 @@ def test_stream_equals_batch_and_survives_a_restart(spark, scratch):
     assert streamed.count() == streamed.select("seq").distinct().count()
 
 
+def test_every_request_has_one_place_after_a_flush(spark, scratch):
+    products, customers = tables(spark)
+    source = os.path.join(scratch, "source")
+    job = AuctionStream(spark, os.path.join(source, "*", "*.parquet"), products, customers,
+                        os.path.join(scratch, "state"), delay=dt.timedelta(hours=1))
+    stage(spark, source, BATCHES)
+    job.run_available()
+    job.flush()
+    job.flush()
+    after = [
+        # newer than all before, a new late one, and copies of an applied and of a listed request
+        [req(11, 300, "bid", 2, 8), req(12, 50, "cancel", 1), req(3, 5, "bid", 1, 7), BATCHES[2][3]],
+        [req(12, 50, "cancel", 1), req(13, 301, "sweep"), req(11, 300, "bid", 2, 8)],
+        [req(14, 500, "bid", 2, 7), req(11, 300, "bid", 2, 8)],
+    ]
+    for k, batch in enumerate(after):
+        stage(spark, os.path.join(source, f"after-{k}"), [batch])
+    job.source = os.path.join(source, "after-*", "*", "*.parquet")
+    job.run_available()
+    waiting = rows(job.waiting(), ["seq"])
+    assert waiting == [(14,)]
+    assert rows(job.late(), ["seq"]) == [(10,), (12,)]
+    assert sorted(rows(job.outcomes(), ["seq"]) + waiting + rows(job.late(), ["seq"])) == [(k,) for k in range(1, 15)]
+    job.flush()
+    assert rows(job.waiting(), ["seq"]) == []
+    assert rows(job.outcomes().filter("error_code is null and op = 'bid'"), ["seq"])[-2:] == [(11,), (14,)]
+
+
 def test_request_rate_counts_each_distinct_request_once(spark, scratch):
     source = os.path.join(scratch, "source")
     stage(spark, source, BATCHES)
