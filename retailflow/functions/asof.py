@@ -1,16 +1,15 @@
-"""As-of lookup of the nearest event of a keyless, time-ordered series (the sweep requests).
+"""As-of lookup of the nearest event of a keyless, time-ordered series, such as the sweep requests.
 
-Sweeps carry no product, so they cannot be routed to the products' partitions; instead every
-probe point is given the latest sweep before it (or the earliest after it). Points are ordered by
-(ts, seq). The lookup runs in two levels so that no step sees all rows at once:
+Sweeps and configuration changes carry no product, so they cannot be routed to the products'
+partitions; instead every row is given the latest event before it (or the earliest after it).
+Points are ordered by (ts, seq). The lookup runs in two levels so that no step sees all rows at once:
 
-1. within a minute: probes and that minute's sweeps are ordered inside a window partitioned by
-   the minute, and a running max (or min) carries the nearest sweep to each probe;
-2. across minutes: a table with one row per minute that has probes or sweeps (bounded by the
-   time span of the log, not by its volume) carries each minute's nearest sweep from earlier
-   (or later) minutes.
+1. across minutes: a table with one row per minute (bounded by the time span of the log, not by its
+   volume) carries the nearest event of earlier (or later) minutes, and is joined to the rows;
+2. within a minute, only where it has events, which are rare: its rows and events are ordered in a
+   window, and a running max (or min) carries the nearest event to each row.
 
-No probe is paired with more than one sweep, so there is no pair explosion in a busy minute.
+No row is paired with more than one event, so there is no pair explosion in a busy minute.
 """
 
 from __future__ import annotations
@@ -19,41 +18,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nearest_sweep(probes: DataFrame, sweeps: DataFrame, forward: bool = False,
-                  id_col: str = "probe_id", ts_col: str = "p_ts", seq_col: str = "p_seq",
-                  out: str = "sweep") -> DataFrame:
-    """For each probe (id, ts, seq): the nearest sweep strictly before it, or after it when
-    ``forward``, as ``out`` = struct(ts, seq); null when there is none.
+def nearest_event(rows: DataFrame, events: DataFrame, forward: bool = False, ts: str = "ts",
+                  seq: str = "seq", out: str = "event") -> DataFrame:
+    """``rows`` with the nearest of ``events`` (ts, seq) strictly before each row's point, or after it
+    when ``forward``, as column ``out``, a struct(ts, seq); null when there is none.
 
-    ``sweeps`` has columns ts and seq. Probe and sweep points must never be equal.
+    Points of rows and events must never be equal.
     """
-    point = lambda ts, seq: F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"))
-    p = probes.select(F.col(id_col).alias("_id"), F.col(ts_col).alias("_ts"),
-                      F.col(seq_col).alias("_seq"))
-    s = sweeps.select(F.lit(None).cast(p.schema["_id"].dataType).alias("_id"),
-                      F.col("ts").alias("_ts"), F.col("seq").alias("_seq"))
-    rows = (p.withColumn("_sweep", F.lit(None).cast("struct<ts:timestamp_ntz,seq:bigint>"))
-            .unionByName(s.withColumn("_sweep", point("_ts", "_seq")))
-            .withColumn("_m", F.date_trunc("minute", F.col("_ts"))))
-    agg = F.min if forward else F.max
+    nearest, pick = (F.min, F.least) if forward else (F.max, F.greatest)
+    minute = lambda c: F.date_trunc("minute", F.col(c))
+    points = events.select(F.col("ts").alias("_ts"), F.col("seq").alias("_seq"),
+                           F.struct("ts", "seq").alias("_event"))
+    no_event = F.lit(None).cast(points.schema["_event"].dataType)
+    minutes = (rows.select(minute(ts).alias("_minute")).distinct().withColumn("_event", no_event)
+               .unionByName(points.select(minute("_ts").alias("_minute"), "_event"))
+               .groupBy("_minute").agg(nearest("_event").alias("_best")))
+    others = Window.orderBy(F.desc("_minute") if forward else F.asc("_minute")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = minutes.select("_minute", nearest("_best").over(others).alias("_carried"),
+                             F.col("_best").isNotNull().alias("_busy"))
+    placed = rows.withColumn("_minute", minute(ts)).join(carried, "_minute")
+
+    quiet = placed.filter(~F.col("_busy")).withColumn(out, F.col("_carried"))
+    busy = placed.filter("_busy").withColumns({"_ts": F.col(ts), "_seq": F.col(seq), "_event": no_event})
     order = [F.desc("_ts"), F.desc("_seq")] if forward else [F.asc("_ts"), F.asc("_seq")]
-    running = Window.partitionBy("_m").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = (rows.withColumn("_near", agg("_sweep").over(running))
-              .filter(F.col("_id").isNotNull()).select("_id", "_m", "_near"))
-
-    # One row per minute: probes' minutes (tag 0) and each sweep minute's nearest sweep (tag 1).
-    # Ordered so that a probe minute sees only other minutes' sweeps before it.
-    minute_sweeps = s.groupBy(F.date_trunc("minute", F.col("_ts")).alias("_m")).agg(
-        agg(point("_ts", "_seq")).alias("_best"))
-    minutes = (p.select(F.date_trunc("minute", F.col("_ts")).alias("_m")).distinct()
-               .withColumn("_best", F.lit(None).cast("struct<ts:timestamp_ntz,seq:bigint>"))
-               .withColumn("_tag", F.lit(0))
-               .unionByName(minute_sweeps.withColumn("_tag", F.lit(1))))
-    m_order = [F.desc("_m") if forward else F.asc("_m"), F.asc("_tag")]
-    carry_w = Window.orderBy(*m_order).rowsBetween(Window.unboundedPreceding, 0)
-    carry = (minutes.withColumn("_carry", agg("_best").over(carry_w))
-             .filter(F.col("_tag") == 0).select("_m", "_carry"))
-
-    pick = F.least if forward else F.greatest
-    return (within.join(carry, "_m", "left")
-            .select(F.col("_id").alias(id_col), pick("_near", "_carry").alias(out)))
+    so_far = Window.partitionBy("_minute").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = (busy.unionByName(points.withColumn("_minute", minute("_ts")), allowMissingColumns=True)
+              .withColumn("_near", nearest("_event").over(so_far)).filter("_busy")
+              .withColumn(out, pick("_near", "_carried")))
+    return quiet.select(*rows.columns, out).unionByName(within.select(*rows.columns, out))

@@ -48,11 +48,10 @@ def eligible_products(products: DataFrame, auctions: DataFrame) -> DataFrame:
             .select("product_id", "list_price", "make_flag", "subcategory_id"))
 
 
-def opening_multiplier(make_flag: Column, config: AuctionConfig) -> Column:
+def opening_multiplier(make_flag: Column, bought_in: Column, in_house: Column) -> Column:
     """Bought-in products (make flag false) open at one multiplier; made in-house and unknown
     make flags at the other."""
-    return (F.when(make_flag == F.lit(False), F.lit(config.make_flag0_multiplier))
-            .otherwise(F.lit(config.make_flag1_multiplier)))
+    return F.when(make_flag == F.lit(False), bought_in).otherwise(in_house)
 
 
 def price_listings(adds: DataFrame, products: DataFrame,
@@ -63,7 +62,8 @@ def price_listings(adds: DataFrame, products: DataFrame,
     """
     p = products.select("product_id", "list_price", "make_flag")
     joined = adds.join(p, "product_id")
-    opening = (F.col("list_price") * opening_multiplier(F.col("make_flag"), config)).cast(MONEY)
+    opening = (F.col("list_price") * opening_multiplier(
+        F.col("make_flag"), F.lit(config.make_flag0_multiplier), F.lit(config.make_flag1_multiplier))).cast(MONEY)
     cap = (F.col("list_price") * F.lit(config.max_bid_multiplier)).cast(MONEY)
     return joined.select(
         "seq", "product_id", F.col("ts").alias("start_date"),

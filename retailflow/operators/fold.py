@@ -33,22 +33,23 @@ MAX_SEQ = (1 << 63) - 1
 NULL = -(1 << 63)
 NULLABLE_LONGS = ["t", "seq", "customer_id", "amount_u", "initial_u", "cap_u", "expire_t",
                   "auction_id", "last_u", "start_t", "sweep_t", "sweep_seq", "final_t",
-                  "final_seq"]
+                  "final_seq", "increment_u"]
 
 # Columns of the fold's input, in order.
 INPUT_COLUMNS = ["product_id", "kind", "t", "seq", "op", "customer_id", "amount_u", "sellable",
                  "initial_u", "cap_u", "expire_t", "auction_id", "last_u", "start_t",
-                 "sweep_t", "sweep_seq", "final_t", "final_seq"]
+                 "sweep_t", "sweep_seq", "final_t", "final_seq", "increment_u"]
 
 # The fold emits two kinds of rows in one schema: 'v' verdicts (one per command) and 'a'
 # auctions (one per auction it opened or held, with its final values).
 # Integer fields carry NULL for a missing value (``replay`` turns it back into null), so each
-# column leaves the fold as one plain int64 array. from_state is 1 or 0.
+# column leaves the fold as one plain int64 array. from_state is 1 or 0. (after_t, after_seq) is the
+# request that closed an auction, or the point that the sweep which finished it by time comes after.
 OUTPUT_SCHEMA = (
     "rtype string, product_id long, seq long, op string, customer_id long, t long, "
     "error_code long, auction_id long, amount_u long, prev_bid long, "
     "initial_u long, cap_u long, expire_t long, start_t long, last_u long, last_bid long, "
-    "status string, from_state long, close_seq long, after_t long, after_seq long")
+    "status string, from_state long, after_t long, after_seq long")
 
 _OUT_COLS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 _TEXT_COLS = {"rtype", "op", "status"}
@@ -80,28 +81,27 @@ class _Auction:
 class ProductFold:
     """State of one product: its open auctions (usually none or one) and the last point seen."""
 
-    def __init__(self, product_id, increment_u: int, out: list):
+    def __init__(self, product_id, out: list):
         self.product_id = product_id
-        self.increment_u = increment_u
         self.open: list[_Auction] = []
         self.last_point = None
         self.out = out
 
     # -- emitting -------------------------------------------------------------------------
-    def _auction_row(self, a: _Auction, status, close_seq=None, after=None):
+    def _auction_row(self, a: _Auction, status, after=None):
         # Fields in the order of OUTPUT_SCHEMA.
         self.out.append((
             "a", self.product_id, NULL, None, NULL, NULL, NULL, a.auction_id, NULL, NULL,
             _n(a.initial_u), _n(a.cap_u), _n(a.expire_t), _n(a.start_t), _n(a.last_u),
-            _n(a.last_bid), status, 1 if a.from_state else 0, _n(close_seq),
+            _n(a.last_bid), status, 1 if a.from_state else 0,
             after[0] if after else NULL, after[1] if after else NULL))
 
-    def _verdict(self, seq, op, t, customer_id=None, code=None, auction_id=None, amount_u=None,
+    def _verdict(self, seq, op, t, customer_id, code=None, auction_id=None, amount_u=None,
                  prev_bid=None):
         self.out.append((
             "v", self.product_id, seq, op, _n(customer_id), t, _n(code), _n(auction_id),
             _n(amount_u), _n(prev_bid), NULL, NULL, NULL, NULL, NULL, NULL, None, NULL, NULL,
-            NULL, NULL))
+            NULL))
 
     # -- transitions ----------------------------------------------------------------------
     def hold(self, a: _Auction):
@@ -130,28 +130,29 @@ class ProductFold:
                 keep.append(a)
         self.open = keep
 
-    def command(self, seq, op, t, customer_id, amount_u, sellable, initial_u, cap_u, expire_t):
+    def command(self, seq, op, t, customer_id, amount_u, sellable, initial_u, cap_u, expire_t,
+                increment_u):
         target = self.open[-1] if self.open else None
         if op == ADD:
             if self.open:
-                self._verdict(seq, op, t, code=ADD_ALREADY_OPEN)
+                self._verdict(seq, op, t, customer_id, ADD_ALREADY_OPEN)
             elif not sellable:
-                self._verdict(seq, op, t, code=ADD_NOT_SOLD)
+                self._verdict(seq, op, t, customer_id, ADD_NOT_SOLD)
             else:
                 self.hold(_Auction(seq, initial_u, cap_u, expire_t, t, None, False))
-                self._verdict(seq, op, t, auction_id=seq)
+                self._verdict(seq, op, t, customer_id, auction_id=seq)
         elif op == BID:
-            self._bid(seq, t, customer_id, amount_u, target)
+            self._bid(seq, t, customer_id, amount_u, target, increment_u)
         elif op == CANCEL:
             if target is None:
-                self._verdict(seq, op, t, code=CANCEL_NO_OPEN_AUCTION)
+                self._verdict(seq, op, t, customer_id, CANCEL_NO_OPEN_AUCTION)
             else:
                 self.open.pop()
-                self._auction_row(target, CANCELLED, close_seq=seq)
-                self._verdict(seq, op, t, auction_id=target.auction_id)
+                self._auction_row(target, CANCELLED, after=(t, seq))
+                self._verdict(seq, op, t, customer_id, auction_id=target.auction_id)
         self.last_point = (t, seq)
 
-    def _bid(self, seq, t, customer_id, amount_u, a):
+    def _bid(self, seq, t, customer_id, amount_u, a, inc):
         def refuse(code):
             self._verdict(seq, BID, t, customer_id, code)
 
@@ -159,7 +160,7 @@ class ProductFold:
             return refuse(BID_NO_OPEN_AUCTION)
         if a.expire_t is not None and t > a.expire_t:
             return refuse(BID_EXPIRED)
-        cur, cap, inc = a.current(), a.cap_u, self.increment_u
+        cur, cap = a.current(), a.cap_u
         amount = amount_u if amount_u is not None else (cur + inc if cur is not None else None)
         if amount is not None and cap is not None and amount > cap:
             return refuse(BID_ABOVE_CAP)
@@ -172,7 +173,7 @@ class ProductFold:
         self._verdict(seq, BID, t, customer_id, None, a.auction_id, amount, prev)
         if cap is not None and amount == cap:
             self.open.remove(a)
-            self._auction_row(a, FINISHED_BY_PRICE, close_seq=seq)
+            self._auction_row(a, FINISHED_BY_PRICE, after=(t, seq))
 
     def finish(self, final_t, final_seq):
         """After the product's last command: apply the last sweep of the log, then report the
@@ -196,7 +197,7 @@ def _values(series: pd.Series) -> list:
     return [None if v == NULL else v for v in series.tolist()]
 
 
-def fold_partition(batches: Iterator[pd.DataFrame], increment_u: int) -> Iterator[pd.DataFrame]:
+def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk one sorted partition of commands, yielding verdict and auction rows per batch."""
     state: ProductFold | None = None
     final = (None, None)
@@ -216,7 +217,7 @@ def fold_partition(batches: Iterator[pd.DataFrame], increment_u: int) -> Iterato
                 if state is not None:
                     state.out = out
                     state.finish(*final)
-                state = ProductFold(product[i], increment_u, out)
+                state = ProductFold(product[i], out)
             state.out = out
             final = (v["final_t"][i], v["final_seq"][i])
             if kind[i] == STATE_ROW:
@@ -225,7 +226,7 @@ def fold_partition(batches: Iterator[pd.DataFrame], increment_u: int) -> Iterato
                 continue
             state.sweep(sweep_t[i], sweep_seq[i])
             state.command(seq[i], op[i], t[i], cust[i], amount[i], bool(sellable[i]),
-                          initial[i], cap[i], expire[i])
+                          initial[i], cap[i], expire[i], v["increment_u"][i])
         if out:
             yield _frame(out)
     if state is not None:

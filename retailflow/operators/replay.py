@@ -6,7 +6,7 @@ optional state (for example an imported season). The work splits into Spark step
 1. stateless checks (null ids, unknown products and customers) and listing prices are column
    expressions and lookup joins, so malformed requests never reach the ordered step and null
    product ids cannot pile up in one partition;
-2. each command is given the latest sweep before it by a bounded as-of lookup
+2. each request is given the latest sweep before it by a bounded as-of lookup
    (``retailflow.functions.asof``);
 3. commands are hash-partitioned by product and sorted, and one ``mapInPandas`` pass per
    partition runs the fold of ``retailflow.operators.fold``;
@@ -19,13 +19,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailflow.functions.asof import nearest_sweep
+from retailflow.functions.asof import nearest_event
 from retailflow.functions.columns import attach_one_row, lookup
+from retailflow.sources.config import with_settings
 from retailflow.sources.store import materialize
 from retailflow.operators import fold as fold_mod
 from retailflow.operators.auctions import opening_multiplier
@@ -36,6 +36,8 @@ from retailflow.schemas import (ACTIVE, ADD, ADD_NULL_PRODUCT, ADD_UNKNOWN_PRODU
 
 EPOCH = dt.datetime(1970, 1, 1)
 UNITS = 10000
+# What a replay reads from the request log.
+LOG_COLUMNS = ["seq", "ts", "op", "product_id", "customer_id", "amount", "expire_date"]
 
 
 def to_micros(col: Column) -> Column:
@@ -100,15 +102,19 @@ def stateless_verdicts(requests: DataFrame, products: DataFrame, customers: Data
     return r.filter(F.col("error_code").isNotNull()), r.filter(F.col("error_code").isNull())
 
 
-def _fold_commands(passing: DataFrame, products: DataFrame, config: AuctionConfig) -> DataFrame:
-    """Commands for the fold, with listing prices and eligibility resolved for adds."""
+def _fold_commands(passing: DataFrame, products: DataFrame) -> DataFrame:
+    """Commands for the fold, with listing prices and eligibility resolved for adds.
+
+    ``passing`` carries each request's latest sweep and the settings in force at its time.
+    """
     p = products.select("product_id", "list_price", "make_flag",
                         (F.col("sell_end_date").isNull() & F.col("discontinued_date").isNull())
                         .alias("sellable"))
     c = passing.join(p, "product_id", "left")
     is_add = F.col("op") == ADD
-    opening = (F.col("list_price") * opening_multiplier(F.col("make_flag"), config)).cast(MONEY)
-    cap = (F.col("list_price") * F.lit(config.max_bid_multiplier)).cast(MONEY)
+    opening = (F.col("list_price") * opening_multiplier(
+        F.col("make_flag"), F.col("make_flag0_multiplier"), F.col("make_flag1_multiplier"))).cast(MONEY)
+    cap = (F.col("list_price") * F.col("max_bid_multiplier")).cast(MONEY)
     expire = F.coalesce(F.col("expire_date"), F.col("ts") + F.expr("INTERVAL 7 DAYS"))
     return c.select(
         "product_id", F.lit(fold_mod.COMMAND_ROW).alias("kind"), to_micros(F.col("ts")).alias("t"),
@@ -119,7 +125,8 @@ def _fold_commands(passing: DataFrame, products: DataFrame, config: AuctionConfi
         F.when(is_add, to_units(cap)).alias("cap_u"),
         F.when(is_add, to_micros(expire)).alias("expire_t"),
         F.lit(None).cast("long").alias("auction_id"), F.lit(None).cast("long").alias("last_u"),
-        F.lit(None).cast("long").alias("start_t"), "ts")
+        F.lit(None).cast("long").alias("start_t"), to_units(F.col("min_bid_increment")).alias("increment_u"),
+        to_micros(F.col("sweep.ts")).alias("sweep_t"), F.col("sweep.seq").alias("sweep_seq"))
 
 
 def _state_rows(auctions: DataFrame) -> DataFrame:
@@ -133,25 +140,18 @@ def _state_rows(auctions: DataFrame) -> DataFrame:
         to_units(F.col("max_bid_price")).alias("cap_u"),
         to_micros(F.col("expire_date")).alias("expire_t"), "auction_id",
         to_units(F.col("last_bid_price")).alias("last_u"),
-        to_micros(F.col("start_date")).alias("start_t"),
-        F.lit(None).cast("timestamp_ntz").alias("ts"))
+        to_micros(F.col("start_date")).alias("start_t"))
 
 
 def _sweep_points(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("op") == F.lit(SWEEP)).select("ts", "seq")
 
 
-def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | None,
-             config: AuctionConfig) -> DataFrame:
-    """Attach sweeps, partition by product, sort and fold. Returns the fold's rows."""
-    prior = nearest_sweep(cmds.select(F.col("seq").alias("probe_id"), F.col("ts").alias("p_ts"),
-                                      F.col("seq").alias("p_seq")), sweeps)
-    c = (cmds.join(prior.withColumnRenamed("probe_id", "seq"), "seq", "left")
-         .withColumn("sweep_t", to_micros(F.col("sweep.ts")))
-         .withColumn("sweep_seq", F.col("sweep.seq")).drop("sweep", "ts"))
+def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | None) -> DataFrame:
+    """Partition by product, sort and fold. Returns the fold's rows."""
+    c = cmds
     if state_auctions is not None:
-        c = c.unionByName(_state_rows(state_auctions).drop("ts").withColumns(
-            {"sweep_t": F.lit(None).cast("long"), "sweep_seq": F.lit(None).cast("long")}))
+        c = c.unionByName(_state_rows(state_auctions), allowMissingColumns=True)
     final = sweeps.agg(F.max(F.struct("ts", "seq")).alias("f")).select(
         to_micros(F.col("f.ts")).alias("final_t"), F.col("f.seq").alias("final_seq"))
     c = attach_one_row(c, final)
@@ -161,10 +161,7 @@ def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | Non
                    else F.col(x) for x in fold_mod.INPUT_COLUMNS])
     ordered = (c.repartition("product_id")
                .sortWithinPartitions("product_id", "kind", "t", "seq", "auction_id"))
-    increment_u = int(config.min_bid_increment * UNITS)
-    out = ordered.mapInPandas(partial(fold_mod.fold_partition, increment_u=increment_u),
-                              fold_mod.OUTPUT_SCHEMA)
-    missing = F.lit(fold_mod.NULL).cast("long")
+    out = ordered.mapInPandas(fold_mod.fold_partition, fold_mod.OUTPUT_SCHEMA)
     restored = {c: F.when(F.col(c) != missing, F.col(c)) for c in fold_mod.OUTPUT_LONGS}
     restored["error_code"] = restored["error_code"].cast("int")
     restored["from_state"] = restored["from_state"] == 1
@@ -173,25 +170,28 @@ def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | Non
 
 # ------------------------------------------------------------------ derivation
 
-def _closing_points(auction_rows: DataFrame, sweeps: DataFrame) -> DataFrame:
-    """The (ts, seq) of the request that closed each auction: the winning bid, the cancel, or
-    the first sweep after the auction's ``after`` point for auctions finished by time."""
-    timed = auction_rows.filter(F.col("status") == F.lit(FINISHED_BY_TIME)).select(
-        F.col("auction_id").alias("probe_id"), from_micros(F.col("after_t")).alias("p_ts"),
-        F.col("after_seq").alias("p_seq"))
-    by_sweep = nearest_sweep(timed, sweeps, forward=True).select(
-        F.col("probe_id").alias("auction_id"), F.col("sweep.ts").alias("closed_ts"),
-        F.col("sweep.seq").alias("closed_seq"))
-    by_request = auction_rows.filter(F.col("close_seq").isNotNull()).select(
-        "auction_id", F.col("close_seq").alias("closed_seq"))
-    return by_sweep, by_request
+def _closing_points(auction_rows: DataFrame, sweeps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """auction_id, closed_ts and closed_seq of the request that closed each auction: first those
+    that a sweep finished by time (the first sweep after the auction's ``after`` point), then
+    those that a cancel or a bid at the cap closed."""
+    closed = auction_rows.select("auction_id", "status", from_micros(F.col("after_t")).alias("closed_ts"),
+                                 F.col("after_seq").alias("closed_seq"))
+    timed = closed.filter(F.col("status") == F.lit(FINISHED_BY_TIME))
+    by_sweep = nearest_event(timed, sweeps, forward=True, ts="closed_ts", seq="closed_seq").select(
+        "auction_id", F.col("event.ts").alias("closed_ts"), F.col("event.seq").alias("closed_seq"))
+    by_request = closed.filter(F.col("status").isin(CANCELLED, FINISHED_BY_PRICE))
+    return by_sweep, by_request.drop("status")
 
 
 def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
-           config: AuctionConfig = DEFAULT_CONFIG, state: tuple[DataFrame, DataFrame] | None = None,
+           config: AuctionConfig | DataFrame = DEFAULT_CONFIG, state: tuple[DataFrame, DataFrame] | None = None,
            extra_sweeps: DataFrame | None = None, work_dir: str | None = None) -> Replay:
     """Replay distinct ``requests`` (one row per seq) on top of ``state`` (auctions, bids).
 
+    ``config`` holds for the whole log, or is a table of the periods in which settings held (see
+    ``retailflow.sources.config``). A bid follows the increment in force at its time; a listing keeps
+    the opening price and cap of its own time.
+
     ``extra_sweeps`` (ts, seq) adds sweeps that are not in the log, such as a season close.
     With ``work_dir`` (a folder on shared storage) the fold's output is written there and read
     back, which cuts the lineage: every derived table reads the stored rows, and a lost
@@ -199,14 +199,14 @@ def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
     """
     # The projected log is read by several derived tables; Spark keeps it (memory, then local
     # disk) and rebuilds lost blocks from the scan, which costs less than a second stored copy.
-    requests = requests.select("seq", "ts", "op", "product_id", "customer_id", "amount",
-                               "expire_date").persist()
-    refused_early, passing = stateless_verdicts(requests, products, customers)
+    requests = requests.select(*LOG_COLUMNS).persist()
     sweeps = _sweep_points(requests)
     if extra_sweeps is not None:
         sweeps = sweeps.unionByName(extra_sweeps.select("ts", "seq"))
-    cmds = _fold_commands(passing, products, config)
-    out = run_fold(cmds, sweeps, state[0] if state else None, config)
+    refused_early, _ = stateless_verdicts(requests, products, customers)
+    judged = with_settings(nearest_event(requests.filter(F.col("op").isin(ADD, BID, CANCEL)), sweeps, out="sweep"), config)
+    _, passing = stateless_verdicts(judged, products, customers)
+    out = run_fold(_fold_commands(passing, products), sweeps, state[0] if state else None)
     if work_dir is not None:
         out = materialize(out, os.path.join(work_dir, "fold"))
     else:
@@ -215,10 +215,9 @@ def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
     fold_v = out.filter(F.col("rtype") == "v")
     a_rows = out.filter(F.col("rtype") == "a")
 
-    req_cols = requests.select("seq", "ts", "product_id", "customer_id")
     verdicts = (fold_v.select("seq", "op", "error_code", "auction_id",
-                              from_units(F.col("amount_u")).alias("bid_value"), "prev_bid")
-                .join(req_cols, "seq")
+                              from_units(F.col("amount_u")).alias("bid_value"), "prev_bid",
+                              from_micros(F.col("t")).alias("ts"), "product_id", "customer_id")
                 .unionByName(refused_early.select(
                     "seq", "op", "error_code", F.lit(None).cast("long").alias("auction_id"),
                     F.lit(None).cast(MONEY).alias("bid_value"),
@@ -240,9 +239,7 @@ def replay(requests: DataFrame, products: DataFrame, customers: DataFrame,
                           "from_state", "last_u")
 
     by_sweep, by_request = _closing_points(a_rows, sweeps)
-    closures = by_request.join(req_cols.select(F.col("seq").alias("closed_seq"),
-                                               F.col("ts").alias("closed_ts")), "closed_seq")
-    closures = closures.unionByName(by_sweep.select("auction_id", "closed_seq", "closed_ts"))
+    closures = by_request.unionByName(by_sweep)
     sweep_counts = by_sweep.groupBy(F.col("closed_seq").alias("seq")).agg(
         F.count(F.lit(1)).alias("closed"))
     sweep_out = (requests.filter(F.col("op") == SWEEP).select("seq", "ts")

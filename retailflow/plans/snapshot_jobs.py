@@ -25,8 +25,10 @@ def snapshot_state(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return snapshot_auctions(snap), snapshot_bids(snap)
 
 
-def request_log(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_requests(read_requests(spark, table_path(folder, "auction_requests")))
+def request_log(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The request log, one row per request; with ``columns`` (seq among them) only those are read."""
+    log = read_requests(spark, table_path(folder, "auction_requests"))
+    return distinct_requests(log.select(*columns) if columns else log)
 
 
 def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,16 +2,19 @@
 
 Thresholds change without code changes: ``seed_config`` writes the defaults only when no row
 exists, ``update_config`` changes the given columns and keeps the others, and
-``config_from_table`` turns the stored row into the ``AuctionConfig`` the jobs take.
+``config_from_table`` turns the stored row into the ``AuctionConfig`` the jobs take. Where settings
+change part-way through a log, ``setting_periods`` gives the periods in which each held, and the
+replay takes those instead.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retailflow.functions.asof import nearest_event
 from retailflow.schemas import DEFAULT_CONFIG, MONEY, MULTIPLIER, AuctionConfig
 
 CONFIG_SCHEMA = ("config_id int, min_bid_increment decimal(19,4), max_bid_multiplier decimal(5,2), "
@@ -62,3 +65,44 @@ def update_rows(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     joined = table.join(renamed, key, "left")
     return joined.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in changed
                            else F.col(c) for c in table.columns])
+
+
+# ------------------------------------------------------------------ settings that change with time
+
+# Comes before every request of the same time.
+_FIRST = -(1 << 63)
+
+
+def setting_periods(config: DataFrame, changes: DataFrame) -> DataFrame:
+    """The periods in which settings held: valid_from and the four settings.
+
+    The first period has no valid_from and holds the row of ``config`` with config_id 1. Each distinct
+    ``changes``.changed_at starts another; a change replaces the settings it gives and keeps the others,
+    and changes at one time apply by change_id. There is one row for each change that an
+    administrator made, so one window orders them all.
+    """
+    start = config.filter(F.col("config_id") == 1).select(
+        F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("timestamp_ntz").alias("changed_at"), *CONFIG_COLUMNS)
+    order = [F.asc_nulls_first("changed_at"), F.asc_nulls_first("change_id")]
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    held = start.unionByName(changes.select("change_id", "changed_at", *CONFIG_COLUMNS)).select(
+        F.col("changed_at").alias("valid_from"), "change_id",
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in CONFIG_COLUMNS])
+    last_change = F.row_number().over(Window.partitionBy("valid_from").orderBy(F.desc_nulls_last("change_id")))
+    return held.withColumn("_place", last_change).filter("_place = 1").select("valid_from", *CONFIG_COLUMNS)
+
+
+def with_period(requests: DataFrame, periods: DataFrame) -> DataFrame:
+    """``requests`` (ts, seq, ...) with valid_from of the period that holds at ts."""
+    starts = periods.filter(F.col("valid_from").isNotNull()).select(F.col("valid_from").alias("ts"), F.lit(_FIRST).alias("seq"))
+    found = nearest_event(requests, starts, out="_start")
+    return found.withColumn("valid_from", F.col("_start.ts")).drop("_start")
+
+
+def with_settings(requests: DataFrame, config: AuctionConfig | DataFrame) -> DataFrame:
+    """``requests`` with the four settings: those of ``config``, or of the period that holds at ts."""
+    if isinstance(config, AuctionConfig):
+        return requests.withColumns({c: F.lit(getattr(config, c)) for c in CONFIG_COLUMNS})
+    periods = config.withColumnRenamed("valid_from", "_from")
+    placed = with_period(requests, config)
+    return placed.join(periods, F.col("valid_from").eqNullSafe(F.col("_from"))).drop("valid_from", "_from")
