@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.columns import lookup, position
 from retailflow.operators.auctions import history_verdicts
-from retailflow.schemas import (ACTIVE, CANCEL, CANCELLED, FINISHED_BY_TIME, INACTIVE, MONEY_SUM,
+from retailflow.schemas import (ACTIVE, ADD, BID, BID_SMALL_INCREMENT, CANCEL, CANCELLED, FINISHED_BY_TIME, INACTIVE, MONEY_SUM,
                                 WINNER)
+from retailflow.sources.config import with_period
 from retailflow.sources.tables import Tables
 
 
@@ -237,3 +238,28 @@ def bidder_win_rate(bids: DataFrame, auctions: DataFrame) -> DataFrame:
                   (F.col("auctions_won") / F.col("auctions_closed")).cast("double"))
     return agg.select("customer_id", "auctions_entered", "auctions_closed", "auctions_won",
                       "accepted_bids", rate.alias("win_rate"))
+
+
+def period_outcomes(periods: DataFrame, verdicts: DataFrame, bids: DataFrame, products: DataFrame) -> DataFrame:
+    """For each period of settings: bids accepted and refused in it, and the auctions opened in it
+    with their sales, whenever the winning bid came. Periods without requests count 0."""
+    placed = with_period(verdicts.filter(F.col("op").isin(ADD, BID)), periods)
+    accepted = F.col("error_code").isNull()
+    counts = placed.groupBy("valid_from").agg(
+        F.count_if((F.col("op") == BID) & accepted).alias("bids_accepted"),
+        F.count_if((F.col("op") == BID) & ~accepted).alias("bids_refused"),
+        F.count_if(F.col("error_code") == BID_SMALL_INCREMENT).alias("below_increment"),
+        F.count_if((F.col("op") == ADD) & accepted).alias("listings"))
+    won = _winning_bids(bids).groupBy("auction_id").agg(F.max_by("bid_value", "bid_id").alias("price"))
+    sales = (placed.filter((F.col("op") == ADD) & accepted).select("auction_id", "product_id", "valid_from")
+             .join(won, "auction_id").join(products.select("product_id", "list_price"), "product_id")
+             .groupBy("valid_from").agg(F.count(F.lit(1)).alias("sold"), F.sum("price").alias("revenue"),
+                                        F.sum("list_price").alias("list_value")))
+    out = periods
+    for part in (counts, sales):
+        part = part.withColumnRenamed("valid_from", "_from")
+        out = out.join(part, F.col("valid_from").eqNullSafe(F.col("_from")), "left").drop("_from")
+    or_zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
+    return out.select(*periods.columns,
+                      *[or_zero(c, "long") for c in ("bids_accepted", "bids_refused", "below_increment", "listings", "sold")],
+                      or_zero("revenue", MONEY_SUM), or_zero("list_value", MONEY_SUM))

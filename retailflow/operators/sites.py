@@ -314,3 +314,91 @@ def city_category_revenue(t: Tables, country: str = "US") -> DataFrame:
     return (line_categories(t).join(orders, "order_id").groupBy(*CITY, "category")
             .agg(money_sum("line_total").alias("line_revenue"),
                  F.count(F.lit(1)).alias("lines")))
+
+
+# ---------------------------------------------------------------- how cities compare with the picks
+
+def city_site_scores(metrics: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every eligible city with its revenue rank, its prefix distance to the two picks, and whether
+    it was passed over only because it lies too near the first.
+
+    The ranks come from one window over a row per city, which grows with the map, not with orders.
+    """
+    first, second = (F.max(F.when(F.col("pick") == k, F.struct(F.negate("total_revenue").alias("r"), *CITY, "zip_prefix")))
+                     .alias(f"site_{k}") for k in (1, 2))
+    c = attach_one_row(metrics, sites.agg(first, second))
+    is_site = lambda k: (F.col("city") == F.col(f"site_{k}.city")) & (F.col("state_name") == F.col(f"site_{k}.state_name"))
+    distance = lambda k: F.abs(F.col("zip_prefix") - F.col(f"site_{k}.zip_prefix")).cast("int").alias(f"distance_{k}")
+    earlier = F.struct(F.negate("total_revenue").alias("r"), *CITY) < F.struct(*[f"site_2.{x}" for x in ("r", *CITY)])
+    pick = F.when(is_site(1), 1).when(is_site(2), 2).cast("int")
+    return c.select(*CITY, "zip_prefix", "total_revenue",
+                    F.rank().over(Window.orderBy(F.desc("total_revenue"))).cast("int").alias("revenue_rank"),
+                    pick.alias("pick"), distance(1), distance(2),
+                    (pick.isNull() & (F.col("site_2").isNull() | earlier)).alias("passed_over"))
+
+
+def customer_spend(t: Tables, metrics: DataFrame, country: str = "US") -> DataFrame:
+    """What each individual spent in each eligible city: city, state_name, zip_prefix, customer_id, spend."""
+    return (individual_orders_by_city(t, country).groupBy(*CITY, "customer_id").agg(money_sum("total_due").alias("spend"))
+            .join(metrics.select(*CITY, "zip_prefix"), CITY))
+
+
+def metro_demand(metrics: DataFrame, spend: DataFrame, reach: int = 20) -> DataFrame:
+    """Revenue and distinct customers of all eligible cities within ``reach`` prefix points of each.
+
+    Cities, revenue and customers are added where a range of prefixes begins and taken off after its
+    end; their running sum over the prefixes (at most a thousand) gives each metro area. A customer
+    counts once for each prefix: of the ranges around the places they ordered to, only the part that
+    the one before doesn't cover is added. So no city is paired with another.
+    """
+    cities = metrics.filter(F.col("zip_prefix").isNotNull()).select(
+        "zip_prefix", (F.col("zip_prefix") - reach).alias("start"), F.lit(1).alias("cities"),
+        F.col("total_revenue").alias("revenue"), F.lit(0).alias("customers"))
+    before = F.lag("zip_prefix").over(Window.partitionBy("customer_id").orderBy("zip_prefix"))
+    customers = spend.filter(F.col("zip_prefix").isNotNull()).select("customer_id", "zip_prefix").distinct().select(
+        "zip_prefix", F.greatest(F.col("zip_prefix") - reach, before + reach + 1).alias("start"), F.lit(0).alias("cities"),
+        F.lit(0).cast(MONEY_SUM).alias("revenue"), F.lit(1).alias("customers"))
+    added = cities.unionByName(customers)
+    sums = ("cities", "revenue", "customers")
+    steps = added.select(F.explode(F.array(
+        F.struct(F.col("start").alias("at"), *sums),
+        F.struct((F.col("zip_prefix") + reach + 1).alias("at"), *[F.negate(c).alias(c) for c in sums]),
+        F.struct(F.col("zip_prefix").alias("at"), *[(F.col(c) * 0).cast(added.schema[c].dataType).alias(c) for c in sums]),
+    )).alias("s")).groupBy("s.at").agg(*[F.sum(f"s.{c}").alias(c) for c in sums])
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    areas = steps.select(F.col("at").alias("zip_prefix"), *[F.sum(c).over(so_far).alias(c) for c in sums])
+    return metrics.join(areas, "zip_prefix", "left").select(
+        *CITY, "zip_prefix", F.coalesce("cities", F.lit(1)).cast("long").alias("metro_cities"),
+        F.coalesce("revenue", "total_revenue").cast(MONEY_SUM).alias("metro_revenue"),
+        F.coalesce("customers", "customer_count").cast("long").alias("metro_customers"))
+
+
+def city_customer_concentration(metrics: DataFrame, spend: DataFrame) -> DataFrame:
+    """Each eligible city's greatest spend of one customer, and how many of its greatest spenders make
+    up half of its revenue; null if none do, which takes refunds beyond all sales.
+
+    Equal spends are counted together, and spends are first summed in narrow bands (32 for each
+    doubling), so that only the band in which half is reached is ordered by customer, however many
+    customers a city has.
+    """
+    spends = spend.groupBy(*CITY, "spend").agg(F.count(F.lit(1)).alias("n"))
+    top = spends.groupBy(*CITY).agg(F.max("spend").alias("top_spend"))
+    paid = spends.filter("spend > 0").withColumns({
+        "band": F.floor(F.log2(F.col("spend").cast("double")) * 32), "sum": (F.col("spend") * F.col("n")).cast("decimal(38,4)")})
+    half = F.col("total_revenue") / 2
+    by_city = Window.partitionBy(*CITY).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lambda c, order: F.coalesce(F.sum(c).over(by_city.orderBy(F.desc(order))), F.lit(0))
+    bands = paid.groupBy(*CITY, "band").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n")).select(
+        *CITY, "band", "sum", earlier("sum", "band").alias("sum_above"), earlier("n", "band").alias("n_above"))
+    reached = bands.join(metrics.select(*CITY, "total_revenue"), CITY).filter(
+        (F.col("sum_above") < half) & (F.col("sum_above") + F.col("sum") >= half)).drop("sum")
+    within = paid.join(reached, [*CITY, "band"]).select(
+        *CITY, "spend", "n", "total_revenue", "sum", (F.col("sum_above") + earlier("sum", "spend")).alias("sum_before"),
+        (F.col("n_above") + earlier("n", "spend")).alias("n_before"))
+    left, twice = F.col("total_revenue") - 2 * F.col("sum_before"), 2 * F.col("spend")
+    needed = F.call_function("div", left, twice) + (left % twice > 0).cast("long")
+    found = within.filter((F.col("sum_before") < half) & (F.col("sum_before") + F.col("sum") >= half)).select(
+        *CITY, (F.col("n_before") + needed).alias("reached"))
+    return metrics.join(top, CITY).join(found, CITY, "left").select(
+        *CITY, "total_revenue", "customer_count", F.col("top_spend").cast(MONEY_SUM).alias("top_spend"),
+        F.when(F.col("top_spend") >= half, 1).otherwise(F.col("reached")).cast("long").alias("half_customers"))

@@ -138,3 +138,35 @@ SELECT e.city, e.state_name, CAST(e.first_year AS INTEGER) AS first_year,
          AS direction
 FROM ends e JOIN trend f ON f.city = e.city AND f.state_name = e.state_name AND f.order_year = e.first_year
 JOIN trend l ON l.city = e.city AND l.state_name = e.state_name AND l.order_year = e.last_year"""
+
+CITY_SITE_SCORES_SQL = _BASE + """
+SELECT c.city, c.state_name, c.zip_prefix, c.total_revenue,
+       CAST(rank() OVER (ORDER BY c.total_revenue DESC) AS INTEGER) AS revenue_rank, p.pick,
+       abs(c.zip_prefix - p1.zip_prefix) AS distance_1, abs(c.zip_prefix - p2.zip_prefix) AS distance_2,
+       p.pick IS NULL AND (p2.city IS NULL OR c.total_revenue > p2.total_revenue OR (c.total_revenue = p2.total_revenue
+         AND (c.city < p2.city OR (c.city = p2.city AND c.state_name < p2.state_name)))) AS passed_over
+FROM city_metrics c LEFT JOIN picks p ON p.city = c.city AND p.state_name = c.state_name
+LEFT JOIN pick1 p1 ON TRUE LEFT JOIN pick2 p2 ON TRUE"""
+
+_SPEND = _BASE + """
+, spend AS (SELECT c.city, c.state_name, o.customer_id, SUM(o.total_due) AS spend FROM city_metrics c
+            JOIN us_addr ua ON ua.city = c.city AND ua.state_name = c.state_name
+            JOIN ind_orders o ON o.ship_to_address_id = ua.address_id GROUP BY ALL)"""
+
+METRO_DEMAND_SQL = _SPEND + """
+, area AS (SELECT a.city, a.state_name, a.zip_prefix, b.city AS other_city, b.state_name AS other_state, b.total_revenue
+           FROM city_metrics a JOIN city_metrics b
+             ON abs(a.zip_prefix - b.zip_prefix) <= 20 OR (a.city = b.city AND a.state_name = b.state_name)),
+buyers AS (SELECT a.city, a.state_name, COUNT(DISTINCT s.customer_id) AS n FROM area a
+           JOIN spend s ON s.city = a.other_city AND s.state_name = a.other_state GROUP BY ALL)
+SELECT a.city, a.state_name, a.zip_prefix, COUNT(*) AS metro_cities, SUM(a.total_revenue) AS metro_revenue,
+       any_value(b.n) AS metro_customers
+FROM area a JOIN buyers b ON b.city = a.city AND b.state_name = a.state_name GROUP BY a.city, a.state_name, a.zip_prefix"""
+
+CITY_CUSTOMER_CONCENTRATION_SQL = _SPEND + """
+, summed AS (SELECT city, state_name, spend, row_number() OVER w AS n, SUM(spend) OVER w AS so_far FROM spend
+             WINDOW w AS (PARTITION BY city, state_name ORDER BY spend DESC, customer_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT c.city, c.state_name, c.total_revenue, c.customer_count, MAX(s.spend) AS top_spend,
+       MIN(CASE WHEN 2 * s.so_far >= c.total_revenue THEN s.n END) AS half_customers
+FROM city_metrics c JOIN summed s ON s.city = c.city AND s.state_name = c.state_name GROUP BY ALL"""

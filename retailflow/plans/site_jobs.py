@@ -91,6 +91,24 @@ def city_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sites.city_category_revenue(load_tables(spark, folder))
 
 
+def city_site_scores(spark: SparkSession, folder: str) -> DataFrame:
+    metrics = stored_metrics(spark, load_tables(spark, folder))
+    return sites.city_site_scores(metrics, sites.pick_sites(metrics))
+
+
+def metro_demand(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    metrics = stored_metrics(spark, t)
+    return sites.metro_demand(metrics, sites.customer_spend(t, metrics))
+
+
+def city_customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    metrics = stored_metrics(spark, t)
+    spend = materialize(sites.customer_spend(t, metrics), scratch_path(spark, "customer-spend"))
+    return sites.city_customer_concentration(metrics, spend)
+
+
 REPORTS = ("reseller_leaderboard", "excluded_cities", "rank_cities", "category_breakdown",
            "yearly_trend")
 

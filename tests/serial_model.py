@@ -53,9 +53,11 @@ def load_snapshot(folder: str):
     return auctions, bids
 
 
-def run(requests, products, customers, auctions=None, bids=None, history_at=False):
+def run(requests, products, customers, auctions=None, bids=None, history_at=False, settings=None):
     """Apply requests in order. Returns auctions, bids, rejects {seq: (op, code)}, and with
-    ``history_at`` the history answers as of each request."""
+    ``history_at`` the history answers as of each request. ``settings`` gives the increment and the
+    cap, bought-in and in-house multipliers at a time."""
+    settings = settings or (lambda ts: (INC, Decimal("1.00"), Decimal("0.75"), Decimal("0.50")))
     auctions = {k: dict(v) for k, v in (auctions or {}).items()}
     bids = {k: dict(v) for k, v in (bids or {}).items()}
     by_auction: dict = {}
@@ -75,6 +77,7 @@ def run(requests, products, customers, auctions=None, bids=None, history_at=Fals
 
     for seq, ts, op, pid, cid, amount, expire, start, end, active in requests:
         amount = _money(amount)
+        inc, cap_multiplier, bought_in, in_house = settings(ts)
         if op == "add":
             if pid is None:
                 rejects[seq] = (op, 50000); continue
@@ -87,10 +90,10 @@ def run(requests, products, customers, auctions=None, bids=None, history_at=Fals
                 rejects[seq] = (op, 50003); continue
             lp = Decimal(lp)
             exp = expire if expire is not None else ts + dt.timedelta(days=7)
-            mult = Decimal("0.75") if mf is False else Decimal("0.50")
+            mult = bought_in if mf is False else in_house
             init = amount if amount is not None else (lp * mult).quantize(Q, "ROUND_HALF_UP")
             auctions[seq] = dict(auction_id=seq, product_id=pid, initial=init, last=None, start=ts,
-                                 expire=exp, status="Active", cap=(lp * Decimal("1.00")).quantize(Q))
+                                 expire=exp, status="Active", cap=(lp * cap_multiplier).quantize(Q, "ROUND_HALF_UP"))
             by_product.setdefault(pid, []).append(seq)
         elif op == "bid":
             if pid is None or cid is None:
@@ -104,12 +107,12 @@ def run(requests, products, customers, auctions=None, bids=None, history_at=Fals
                 rejects[seq] = (op, 50013); continue
             cur = a["last"] if a["last"] is not None else a["initial"]
             cap = a["cap"]
-            val = amount if amount is not None else (cur + INC if cur is not None else None)
+            val = amount if amount is not None else (cur + inc if cur is not None else None)
             if val is not None and cap is not None and val > cap:
                 rejects[seq] = (op, 50014); continue
             if val is None or (cur is not None and val <= cur):
                 rejects[seq] = (op, 50015); continue
-            if cur is not None and cap is not None and val - cur < INC and val < cap:
+            if cur is not None and cap is not None and val - cur < inc and val < cap:
                 rejects[seq] = (op, 50016); continue
             bids[seq] = dict(bid_id=seq, auction_id=a["auction_id"], customer_id=cid, value=val,
                              status="Active", date=ts)

@@ -5,6 +5,9 @@ from retailflow.plans import site_jobs
 from tests.compare import assert_same_rows, duck
 
 CASES = [
+    ("city_site_scores", sites_sql.CITY_SITE_SCORES_SQL),
+    ("metro_demand", sites_sql.METRO_DEMAND_SQL),
+    ("city_customer_concentration", sites_sql.CITY_CUSTOMER_CONCENTRATION_SQL),
     ("top_resellers", sites_sql.TOP_RESELLERS_SQL),
     ("reseller_leaderboard", sites_sql.RESELLER_LEADERBOARD_SQL),
     ("excluded_cities", sites_sql.EXCLUDED_CITIES_SQL),
@@ -28,7 +31,7 @@ def test_site_query_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(df, duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
+@pytest.mark.parametrize("name,sql", CASES[:11], ids=[c[0] for c in CASES[:11]])
 def test_site_query_on_dirty_copy(spark, name, sql):
     import os
     from tests.conftest import data_root
