@@ -10,7 +10,8 @@ PHRASES = [
     ("reserved", "all rights reserved"),
 ]
 
-#: Longer notices, which may differ in some words.
+#: Longer notices, which may differ in some words. What states a licence with a longer name also counts
+#: for the shorter name in it, as CC BY-NC-SA does for CC BY-NC.
 NOTICES = [
     ("mit", "Released under the MIT License", ["mit license"]),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -31,6 +32,8 @@ NOTICES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ["cc by nc"]),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", ["cc by sa"]),
     ("cc-by-nd", "Licensed under CC BY-ND 4.0", ["cc by nd"]),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0", ["cc by nc sa"]),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0", ["cc by nc nd"]),
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights",
      ["waived all copyright"]),
     ("unlicense", "This is free and unencumbered software released into the public domain", ["public domain"]),
