@@ -81,17 +81,14 @@ def _inflate(data: bytes, most: int) -> bytes | None:
     return out
 
 
-def _as_text(data: bytes, most: int) -> str | None:
-    """The text in ``data``, unpacked as often as it is compressed; None if it isn't text."""
+def _as_text(data: bytes, most: int) -> str:
+    """``data`` as text, unpacked as often as it is compressed. Bytes that aren't UTF-8 are replaced:
+    secrets are ASCII and may stand between them."""
     seen = set()
     while (inner := _inflate(data, most)) is not None and inner not in seen:
         seen.add(inner)
         data = inner
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
+    return data.decode(errors="replace")
 
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str | None]) -> Layer | None:
