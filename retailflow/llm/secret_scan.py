@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import lzma
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -35,6 +34,9 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A line break between base64 words, also one that is written as an escape.
+_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
+_LINES = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.pattern}[A-Za-z0-9+/_-]+)+={{0,2}}")
 
 Span = tuple[int, int, int]  # start, end, place of the kind in KINDS
 
@@ -44,10 +46,11 @@ class TooLarge(ValueError):
 
 
 class Layer(NamedTuple):
-    """A decoded text, and where a part of it comes from in the original one."""
+    """A decoded text, where a part of it comes from in the original one, and whether lines were joined for it."""
 
     text: str
     origin: Callable[[int, int], tuple[int, int]]
+    joined: bool = False
 
 
 def find_plain(text: str) -> list[Span]:
@@ -113,7 +116,37 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str | N
         last = olds[b + 1] if b % 2 else olds[b] + end - news[b]
         return layer.origin(first, last)
 
-    return Layer("".join(parts) + layer.text[done:], origin)
+    return Layer("".join(parts) + layer.text[done:], origin, layer.joined)
+
+
+def _wrapped(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of base64 that is wrapped into lines.
+
+    All lines are equally long but the last, which may be shorter. A short last line may also be the
+    next word of the text around, and a shorter line before the first may belong to it or not, so
+    such runs are given with and without these lines.
+    """
+    for run in _LINES.finditer(text):
+        breaks = [m.span() for m in _BREAK.finditer(text, *run.span())]
+        starts, ends = [run.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), run.end()]
+        length = [b - a for a, b in zip(starts, ends)]
+        first = 0
+        while first < len(length):
+            last = first
+            while last + 1 < len(length) and length[last] == length[first] >= length[last + 1]:
+                last += 1
+            for a in {first, 0 if first == 1 and length[0] < length[1] else first}:
+                for b in {last, last - 1 if length[last] < length[first] else last}:
+                    if a < b and length[first] >= 16:
+                        yield starts[a], ends[b]
+            first = last + 1
+
+
+def _from_base64(word: str) -> bytes:
+    word = word.rstrip("=").replace("-", "+").replace("_", "/")
+    # A single character beyond the last four holds no whole byte.
+    word = word[:len(word) - (len(word) % 4 == 1)]
+    return base64.b64decode(word + "=" * (-len(word) % 4))
 
 
 def _decoded(layer: Layer, most: int, skipped: list) -> Iterator[Layer]:
@@ -131,14 +164,29 @@ def _decoded(layer: Layer, most: int, skipped: list) -> Iterator[Layer]:
     if "\\u" in layer.text:
         yield _replaced(layer, _ESCAPES,
                         lambda s: bytes.fromhex(s.replace("\\u", "")).decode("utf-16-be", "replace"))
-    for m in _BASE64.finditer(layer.text):
-        word = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(word + "=" * (-len(word) % 4))
-        except binascii.Error:
-            continue
-        if data and (text := text_of(data)):
-            yield Layer(text, lambda start, end, whole=m.span(), outer=layer.origin: outer(*whole))
+    words = [(m.span(), m[0], layer.joined) for m in _BASE64.finditer(layer.text)]
+    if words:
+        words += [((a, b), _BREAK.sub("", layer.text[a:b]), True) for a, b in _wrapped(layer.text)]
+    for span, word, joined in words:
+        if text := text_of(_from_base64(word)):
+            yield Layer(text, lambda start, end, whole=span, outer=layer.origin: outer(*whole), joined)
+
+
+def _tightest(joined: set[tuple[Span, str]], single: set[tuple[Span, str]]) -> set[Span]:
+    """The spans of secrets from joined lines, without those that contain another span of the same secret."""
+    known: dict[tuple[int, str], list[tuple[int, int]]] = {}
+    for (start, end, kind), secret in sorted(single):
+        known.setdefault((kind, secret), []).append((start, end))
+    kept = set()
+    for (start, end, kind), secret in sorted(joined, key=lambda s: s[0][1] - s[0][0]):
+        spans = known.setdefault((kind, secret), [])
+        at = bisect_left(spans, (start, start))
+        while at < len(spans) and spans[at][0] < end < spans[at][1]:
+            at += 1
+        if at == len(spans) or spans[at][0] >= end:
+            insort(spans, (start, end))
+            kept.add((start, end, kind))
+    return kept
 
 
 def find_secrets(text: str | None, most_layer_bytes: int = MOST_LAYER_BYTES) -> tuple[list[Span], set[Span], int]:
@@ -148,11 +196,13 @@ def find_secrets(text: str | None, most_layer_bytes: int = MOST_LAYER_BYTES) ->
     Unicode-escape or base64 decoding (with decompression) makes of it joins the list, until nothing
     new appears. A text that was already seen at the same place is not taken up again, so
     encodings that contain themselves end. Spans are places in the original text; what lies in a
-    base64 word is reported as that whole word.
+    base64 word is reported as that whole word, and what needs several lines of wrapped base64 as all
+    its lines.
     """
     text = text or ""
     plain = find_plain(text)
-    found, skipped = set(plain), []
+    found: dict[bool, set[tuple[Span, str]]] = {False: {(s, text[s[0]:s[1]]) for s in plain}, True: set()}
+    skipped = []
     work, seen = [Layer(text, lambda start, end: (start, end))], {(text, 0, len(text))}
     while work:
         layer = work.pop()
@@ -163,8 +213,9 @@ def find_secrets(text: str | None, most_layer_bytes: int = MOST_LAYER_BYTES) ->
             if place not in seen:
                 seen.add(place)
                 work.append(inner)
-                found.update((*inner.origin(a, b), kind) for a, b, kind in find_plain(inner.text))
-    return plain, found, len(skipped)
+                found[inner.joined].update(((*inner.origin(a, b), kind), inner.text[a:b])
+                                           for a, b, kind in find_plain(inner.text))
+    return plain, {span for span, _ in found[False]} | _tightest(found[True], found[False]), len(skipped)
 
 
 def scan_secrets(docs: DataFrame, most_layer_bytes: int = MOST_LAYER_BYTES) -> DataFrame:
