@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,8 +19,11 @@ from pyspark.sql import functions as F
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex")
-#: Bytes to which one compressed layer may grow; larger ones are counted, not read.
+#: Bytes of a compressed layer that are scanned at once; larger ones are counted, and read in blocks
+#: that overlap by a quarter.
 MOST_LAYER_BYTES = 64 << 20
+#: Bytes that are unpacked at once, and compressions within each other that are unpacked in one go.
+STEP_BYTES, NESTED = 1 << 16, 50
 
 
 def _either_case(word: str) -> str:
@@ -41,10 +46,6 @@ _LINES = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.patt
 Span = tuple[int, int, int]  # start, end, place of the kind in KINDS
 
 
-class TooLarge(ValueError):
-    """A compressed layer would exceed the limit."""
-
-
 class Layer(NamedTuple):
     """A decoded text, where a part of it comes from in the original one, and whether lines were joined for it."""
 
@@ -64,42 +65,87 @@ def find_plain(text: str) -> list[Span]:
     return found + [(*m.span(), 2) for m in _HEX.finditer(text)]
 
 
-def _inflate(data: bytes, most: int) -> bytes | None:
+def _decompressor(data: bytes):
+    """A decompressor for what ``data`` starts with; None if that isn't compressed."""
     if data[:2] == b"\x1f\x8b":
-        engine = zlib.decompressobj(31)
-    elif data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
-        engine = zlib.decompressobj()
-    elif data[:3] == b"BZh":
-        engine = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        engine = lzma.LZMADecompressor()
-    else:
-        return None
-    try:
-        out = engine.decompress(data, most + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None
-    if len(out) > most:
-        raise TooLarge
-    return out
-
-
-def _as_text(data: bytes, most: int) -> str:
-    """``data`` as text, unpacked as often as it is compressed. Bytes that aren't UTF-8 are replaced:
-    secrets are ASCII and may stand between them."""
+        return zlib.decompressobj(31)
+    if data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
+        return zlib.decompressobj()
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if data[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def _member(engine, parts: Iterator[bytes], rest: list[bytes]) -> Iterator[bytes]:
+    """What the first compressed member in ``parts`` holds; ``rest`` gets the bytes read beyond it.
+    From the part on in which it is damaged, the bytes are returned as they are."""
+    for part in parts:
+        try:
+            out = engine.decompress(part, STEP_BYTES)
+            while out:
+                yield out
+                out = b"" if engine.eof else engine.decompress(getattr(engine, "unconsumed_tail", b""), STEP_BYTES)
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            yield part
+            yield from parts
+            return
+        if engine.eof:
+            rest.append(engine.unused_data)
+            return
+
+
+def _unpacked(parts: Iterator[bytes], above: tuple[bytes, ...] = ()) -> Iterator[bytes]:
+    """The bytes in ``parts``, with all compressed members unpacked as often as they are compressed.
+
+    ``above`` has the beginnings of the members around, so that one that holds itself ends.
+    """
+    held, between = b"", b""
+    while True:
+        while len(held) < 6 and (part := next(parts, b"")):
+            held = (held + part).lstrip(b"\0") if between else held + part
+        if not held:
+            return
+        engine = _decompressor(held)
+        if engine is None or held in above or len(above) == NESTED:
+            yield between + held
+            yield from parts
+            return
+        rest: list[bytes] = []
+        yield from _unpacked(_member(engine, chain([held], parts), rest), (*above, held))
+        # Zeros may fill the space between members; other bytes after them are no part of their text.
+        held, between = b"".join(rest).lstrip(b"\0"), b"\n"
+
+
+def _texts(data: bytes, most: int, large: list) -> Iterator[str]:
+    """``data`` as text, unpacked as often as it is compressed; in blocks if that is over ``most`` bytes.
+
+    Bytes that aren't UTF-8 are replaced: secrets are ASCII and may stand between them.
+    """
     seen = set()
-    while (inner := _inflate(data, most)) is not None and inner not in seen:
-        seen.add(inner)
-        data = inner
-    return data.decode(errors="replace")
-
-
-def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], str | None]) -> Layer | None:
-    """The layer with each match decoded in place; None if nothing could be."""
+    while _decompressor(data) and data not in seen:
+        seen.add(data)
+        block, limit, whole = bytearray(), max(most, len(data)), True
+        for part in _unpacked(data[k:k + STEP_BYTES] for k in range(0, len(data), STEP_BYTES)):
+            block += part
+            if len(block) > limit:
+                if whole:
+                    large.append(1)
+                whole = False
+                yield block.decode(errors="replace")
+                del block[:-(limit // 4)]
+        data = bytes(block)
+        if not whole:
+            break
+    yield data.decode(errors="replace")
+
+
+def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], str]) -> Layer | None:
+    """The layer with each match decoded in place; None if there is none."""
     parts, news, olds, done, length = [], [0], [0], 0, 0
     for m in pattern.finditer(layer.text):
-        if (text := decode(m[0])) is None:
-            continue
+        text = decode(m)
         parts += [layer.text[done:m.start()], text]
         length += m.start() - done
         # A decoded match, and the plain text after it, start here and there.
@@ -149,27 +195,44 @@ def _from_base64(word: str) -> bytes:
     return base64.b64decode(word + "=" * (-len(word) % 4))
 
 
-def _decoded(layer: Layer, most: int, skipped: list) -> Iterator[Layer]:
+def _words(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of each base64 word, and of those that lines divide, which are marked."""
+    m = None
+    for m in _BASE64.finditer(text):
+        yield *m.span(), False
+    if m:
+        for start, end in _wrapped(text):
+            yield start, end, True
+
+
+def _decoded(layer: Layer, most: int, large: list) -> Iterator[Layer]:
     """What one step of decoding makes of a layer."""
 
-    def text_of(data: bytes) -> str | None:
-        try:
-            return _as_text(data, most)
-        except TooLarge:
-            skipped.append(1)
-            return None
+    def of_whole(texts: Iterator[str], span: tuple[int, int], joined: bool) -> Iterator[Layer]:
+        for text in texts:
+            yield Layer(text, lambda start, end: layer.origin(*span), joined)
 
     if "%" in layer.text:
-        yield _replaced(layer, _PERCENT, lambda s: text_of(bytes.fromhex(s.replace("%", ""))))
-    if "\\u" in layer.text:
-        yield _replaced(layer, _ESCAPES,
-                        lambda s: bytes.fromhex(s.replace("\\u", "")).decode("utf-16-be", "replace"))
-    words = [(m.span(), m[0], layer.joined) for m in _BASE64.finditer(layer.text)]
-    if words:
-        words += [((a, b), _BREAK.sub("", layer.text[a:b]), True) for a, b in _wrapped(layer.text)]
-    for span, word, joined in words:
-        if text := text_of(_from_base64(word)):
-            yield Layer(text, lambda start, end, whole=span, outer=layer.origin: outer(*whole), joined)
+        packed = []
+
+        def unquoted(m: re.Match) -> str:
+            data = bytes.fromhex(m[0].replace("%", ""))
+            texts = _texts(data, most, large)
+            if _decompressor(data):
+                packed.append((texts, m.span()))
+            return next(texts)
+
+        if inner := _replaced(layer, _PERCENT, unquoted):
+            yield inner
+        # Only the first block of a large text stands in place.
+        for texts, span in packed:
+            yield from of_whole(texts, span, layer.joined)
+    if "\\u" in layer.text and (inner := _replaced(
+            layer, _ESCAPES, lambda m: bytes.fromhex(m[0].replace("\\u", "")).decode("utf-16-be", "replace"))):
+        yield inner
+    for start, end, joined in _words(layer.text):
+        data = _from_base64(_BREAK.sub("", layer.text[start:end]))
+        yield from of_whole(_texts(data, most, large), (start, end), joined or layer.joined)
 
 
 def _tightest(joined: set[tuple[Span, str]], single: set[tuple[Span, str]]) -> set[Span]:
@@ -190,37 +253,39 @@ def _tightest(joined: set[tuple[Span, str]], single: set[tuple[Span, str]]) -> s
 
 
 def find_secrets(text: str | None, most_layer_bytes: int = MOST_LAYER_BYTES) -> tuple[list[Span], set[Span], int]:
-    """Plain secrets, all secrets with those below encodings, and how many layers were too large.
-
-    A worklist holds the texts still to be scanned. Each is scanned, and what one step of URL,
-    Unicode-escape or base64 decoding (with decompression) makes of it joins the list, until nothing
-    new appears. A text that was already seen at the same place is not taken up again, so
-    encodings that contain themselves end. Spans are places in the original text; what lies in a
-    base64 word is reported as that whole word, and what needs several lines of wrapped base64 as all
-    its lines.
+    """Plain secrets, all secrets with those below encodings, and how many layers were read in blocks.
+
+    Each text is scanned, and then what one step of URL, Unicode-escape or base64 decoding (with
+    decompression) makes of it, until nothing new appears. One text of each depth is held at a time. A
+    text that was already seen at the same place is not taken up again, so encodings that contain
+    themselves end. Spans are places in the original text; what lies in a base64 word is reported as
+    that whole word, and what needs several lines of wrapped base64 as all its lines.
+
+    Of a compressed layer over ``most_layer_bytes``, only a further encoding that is longer than the
+    blocks' overlap may be read in part.
     """
     text = text or ""
     plain = find_plain(text)
     found: dict[bool, set[tuple[Span, str]]] = {False: {(s, text[s[0]:s[1]]) for s in plain}, True: set()}
-    skipped = []
-    work, seen = [Layer(text, lambda start, end: (start, end))], {(text, 0, len(text))}
+    large: list[int] = []
+    work, seen = [_decoded(Layer(text, lambda start, end: (start, end)), most_layer_bytes, large)], set()
     while work:
-        layer = work.pop()
-        for inner in _decoded(layer, most_layer_bytes, skipped):
-            if inner is None or not inner.text:
-                continue
-            place = (inner.text, *inner.origin(0, len(inner.text)))
-            if place not in seen:
-                seen.add(place)
-                work.append(inner)
-                found[inner.joined].update(((*inner.origin(a, b), kind), inner.text[a:b])
-                                           for a, b, kind in find_plain(inner.text))
-    return plain, {span for span, _ in found[False]} | _tightest(found[True], found[False]), len(skipped)
+        if (inner := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        digest = hashlib.sha256(inner.text.encode(errors="surrogatepass")).digest()
+        place = (digest, *inner.origin(0, len(inner.text))) if inner.text else None
+        if place and place not in seen:
+            seen.add(place)
+            work.append(_decoded(inner, most_layer_bytes, large))
+            found[inner.joined].update(((*inner.origin(a, b), kind), inner.text[a:b])
+                                       for a, b, kind in find_plain(inner.text))
+    return plain, {span for span, _ in found[False]} | _tightest(found[True], found[False]), len(large)
 
 
 def scan_secrets(docs: DataFrame, most_layer_bytes: int = MOST_LAYER_BYTES) -> DataFrame:
     """doc_id, plain and found (arrays of start, end, kind, sorted; code points, end exclusive),
-    and n_skipped (compressed layers over the limit) for each row of ``docs``.
+    and n_skipped (compressed layers over the limit, read in blocks) for each row of ``docs``.
 
     A null or empty text has no secrets; rows that repeat are scanned as often as they occur.
     """
