@@ -103,7 +103,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = source_mixing.mix_sources(docs, F.array(F.col("source").cast("string")),
                                     source_mixing.word_count(F.col("text")))
     return mix.documents.withColumn("source", F.col("sources")[0]) \
-        .join(F.broadcast(mix.sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))) \
+        .join(source_mixing.broadcast_if(mix.few, mix.sources.withColumnRenamed("source", "name")),
+              F.col("source").eqNullSafe(F.col("name"))) \
         .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
