@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailflow.llm import exact_dedup, license_scan, packing, quality_model, quality_rules, secret_scan, sharding, \
-    simhash_dedup, source_mixing, token_records
+from retailflow.llm import exact_dedup, jaccard_join, license_scan, packing, quality_model, quality_rules, secret_scan, \
+    sharding, simhash_dedup, source_mixing, token_records
 from retailflow.session import scratch_path
 
 #: The id after each document.
@@ -113,3 +113,8 @@ def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(read_documents(spark, folder), 24) \
         .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                 F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their 5-word shingles."""
+    return jaccard_join.similar_groups(read_documents(spark, folder), shingle=5, percent=80)
