@@ -1,9 +1,9 @@
 """Spelling variants: words that differ by one letter, grouped around their most frequent form.
 
 The pairs come from pivotal grams. Of a word's letter pairs (bigrams) the three rarest form its prefix, and two
-of these that don't overlap are its pivots. One changed letter leaves one pivot whole, and moves it by one
-place at most. So of two near words, one has a pivot in the prefix of the other at nearly the same
-place; those that meet there are verified.
+of these that don't overlap are its pivots. One changed letter leaves one pivot whole. So of
+two near words, one has a pivot in the prefix of the other, at the same place from the start or from the
+end, and they are equal but for a piece beside it; those that meet so are verified.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.storage import stored
@@ -115,19 +115,33 @@ def prefix_grams(words: DataFrame) -> DataFrame:
     return ranked.mapInPandas(choose, "word string, length int, place int, gram string, pivot boolean")
 
 
+def _rests(longer: int) -> Column:
+    """Hashes of a word without each of four pieces around a bigram.
+
+    A near word that is ``longer`` letters shorter is cut at the same letters. Whichever piece the changed letter
+    lies in, both words are equal without it.
+    """
+    length, place = F.col("length") - longer, F.col("place")
+
+    def rest(piece: int, first: Column, after: Column) -> Column:
+        parts = F.substring("word", F.lit(1), first), F.substring("word", after + 1, F.col("length"))
+        return F.xxhash64(F.lit(piece), length, *parts)
+
+    before = F.floor((place - longer - 1) / 2).cast("int")
+    behind = place + 1 + F.floor((length - place - 1) / 2).cast("int")
+    return F.array(rest(1, F.lit(0), before + longer), rest(2, before, place - 1),
+                   rest(3, place + 1, behind + longer), rest(4, behind, F.col("length")))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs word, other that differ by one inserted, deleted or replaced letter, in both directions.
 
     ``words`` holds different words of five letters or more.
     """
     grams = stored(prefix_grams(words), "prefix-grams")
-    shift = lambda: F.explode(F.array(*map(F.lit, (-1, 0, 1))))
-    # The places and lengths that a near word's bigram can have are listed, so that all join by equality.
-    pivots = grams.where("pivot").select("word", "gram", "place", "length", shift().alias("moved")) \
-        .select("word", "gram", (F.col("place") + F.col("moved")).alias("place"), "length", shift().alias("longer")) \
-        .select("word", "gram", "place", (F.col("length") + F.col("longer")).alias("length"))
-    others = grams.select(F.col("word").alias("other"), "gram", "place", "length")
-    found = pivots.join(others, ["gram", "place", "length"]) \
+    pivots = grams.where("pivot").select("word", F.explode(_rests(0)).alias("rest"))
+    others = grams.select(F.col("word").alias("other"), F.explode(F.array_distinct(F.concat(*map(_rests, (-1, 0, 1))))).alias("rest"))
+    found = pivots.join(others, "rest") \
         .where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).select("word", "other")
     return found.unionByName(found.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
 
