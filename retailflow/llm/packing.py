@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailflow.llm.storage import stored
-from retailflow.llm.token_ids import encoder_of, share_tokenizer
+from retailflow.llm.token_ids import encoder_of, forget_words, share_tokenizer
 
 #: Pieces that one task packs together; more would hardly lower the padding.
 PIECES_PER_TASK = 100_000
 #: Rows that a task hands on together.
 BATCH_ROWS = 256
 
-_PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
+_PIECE = "piece long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class OpenWindows:
@@ -85,14 +86,14 @@ class BestFit:
 def cut_documents(docs: DataFrame, tokenizer_file: str, size: int, end_id: int = 0,
                   with_ids: bool = True) -> DataFrame:
     """Encode each document, append ``end_id`` and cut it into full windows of ``size`` ids and a
-    shorter rest: doc_id, start, length, ids_crc32, doc_tokens and, on demand, the ids as
-    little-endian unsigned 32-bit integers."""
+    shorter rest: piece (a number of its own), doc_id, start, length, ids_crc32, doc_tokens and, on
+    demand, the ids as little-endian unsigned 32-bit integers."""
     shared = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_of(shared), np.array([end_id], "<u4").tobytes()
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
-        types = [pa.int64()] * 5 + [pa.binary()]
+        names = ["piece", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
+        types, piece_id = [pa.int64()] * 6 + [pa.binary()], count(TaskContext.get().partitionId() << 40)
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH_ROWS):
                 rows, out = whole.slice(first, BATCH_ROWS), []
@@ -100,11 +101,11 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, size: int, end_id: int =
                     ids = encoder.encode(text.as_py()) + end
                     for at in range(0, len(ids), 4 * size):
                         piece = ids[at:at + 4 * size]
-                        out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
+                        out.append((next(piece_id), doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
                                     piece if with_ids else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, _PIECE)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, f"{_PIECE}, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_id: int = 0,
@@ -129,6 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_i
     tasks = max(1, -(-rests.count() // PIECES_PER_TASK))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         packed, task = BestFit(size), TaskContext.get().partitionId()
         for batch in batches:
             places = [packed.place(n) for n in batch.column("length").to_pylist()]
@@ -137,8 +139,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 1024, end_i
                 [*batch.columns, pa.array(ids, pa.int64()), pa.array([at for _, at in places], pa.int64())],
                 [*batch.schema.names, "sequence_id", "offset"])
 
-    # The rows arrive in order, so a task holds its open windows only, never its pieces.
-    placed = rests.repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "start") \
+    # The rows arrive in order, so a task holds its open windows only, never its pieces. Token ids stay
+    # behind: only lengths are sorted and packed.
+    placed = rests.drop("ids").repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "start") \
         .mapInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
-    packed = full.unionByName(placed)
-    return packed if with_ids else packed.drop("ids")
+    if not with_ids:
+        return full.drop("ids").unionByName(placed).drop("piece")
+    places = stored(placed.select("piece", "sequence_id", "offset"), "places")
+    return full.unionByName(rests.join(places, "piece")).drop("piece") \
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")

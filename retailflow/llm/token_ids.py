@@ -79,3 +79,8 @@ def encoder_of(shared: Broadcast) -> WordEncoder:
         _ENCODERS.clear()
         _ENCODERS[key] = WordEncoder(text)
     return _ENCODERS[key]
+
+
+def forget_words() -> None:
+    """Free the memory of the worker's encoder once encoding is over."""
+    _ENCODERS.clear()
