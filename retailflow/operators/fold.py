@@ -2,10 +2,10 @@
 
 Bid acceptance is a recurrence: each verdict depends on the price the last *accepted* bid left,
 and default amounts do too, so no window or running aggregate reproduces it. Products never
-interact, so the commands are hash-partitioned by product and sorted by (product, kind, ts,
+interact, and nothing is open after a cancel, so a product's log falls into independent pieces.
+The commands are hash-partitioned by product and piece and sorted by (product, piece, kind, ts,
 seq); this module then walks each partition once, keeping only the open auctions of the current
-product. Memory is constant per product however many commands it has, and state carries across
-Arrow batches.
+piece. Memory is constant however many commands a piece has, and state carries across Arrow batches.
 
 Money arrives as integer ten-thousandths and times as integer microseconds, so every comparison
 is exact. Nulls follow the service's rules: a comparison with an unknown value passes its
@@ -36,7 +36,7 @@ NULLABLE_LONGS = ["t", "seq", "customer_id", "amount_u", "initial_u", "cap_u", "
                   "final_seq", "increment_u"]
 
 # Columns of the fold's input, in order.
-INPUT_COLUMNS = ["product_id", "kind", "t", "seq", "op", "customer_id", "amount_u", "sellable",
+INPUT_COLUMNS = ["product_id", "piece", "kind", "t", "seq", "op", "customer_id", "amount_u", "sellable",
                  "initial_u", "cap_u", "expire_t", "auction_id", "last_u", "start_t",
                  "sweep_t", "sweep_seq", "final_t", "final_seq", "increment_u"]
 
@@ -79,7 +79,7 @@ class _Auction:
 
 
 class ProductFold:
-    """State of one product: its open auctions (usually none or one) and the last point seen."""
+    """State of one piece of a product's log: the open auctions (usually none or one) and the last point seen."""
 
     def __init__(self, product_id, out: list):
         self.product_id = product_id
@@ -176,7 +176,7 @@ class ProductFold:
             self._auction_row(a, FINISHED_BY_PRICE, after=(t, seq))
 
     def finish(self, final_t, final_seq):
-        """After the product's last command: apply the last sweep of the log, then report the
+        """After the piece's last command: apply the last sweep of the log, then report the
         auctions still open."""
         self.sweep(final_t, final_seq)
         for a in self.open:
@@ -200,11 +200,13 @@ def _values(series: pd.Series) -> list:
 def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk one sorted partition of commands, yielding verdict and auction rows per batch."""
     state: ProductFold | None = None
+    current = None
     final = (None, None)
     for pdf in batches:
         out: list = []
         n = len(pdf)
         product = pdf["product_id"].tolist()
+        pieces = list(zip(product, pdf["piece"].tolist()))
         kind = pdf["kind"].tolist()
         op = pdf["op"].tolist()
         sellable = pdf["sellable"].tolist()
@@ -213,11 +215,11 @@ def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         initial, cap, expire = v["initial_u"], v["cap_u"], v["expire_t"]
         sweep_t, sweep_seq = v["sweep_t"], v["sweep_seq"]
         for i in range(n):
-            if state is None or product[i] != state.product_id:
+            if pieces[i] != current:
                 if state is not None:
                     state.out = out
                     state.finish(*final)
-                state = ProductFold(product[i], out)
+                state, current = ProductFold(product[i], out), pieces[i]
             state.out = out
             final = (v["final_t"][i], v["final_seq"][i])
             if kind[i] == STATE_ROW:

@@ -8,8 +8,9 @@ optional state (for example an imported season). The work splits into Spark step
    product ids cannot pile up in one partition;
 2. each request is given the latest sweep before it by a bounded as-of lookup
    (``retailflow.functions.asof``);
-3. commands are hash-partitioned by product and sorted, and one ``mapInPandas`` pass per
-   partition runs the fold of ``retailflow.operators.fold``;
+3. each product's log is cut into pieces at its cancels, after which no auction is open; the pieces are
+   hash-partitioned and sorted, and one ``mapInPandas`` pass per partition runs the fold of
+   ``retailflow.operators.fold``, so that a product that draws much of the log is shared by many tasks;
 4. auctions, bids, rejects and sweep outcomes are derived from the fold's rows with joins and
    aggregates on auction_id.
 """
@@ -20,7 +21,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.asof import nearest_event
@@ -147,11 +148,41 @@ def _sweep_points(requests: DataFrame) -> DataFrame:
     return requests.filter(F.col("op") == F.lit(SWEEP)).select("ts", "seq")
 
 
+HOUR = 3_600_000_000
+
+
+def number_pieces(commands: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """``commands`` (product_id, t, seq, op) with the piece of its product's log that each belongs to.
+
+    A piece ends with a cancel that leaves nothing open, so no piece depends on another. ``held`` has the auctions
+    that are open at the start; a product with k of them has none left after its k-th cancel.
+
+    Cancels are counted per product and hour, and the counts of earlier hours are carried forward over one row
+    for each hour; only within an hour are requests put in order. So no step sees a whole product.
+    """
+    is_cancel = F.col("op") == CANCEL
+    placed = commands.withColumn("_hour", F.floor(F.col("t") / HOUR))
+    earlier = Window.partitionBy("product_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = placed.groupBy("product_id", "_hour").agg(F.count_if(is_cancel).alias("_cancels")) \
+        .select("product_id", "_hour", F.coalesce(F.sum("_cancels").over(earlier), F.lit(0)).alias("_earlier"))
+    if held is None:
+        hours = hours.withColumn("_held", F.lit(1))
+    else:
+        hours = hours.join(held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_held")), "product_id", "left") \
+            .withColumn("_held", F.coalesce("_held", F.lit(1)))
+    so_far = Window.partitionBy("product_id", "_hour").orderBy("t", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_earlier") + F.coalesce(F.count_if(is_cancel).over(so_far), F.lit(0))
+    piece = F.greatest(F.lit(0), before - F.col("_held") + 1).cast("long")
+    return placed.join(hours, ["product_id", "_hour"]).withColumn("piece", piece).drop("_hour", "_earlier", "_held")
+
+
 def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | None) -> DataFrame:
-    """Partition by product, sort and fold. Returns the fold's rows."""
-    c = cmds
-    if state_auctions is not None:
-        c = c.unionByName(_state_rows(state_auctions), allowMissingColumns=True)
+    """Cut into pieces, partition, sort and fold. Returns the fold's rows."""
+    if state_auctions is None:
+        c = number_pieces(cmds)
+    else:
+        held = _state_rows(state_auctions)
+        c = number_pieces(cmds, held).unionByName(held.withColumn("piece", F.lit(0).cast("long")), allowMissingColumns=True)
     final = sweeps.agg(F.max(F.struct("ts", "seq")).alias("f")).select(
         to_micros(F.col("f.ts")).alias("final_t"), F.col("f.seq").alias("final_seq"))
     c = attach_one_row(c, final)
@@ -159,8 +190,8 @@ def run_fold(cmds: DataFrame, sweeps: DataFrame, state_auctions: DataFrame | Non
     c = c.select(*[F.coalesce(F.col(x).cast("long"), missing).alias(x) if x in fold_mod.NULLABLE_LONGS
                    else F.coalesce(F.col(x), F.lit(False)).alias(x) if x == "sellable"
                    else F.col(x) for x in fold_mod.INPUT_COLUMNS])
-    ordered = (c.repartition("product_id")
-               .sortWithinPartitions("product_id", "kind", "t", "seq", "auction_id"))
+    ordered = (c.repartition("product_id", "piece")
+               .sortWithinPartitions("product_id", "piece", "kind", "t", "seq", "auction_id"))
     out = ordered.mapInPandas(fold_mod.fold_partition, fold_mod.OUTPUT_SCHEMA)
     restored = {c: F.when(F.col(c) != missing, F.col(c)) for c in fold_mod.OUTPUT_LONGS}
     restored["error_code"] = restored["error_code"].cast("int")
