@@ -39,6 +39,10 @@ class Files:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
+    def make_folder(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.mkdirs(p)
+
     def write_new(self, path: str, text: str) -> None:
         """Create ``path``; fails if it exists, so a pointer is never overwritten."""
         fs, p = self._fs(path)

@@ -4,20 +4,20 @@ Requests arrive as Parquet files in a folder, in arrival order, up to a bounded
 their event time. Structured Streaming tracks which files each micro-batch read (its checkpoint
 gives exactly-once delivery into ``foreachBatch``); each micro-batch then runs one epoch:
 
-1. drop re-deliveries, within and across batches: a row that is still on time can only repeat
-   a buffered one, an older row only one that was released or listed as late;
+1. drop re-deliveries, within and across batches: copies share their event time, so only the stored
+   requests of the batch's own hours are searched for them;
 2. keep aside rows older than the current watermark (too late to be ordered), each once;
-3. buffer the rest; advance the watermark to (latest event time seen - delay);
-4. release the buffered requests older than the watermark, in (ts, seq) order, to the same
+3. store the rest by event hour, once, and advance the watermark to (latest event time seen - delay);
+4. release the whole hours that the watermark has passed, in (ts, seq) order, to the same
    replay the batch jobs use, on top of the stored open auctions and their bids;
 5. append the verdicts, sweep outcomes, closed auctions and bids, and history answers, and
-   store the new open state, buffer and reject counts.
+   store the new open state and reject counts.
 
 Every table an epoch writes goes to a folder named after the epoch, and a small manifest per
 epoch, written last, names the current version of each table. A restarted epoch therefore
-rewrites the same folders and is never applied twice, and a lost executor only re-reads stored
-tables. Closed auctions are terminal and leave the state, and the buffer holds one delay's worth
-of requests. The ids of released requests are written once and only read for late rows.
+is never applied twice, and a lost executor only re-reads stored tables. Closed auctions are terminal
+and leave the state. A request is written once; what waits is the part of the stored requests that lies
+after the last release.
 
 No auction closes on a timer: only bids at the cap, cancels and sweep requests close them.
 """
@@ -31,15 +31,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from retailflow.operators.auctions import current_prices
-from retailflow.operators.replay import replay
+from retailflow.operators.replay import EPOCH, HOUR, replay, to_micros
 from retailflow.operators.reports import history_as_of, reject_summary
 from retailflow.sources.store import Files, fresh_folder
 from retailflow.schemas import (ACTIVE, AUCTION_SCHEMA, BID_SCHEMA, DEFAULT_CONFIG, HISTORY,
                                 REQUEST_SCHEMA, SWEEP, AuctionConfig)
 
-RELEASED_SCHEMA = "seq long, ts timestamp_ntz"
+STORED_SCHEMA = StructType([*REQUEST_SCHEMA.fields, StructField("event_hour", LongType())])
 OUTCOME_SCHEMA = "seq long, op string, error_code int, auction_id long, closed long"
 HISTORY_SCHEMA = ("seq long, bid_id long, auction_id long, product_id long, "
                   "bid_value decimal(19,4), bid_status string, bid_date timestamp_ntz, "
@@ -93,6 +94,27 @@ class AuctionStream:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[os.path.join(self.root, name, p) for p in parts])
 
+    def _requests(self, meta: dict, first: dt.datetime | None = None, last: dt.datetime | None = None) -> DataFrame:
+        """The stored requests from the hour of ``first`` to that of ``last``; other hours aren't read."""
+        parts = meta["parts"].get("requests", [])
+        base = os.path.join(self.root, "requests")
+        if not parts:
+            return self.spark.createDataFrame([], REQUEST_SCHEMA)
+        rows = self.spark.read.schema(STORED_SCHEMA).option("basePath", base) \
+            .parquet(*[os.path.join(base, p) for p in parts])
+        for at, after in ((first, True), (last, False)):
+            if at is not None:
+                hour = (at - EPOCH) // dt.timedelta(hours=1)
+                rows = rows.filter(F.col("event_hour") >= hour if after else F.col("event_hour") <= hour)
+        return rows.select(*REQUEST_SCHEMA.fieldNames())
+
+    def _write_requests(self, new: DataFrame, epoch: int) -> str:
+        path = fresh_folder(os.path.join(self.root, "requests"), f"part=e{epoch:012d}")
+        hour = F.floor(to_micros(F.col("ts")) / HOUR)
+        new.withColumn("event_hour", hour).repartition("event_hour").write.mode("errorifexists") \
+            .partitionBy("event_hour").parquet(path)
+        return os.path.basename(path)
+
     def _write(self, df: DataFrame, name: str, epoch: int) -> str:
         """Write one table of an epoch into a new folder; only the manifest makes it current,
         so the folders of an interrupted attempt are simply never read."""
@@ -123,7 +145,7 @@ class AuctionStream:
         than the released ones are listed as late.
         """
         meta = self._meta()
-        latest = self._read(meta, "pending", REQUEST_SCHEMA).agg(F.max("ts")).first()[0]
+        latest = self.waiting().agg(F.max("ts")).first()[0]
         if latest is not None:
             self._apply(self.spark.createDataFrame([], REQUEST_SCHEMA), meta,
                         watermark=latest + dt.timedelta(microseconds=1))
@@ -133,37 +155,43 @@ class AuctionStream:
         if batch_id > meta.get("source_epoch", -1):
             self._apply(batch, meta, source_epoch=batch_id)
 
-    def _not_yet_handled(self, late: DataFrame, meta: dict) -> DataFrame:
-        """Late rows that are no re-delivery of a released or an already listed request."""
-        since = late.agg(F.min("ts")).first()[0]
-        released = self._read_parts(meta, "released", RELEASED_SCHEMA)
-        if since is not None:  # copies share their event time
-            released = released.filter(F.col("ts") >= F.lit(since).cast("timestamp_ntz"))
-        listed = self._read_parts(meta, "late", LATE_SCHEMA)
-        return late.join(released.select("seq").unionByName(listed.select("seq")), "seq", "left_anti")
-
     def _apply(self, batch: DataFrame, meta: dict, watermark: dt.datetime | None = None, source_epoch=None):
-        """Run one epoch. The watermark follows the batch's latest event time unless one is given."""
-        spark = self.spark
+        """Run one epoch. The watermark follows the batch's latest event time, and whole hours before it are
+        released, unless one is given: then all before it are."""
         epoch = meta["epoch"] + 1
-        old_wm = meta["watermark"] and dt.datetime.fromisoformat(meta["watermark"])
-        batch = batch.select(*REQUEST_SCHEMA.fieldNames()).dropDuplicates(["seq"]).persist()
-        # A request without event time can't be ordered either.
-        wm = F.lit(old_wm).cast("timestamp_ntz")
-        too_late = F.col("ts").isNull() | F.coalesce(F.col("ts") < wm, F.lit(False))
-        latest, n_late = batch.agg(F.max("ts"), F.count_if(too_late)).first()
-        buffered = self._read(meta, "pending", REQUEST_SCHEMA)
-        pending = buffered.unionByName(batch.filter(~too_late).join(buffered.select("seq"), "seq", "left_anti"))
-        new_wm = max((t for t in (old_wm, watermark, latest and latest - self.delay) if t), default=None)
-        before = F.coalesce(F.col("ts") < F.lit(new_wm).cast("timestamp_ntz"), F.lit(False))
-        released, kept = pending.filter(before), pending.filter(~before)
-
+        old_wm, old_line = (meta.get(k) and dt.datetime.fromisoformat(meta[k]) for k in ("watermark", "released_to"))
         tables = dict(meta["tables"])
         parts = {k: list(v) for k, v in meta["parts"].items()}
 
         def append(name, df):
             parts.setdefault(name, []).append(self._write(df, name, epoch))
 
+        batch = batch.select(*REQUEST_SCHEMA.fieldNames()).dropDuplicates(["seq"]).persist()
+        # A request without event time can't be ordered either.
+        wm = F.lit(old_wm).cast("timestamp_ntz")
+        too_late = F.col("ts").isNull() | F.coalesce(F.col("ts") < wm, F.lit(False))
+        first, latest, n_rows, n_late = batch.agg(F.min("ts"), F.max("ts"), F.count(F.lit(1)), F.count_if(too_late)).first()
+        fresh = batch
+        if latest is not None:
+            fresh = batch.join(self._requests(meta, first, latest).select("seq"), "seq", "left_anti")
+        if n_rows > n_late:
+            parts.setdefault("requests", []).append(self._write_requests(fresh.filter(~too_late), epoch))
+        dropped = meta.get("dropped", 0)
+        if n_late:
+            listed = self._read_parts(meta, "late", LATE_SCHEMA).select("seq")
+            append("late", fresh.filter(too_late).join(listed, "seq", "left_anti")
+                   .select(*REQUEST_SCHEMA.fieldNames(), wm.alias("watermark")))
+            dropped += self._read_parts({"parts": {"late": parts["late"][-1:]}}, "late", LATE_SCHEMA).count()
+
+        new_wm = max((t for t in (old_wm, watermark, latest and latest - self.delay) if t), default=None)
+        line = watermark or (new_wm and new_wm.replace(minute=0, second=0, microsecond=0))
+        line = max((t for t in (old_line, line) if t), default=None)
+        released = self.spark.createDataFrame([], REQUEST_SCHEMA)
+        if line != old_line:
+            released = self._requests({"parts": parts}, old_line, line).filter(F.col("ts") < F.lit(line).cast("timestamp_ntz"))
+            if old_line is not None:
+                released = released.filter(F.col("ts") >= F.lit(old_line).cast("timestamp_ntz"))
+
         released = released.persist()
         cached = [batch, released]
         if released.limit(1).count() > 0:
@@ -183,16 +211,19 @@ class AuctionStream:
                                                      F.lit(None).cast("int").alias("error_code"),
                                                      F.lit(None).cast("long").alias("auction_id"),
                                                      "closed")))
-            prior = (open_b.withColumn("auction_status", F.lit(ACTIVE))
-                     .unionByName(self._read_parts(meta, "closed_bids", CLOSED_BID_SCHEMA)))
-            history = history_as_of(released.filter(F.col("op") == HISTORY), r, self.customers, prior)
+            asked = released.filter(F.col("op") == HISTORY)
+            since, until = asked.agg(F.min("start_time"), F.max("end_time")).first()
+            if since is not None and until is not None:
+                # Closed auctions are only read for the dates that someone asks for.
+                in_range = F.col("bid_date").between(F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz"))
+                prior = (open_b.withColumn("auction_status", F.lit(ACTIVE))
+                         .unionByName(self._read_parts(meta, "closed_bids", CLOSED_BID_SCHEMA).filter(in_range)))
+                append("history", history_as_of(asked, r, self.customers, prior))
             counts = (self._read(meta, "reject_counts", "op string, error_code int, requests long")
                       .unionByName(reject_summary(r.rejects))
                       .groupBy("op", "error_code").agg(F.sum("requests").cast("long").alias("requests")))
             is_open = F.col("auction_status") == F.lit(ACTIVE)
-            append("released", released.select("seq", "ts"))
             append("outcomes", outcomes)
-            append("history", history)
             append("closed_auctions", auctions.filter(~is_open))
             append("closed_bids", bids.filter(~is_open).select(
                 *BID_SCHEMA.fieldNames(), "product_id", "auction_status"))
@@ -201,12 +232,8 @@ class AuctionStream:
             tables["open_bids"] = self._write(bids.filter(is_open).select(*BID_SCHEMA.fieldNames(), "product_id"),
                                               "open_bids", epoch)
             tables["reject_counts"] = self._write(counts, "reject_counts", epoch)
-        if n_late:
-            late = self._not_yet_handled(batch.filter(too_late), meta)
-            append("late", late.select(*REQUEST_SCHEMA.fieldNames(), wm.alias("watermark")))
-        tables["pending"] = self._write(kept, "pending", epoch)
-
-        new_meta = {"epoch": epoch, "watermark": new_wm.isoformat() if new_wm else None,
+        new_meta = {"epoch": epoch, "watermark": new_wm and new_wm.isoformat(), "released_to": line and line.isoformat(),
+                    "dropped": dropped,
                     "tables": tables, "parts": parts,
                     "source_epoch": source_epoch if source_epoch is not None
                     else meta.get("source_epoch", -1)}
@@ -233,13 +260,21 @@ class AuctionStream:
         return self._read_parts(self._meta(), "history", HISTORY_SCHEMA)
 
     def waiting(self) -> DataFrame:
-        """Requests that are buffered until the watermark passes them."""
-        return self._read(self._meta(), "pending", REQUEST_SCHEMA)
+        """Requests that are held back until the watermark passes their hour."""
+        meta = self._meta()
+        if not meta.get("released_to"):
+            return self._requests(meta)
+        line = dt.datetime.fromisoformat(meta["released_to"])
+        return self._requests(meta, line).filter(F.col("ts") >= F.lit(line).cast("timestamp_ntz"))
 
     def late(self) -> DataFrame:
         """Requests that came too late to be applied, each once."""
         return self._read_parts(self._meta(), "late", LATE_SCHEMA)
 
+    def dropped(self) -> int:
+        """How many requests came too late to be applied."""
+        return self._meta().get("dropped", 0)
+
     def watermark(self):
         wm = self._meta()["watermark"]
         return dt.datetime.fromisoformat(wm) if wm else None
@@ -250,50 +285,48 @@ def request_rate_stream(spark: SparkSession, source: str, root: str,
                         max_files_per_trigger: int = 1) -> StreamingQuery:
     """Requests per operation in tumbling event-time windows, with re-deliveries dropped.
 
-    Windows and the seq de-duplication keep state only until the watermark passes them. Each
-    micro-batch's updated windows are merged by key into a stored table, so the table always
-    holds the complete count of every window, including the last ones of a finite stream.
+    Each window is appended to the table once, when the watermark passes it, so no batch reads or rewrites
+    earlier windows. Windows and the seq de-duplication keep state only until then. The last windows of a
+    stream that has ended are appended by ``close_request_rate``.
     """
-    stream = (spark.readStream.schema(REQUEST_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    closing = os.path.join(root, "closing")
+    Files(spark).make_folder(closing)
+
+    def read(path: str) -> DataFrame:
+        return spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+
     # Watermarks need a zoned timestamp; with the session in UTC the cast and the cast back
     # of the window bounds leave the wall-clock values unchanged.
-    events = stream.withColumn("event_time", F.col("ts").cast("timestamp"))
-    counts = (events.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
+    events = read(source).unionByName(read(closing)).withColumn("event_time", F.col("ts").cast("timestamp"))
+    # The closing row only moves the watermark. The condition names event_time to be checked after that.
+    is_request = F.col("seq").isNotNull() | F.col("event_time").isNull()
+    counts = (events.withWatermark("event_time", delay).filter(is_request).dropDuplicatesWithinWatermark(["seq"])
               .groupBy(F.window("event_time", window), "op").agg(F.count(F.lit(1)).alias("requests"))
               .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("window.end").cast("timestamp_ntz").alias("window_end"), "op", "requests"))
-    files = Files(spark)
-    table = os.path.join(root, "request_rate")
-
-    def merge(batch: DataFrame, batch_id: int):
-        # Each batch writes a new folder and then a numbered marker naming it; a batch whose
-        # marker exists was applied already (a restart replays the last batch).
-        done = sorted(n for n in files.names(table) if n.startswith("_batch-"))
-        if f"_batch-{batch_id:012d}" in done:
-            return
-        current = batch.select("window_start", "window_end", "op", "requests")
-        if done:
-            old = spark.read.parquet(os.path.join(table, files.read(os.path.join(table, done[-1])).strip()))
-            current = (old.join(current.select("window_start", "op"), ["window_start", "op"],
-                                "left_anti").unionByName(current)
-                       .select("window_start", "window_end", "op", "requests"))
-        path = fresh_folder(table, f"e{batch_id:012d}")
-        current.write.mode("errorifexists").parquet(path)
-        files.write_new(os.path.join(table, f"_batch-{batch_id:012d}"), os.path.basename(path))
-
-    return (counts.writeStream.outputMode("update").foreachBatch(merge)
+    return (counts.writeStream.outputMode("append").format("parquet")
+            .option("path", os.path.join(root, "request_rate"))
             .option("checkpointLocation", os.path.join(root, "_rate_checkpoint"))
             .trigger(availableNow=True).start())
 
 
+def close_request_rate(spark: SparkSession, source: str, root: str, delay: dt.timedelta = dt.timedelta(days=4),
+                       window: dt.timedelta = dt.timedelta(minutes=1)) -> None:
+    """Append the last windows once the stream has ended: one row without seq moves the watermark past them.
+
+    ``delay`` and ``window`` are those of the stream. Requests that come later and are older are dropped.
+    """
+    latest = spark.read.schema(REQUEST_SCHEMA).parquet(source).agg(F.max("ts")).first()[0]
+    if latest is not None:
+        row = dict.fromkeys(REQUEST_SCHEMA.fieldNames()) | {"ts": latest + delay + window}
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in REQUEST_SCHEMA.fields)
+        spark.createDataFrame([tuple(row.values())], schema).coalesce(1).write.mode("append") \
+            .parquet(os.path.join(root, "closing"))
+        request_rate_stream(spark, source, root, f"{int(delay.total_seconds())} seconds",
+                            f"{int(window.total_seconds())} seconds").awaitTermination()
+
+
 def read_request_rate(spark: SparkSession, root: str) -> DataFrame:
-    files = Files(spark)
-    table = os.path.join(root, "request_rate")
-    done = sorted(n for n in files.names(table) if n.startswith("_batch-"))
-    if not done:
-        return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
-                                         "op string, requests long")
-    version = files.read(os.path.join(table, done[-1])).strip()
-    return spark.read.parquet(os.path.join(table, version)).select(
-        "window_start", "window_end", "op", "requests")
+    """The windows appended so far."""
+    return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, op string, requests long") \
+        .parquet(os.path.join(root, "request_rate"))

@@ -10,7 +10,7 @@ from decimal import Decimal as D
 
 from retailflow.operators.replay import replay
 from retailflow.schemas import REQUEST_SCHEMA
-from retailflow.streaming.service import AuctionStream, read_request_rate, request_rate_stream
+from retailflow.streaming.service import AuctionStream, close_request_rate, read_request_rate, request_rate_stream
 
 T0 = dt.datetime(2026, 11, 20, 0, 0, 0)
 
@@ -71,7 +71,9 @@ def test_stream_equals_batch_and_survives_a_restart(spark, scratch):
     restarted.flush()
 
     late = rows(restarted.late(), ["seq"])
-    assert late == [(10,)]
+    assert late == [(10,)] and restarted.dropped() == 1
+    stored = spark.read.parquet(os.path.join(scratch, "state", "requests"))
+    assert sorted(r.seq for r in stored.collect()) == list(range(1, 10)), "each request is written once"
     on_time = spark.createDataFrame([r for b in BATCHES for r in b if r[0] != 10],
                                     REQUEST_SCHEMA).distinct()
     batch = replay(on_time, products, customers)
@@ -115,8 +117,13 @@ def test_every_request_has_one_place_after_a_flush(spark, scratch):
 def test_request_rate_counts_each_distinct_request_once(spark, scratch):
     source = os.path.join(scratch, "source")
     stage(spark, source, BATCHES)
-    q = request_rate_stream(spark, os.path.join(source, "*", "*.parquet"), os.path.join(scratch, "rate"))
-    q.awaitTermination()
+    glob, root = os.path.join(source, "*", "*.parquet"), os.path.join(scratch, "rate")
+    request_rate_stream(spark, glob, root, delay="1 hour").awaitTermination()
+    early = rows(read_request_rate(spark, root), ["window_start", "op", "requests"])
+    assert 0 < len(early) and max(r[0] for r in early) < T0 + dt.timedelta(minutes=142)
+    close_request_rate(spark, glob, root, delay=dt.timedelta(hours=1))
+    windows = rows(read_request_rate(spark, root), ["window_start", "op", "requests"])
+    assert set(early) <= set(windows) and len({r[:2] for r in windows}) == len(windows)
     got = {(r.window_start, r.op): r.requests for r in read_request_rate(spark, os.path.join(scratch, "rate")).collect()}
     want = {}
     for r in {row[0]: row for b in BATCHES for row in b}.values():
