@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retailflow.functions.columns import lookup
 
+from retailflow.functions.ranges import join_in_range
 from retailflow.schemas import (ACTIVE, BID_ABOVE_CAP, BID_EXPIRED, BID_NO_OPEN_AUCTION,
                                 BID_NOT_HIGHER, BID_NULL_IDS, BID_SMALL_INCREMENT,
                                 BID_UNKNOWN_CUSTOMER, DEFAULT_CONFIG, FINISHED_BY_PRICE,
@@ -216,15 +217,13 @@ def bid_history(history: DataFrame, auctions: DataFrame, bids: DataFrame,
     """Bids of each valid request's customer dated within [start, end], on open auctions only
     unless the request's active flag is false; newest first.
 
-    The join is on customer_id with the date range as a residual condition.
+    A request meets only its customer's bids of the days it asks for.
     """
     valid = history_verdicts(history, customers).filter(F.col("error_code").isNull()).select(
         "seq", "customer_id", "start_time", "end_time", "active")
     b = bids.drop("product_id").join(
         auctions.select("auction_id", "product_id", "auction_status"), "auction_id")
-    cond = ((valid.customer_id == b.customer_id) & (b.bid_date >= valid.start_time)
-            & (b.bid_date <= valid.end_time))
-    rows = valid.join(b, cond).filter(
+    rows = join_in_range(valid, b, "customer_id", "bid_date", "start_time", "end_time").filter(
         (F.col("active") == F.lit(False)) | (F.col("auction_status") == F.lit(ACTIVE)))
     return rows.select("seq", "bid_id", "auction_id", "product_id", "bid_value", "bid_status",
                        "bid_date", "auction_status").orderBy(

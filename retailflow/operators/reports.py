@@ -7,10 +7,11 @@ HyperLogLog and quantile sketches, which merge partial results across partitions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.functions.columns import lookup, position
+from retailflow.functions.ranges import join_in_range
 from retailflow.operators.auctions import history_verdicts
 from retailflow.schemas import (ACTIVE, ADD, BID, BID_SMALL_INCREMENT, CANCEL, CANCELLED, FINISHED_BY_TIME, INACTIVE, MONEY_SUM,
                                 WINNER)
@@ -32,6 +33,22 @@ def auction_winners(auctions: DataFrame, bids: DataFrame, products: DataFrame) -
                     "auction_status", "list_price"))
 
 
+def second_chance_offers(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """The losing bidders of each sold product, with the highest price that each offered.
+
+    A customer has one row for a product, however often they bid; those who won one of its auctions
+    have none. Ties go to the later bid, then to the higher bid_id.
+    """
+    sold = _winning_bids(bids).select("auction_id").distinct()
+    rows = bids.join(sold, "auction_id", "left_semi").join(auctions.select("auction_id", "product_id"), "auction_id")
+    best = rows.groupBy("product_id", "customer_id").agg(
+        F.max(F.struct("bid_value", "bid_date", "bid_id", "auction_id")).alias("best"),
+        F.max(F.col("bid_status") == F.lit(WINNER)).alias("won")).filter(~F.col("won"))
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("best")))
+    return best.select("product_id", "customer_id", F.col("best.bid_value").alias("offer_price"), "best.bid_id",
+                       "best.auction_id", place.alias("offer_rank"))
+
+
 def product_categories(t: Tables) -> DataFrame:
     """Each product's category name, null when its subcategory or category is missing."""
     subs = t.product_subcategories.select("subcategory_id", "category_id")
@@ -166,7 +183,7 @@ def history_as_of(history: DataFrame, r, customers: DataFrame,
 
     A bid's status at a point follows from three instants: its acceptance, the acceptance of
     the next bid on its auction (which demotes it), and the auction's closing request. All are
-    (ts, seq) points, so the answer is an equi-join on customer_id with a date-range residual,
+    (ts, seq) points, so the answer is a join on the customer and the days asked for,
     followed by point comparisons.
 
     ``prior`` holds the bids that existed before the replayed requests (bid_id, auction_id,
@@ -174,7 +191,7 @@ def history_as_of(history: DataFrame, r, customers: DataFrame,
     as of the first replayed request.
     """
     valid = history_verdicts(history, customers).filter(F.col("error_code").isNull()).select(
-        F.col("seq").alias("h_seq"), F.col("ts").alias("h_ts"), F.col("customer_id").alias("h_cust"),
+        F.col("seq").alias("h_seq"), F.col("ts").alias("h_ts"), "customer_id",
         "start_time", "end_time", "active")
     point = lambda ts, seq: F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"))
     nb = r.verdicts.filter((F.col("op") == "bid") & F.col("error_code").isNull())
@@ -206,10 +223,9 @@ def history_as_of(history: DataFrame, r, customers: DataFrame,
                  .withColumn("product_id", F.coalesce("product_id", "_pid")).drop("_pid"))
         b = new_b.unionByName(old_b)
     b = b.join(closed, "auction_id", "left").join(final_bid, "bid_id", "left")
-    cond = ((valid.h_cust == b.customer_id) & (b.bid_date >= valid.start_time)
-            & (b.bid_date <= valid.end_time))
     at = point("h_ts", "h_seq")
-    j = valid.join(b, cond).filter(F.col("placed_at").isNull() | (F.col("placed_at") < at))
+    j = join_in_range(valid, b, "customer_id", "bid_date", "start_time", "end_time") \
+        .filter(F.col("placed_at").isNull() | (F.col("placed_at") < at))
     is_closed = F.col("closed_at").isNotNull() & (F.col("closed_at") < at)
     demoted = F.col("demoted_at").isNotNull() & (F.col("demoted_at") < at)
     auction_status = F.when(is_closed, F.col("final_status")).otherwise(F.col("prior_auction_status"))

@@ -4,15 +4,19 @@ A city is the exact pair (city name, state name): case, blanks and Unicode form
 equal names in two states are two cities. Individuals are customers without a store; they are
 placed by the order's ship-to address, resellers by their stores' business addresses.
 
-Every function here is a composition of joins and aggregates; none runs Python per row. Large
+Every function here is a composition of joins and aggregates; only the Unicode form of city names needs Python. Large
 inputs (orders, order lines) are aggregated before they meet other tables where the result
 allows it, and the chosen sites are broadcast only after a limit bounds them to a few rows.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from retailflow.functions.columns import (attach_one_row, average_money, lookup, money_sum, position,
                                           zip_prefix)
@@ -57,7 +61,7 @@ def line_categories(t: Tables) -> DataFrame:
                       "product_id").select(
         "product_id", "category")
     return t.order_details.join(prod_cat, "product_id").select(
-        "order_id", "detail_id", "product_id", "line_total", "category")
+        "order_id", "detail_id", "product_id", "order_qty", "line_total", "category")
 
 
 # ---------------------------------------------------------------- resellers (R1-R3)
@@ -402,3 +406,70 @@ def city_customer_concentration(metrics: DataFrame, spend: DataFrame) -> DataFra
     return metrics.join(top, CITY).join(found, CITY, "left").select(
         *CITY, "total_revenue", "customer_count", F.col("top_spend").cast(MONEY_SUM).alias("top_spend"),
         F.when(F.col("top_spend") >= half, 1).otherwise(F.col("reached")).cast("long").alias("half_customers"))
+
+
+# ---------------------------------------------------------------- what surrounds the chosen sites
+
+def _near_picks(cities: DataFrame, picks: DataFrame, reach: int) -> DataFrame:
+    """``cities`` (city, state_name, zip_prefix) in or around each pick: pick, city, state_name, same_city, distance."""
+    p = F.broadcast(picks.select("pick", F.col("city").alias("p_city"), F.col("state_name").alias("p_state"),
+                                 F.col("zip_prefix").alias("p_prefix")))  # a row for each pick
+    same = (F.col("city") == F.col("p_city")) & (F.col("state_name") == F.col("p_state"))
+    distance = F.when(same, F.lit(0)).otherwise(F.abs(F.col("zip_prefix") - F.col("p_prefix")))
+    return cities.join(p, same | (F.abs(F.col("zip_prefix") - F.col("p_prefix")) <= reach)) \
+        .select("pick", *CITY, same.alias("same_city"), distance.cast("int").alias("distance"))
+
+
+def reseller_overlap(t: Tables, picks: DataFrame, reach: int = 20, country: str = "US") -> DataFrame:
+    """The stores with an address in or around each pick, how near they are and what they buy."""
+    near = store_country_address_rows(t, country).join(_near_picks(city_zip_prefix(t), picks, reach), CITY) \
+        .groupBy("pick", "store_id").agg(F.max("same_city").alias("same_city"), F.min("distance").alias("distance"))
+    top = top_resellers(t, country=country).select("store_id", F.lit(True).alias("top"))
+    return near.join(t.stores.select("store_id", F.col("name").alias("store_name")), "store_id") \
+        .join(store_order_revenue(t), "store_id", "left").join(top, "store_id", "left").select(
+            "pick", "store_id", "store_name", "same_city", "distance",
+            F.coalesce("single_revenue", F.lit(0)).cast(MONEY_SUM).alias("wholesale_revenue"),
+            F.coalesce("top", F.lit(False)).alias("top_reseller"))
+
+
+def store_assortment(t: Tables, metrics: DataFrame, picks: DataFrame, reach: int = 20, not_stocked: str = "Components",
+                     country: str = "US") -> DataFrame:
+    """The products on sale that individuals around each pick buy, with units, revenue, customers and rank."""
+    orders = individual_orders_by_city(t, country).join(_near_picks(metrics, picks, reach), CITY) \
+        .select("pick", "order_id", "customer_id")
+    on_sale = t.products.filter(F.col("sell_end_date").isNull() & F.col("discontinued_date").isNull()).select("product_id")
+    lines = line_categories(t).filter(F.col("category").isNull() | (F.col("category") != not_stocked)) \
+        .join(on_sale, "product_id", "left_semi")
+    rows = orders.join(lines, "order_id").groupBy("pick", "product_id", "category").agg(
+        F.sum("order_qty").cast("long").alias("units"), money_sum("line_total").alias("revenue"),
+        F.countDistinct("customer_id").alias("customers"))
+    return rows.withColumn("revenue_rank", F.rank().over(Window.partitionBy("pick").orderBy(F.desc("revenue"))).cast("int"))
+
+
+@F.pandas_udf(StringType())
+def _composed(names: pd.Series) -> pd.Series:
+    """Names in composed Unicode, with single blanks and none at the ends."""
+    return names.map(lambda name: " ".join(unicodedata.normalize("NFC", name).split()))
+
+
+def city_spellings(t: Tables) -> DataFrame:
+    """Every stored city name with the usual spelling of its city, and the revenue of the name and of the city.
+
+    Names of one state are one city if they differ only in letter case, Unicode composition or white space.
+    """
+    stored = located_addresses(t).groupBy(*CITY).agg(F.count(F.lit(1)).alias("addresses"))
+    revenue = individual_orders_by_city(t, country=None).groupBy(*CITY).agg(money_sum("total_due").alias("revenue"))
+    rows = stored.join(revenue, CITY, "left").select(
+        *CITY, "addresses", F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("revenue"), _composed("city").alias("name")) \
+        .withColumn("key", F.lower("name"))
+    cities = rows.groupBy("state_name", "key", "name").agg(F.sum("addresses").alias("n"), F.sum("revenue").alias("of_name")) \
+        .groupBy("state_name", "key").agg(F.max(F.struct("n", "name")).alias("usual"), money_sum("of_name").alias("city_revenue"))
+    return rows.join(cities, ["state_name", "key"]) \
+        .select(*CITY, F.col("usual.name").alias("standard_city"), "addresses", "revenue", "city_revenue")
+
+
+def pick_history(picks_by_year: DataFrame) -> DataFrame:
+    """``picks_by_year`` (as_of_year and the columns of the picks) with whether each is still a pick in the last year."""
+    last = picks_by_year.groupBy("as_of_year").agg(F.collect_set(F.struct(*CITY)).alias("last")) \
+        .orderBy(F.desc("as_of_year")).limit(1).select("last")
+    return attach_one_row(picks_by_year, last).withColumn("lasting", F.array_contains("last", F.struct(*CITY))).drop("last")

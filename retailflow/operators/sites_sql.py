@@ -170,3 +170,39 @@ CITY_CUSTOMER_CONCENTRATION_SQL = _SPEND + """
 SELECT c.city, c.state_name, c.total_revenue, c.customer_count, MAX(s.spend) AS top_spend,
        MIN(CASE WHEN 2 * s.so_far >= c.total_revenue THEN s.n END) AS half_customers
 FROM city_metrics c JOIN summed s ON s.city = c.city AND s.state_name = c.state_name GROUP BY ALL"""
+
+
+_NEAR = _BASE + """
+, near AS (SELECT p.pick, z.city, z.state_name, p.city = z.city AND p.state_name = z.state_name AS same_city,
+                  CASE WHEN p.city = z.city AND p.state_name = z.state_name THEN 0 ELSE abs(p.zip_prefix - z.zip_prefix) END AS distance
+           FROM zip z JOIN picks p ON abs(p.zip_prefix - z.zip_prefix) <= 20 OR (p.city = z.city AND p.state_name = z.state_name))"""
+
+RESELLER_OVERLAP_SQL = _NEAR + """
+, bought AS (SELECT c.store_id, SUM(o.total_due) AS total FROM customers c JOIN order_headers o USING (customer_id) GROUP BY ALL)
+SELECT n.pick, s.store_id, s.name AS store_name, bool_or(n.same_city) AS same_city, MIN(n.distance) AS distance,
+       coalesce(any_value(b.total), 0) AS wholesale_revenue, s.store_id IN (SELECT store_id FROM top) AS top_reseller
+FROM stores s JOIN store_addresses sa USING (store_id) JOIN us_addr ua USING (address_id)
+JOIN near n ON n.city = ua.city AND n.state_name = ua.state_name LEFT JOIN bought b ON b.store_id = s.store_id
+GROUP BY n.pick, s.store_id, s.name"""
+
+STORE_ASSORTMENT_SQL = _NEAR + """
+, sold AS (SELECT n.pick, d.product_id, cat.name AS category, SUM(d.order_qty) AS units, SUM(d.line_total) AS revenue,
+                  COUNT(DISTINCT o.customer_id) AS customers
+           FROM near n JOIN city_metrics m ON m.city = n.city AND m.state_name = n.state_name
+           JOIN us_addr ua ON ua.city = n.city AND ua.state_name = n.state_name
+           JOIN ind_orders o ON o.ship_to_address_id = ua.address_id
+           JOIN order_details d ON d.order_id = o.order_id JOIN products p ON p.product_id = d.product_id
+           LEFT JOIN product_subcategories sc ON sc.subcategory_id = p.subcategory_id
+           LEFT JOIN product_categories cat ON cat.category_id = sc.category_id
+           WHERE p.sell_end_date IS NULL AND p.discontinued_date IS NULL AND cat.name IS DISTINCT FROM 'Components' GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY pick ORDER BY revenue DESC) AS revenue_rank FROM sold"""
+
+CITY_SPELLINGS_SQL = _BASE + """
+, named AS (SELECT aa.city, aa.state_name, COUNT(DISTINCT aa.address_id) AS addresses, coalesce(SUM(o.total_due), 0) AS revenue,
+                   trim(regexp_replace(nfc_normalize(aa.city), '\\s+', ' ', 'g')) AS name
+            FROM any_addr aa LEFT JOIN ind_orders o ON o.ship_to_address_id = aa.address_id GROUP BY ALL),
+usual AS (SELECT state_name, lower(name) AS key, name, SUM(addresses) AS n FROM named GROUP BY state_name, name
+          QUALIFY row_number() OVER (PARTITION BY state_name, lower(name) ORDER BY SUM(addresses) DESC, name DESC) = 1)
+SELECT d.city, d.state_name, u.name AS standard_city, d.addresses, d.revenue,
+       SUM(d.revenue) OVER (PARTITION BY d.state_name, lower(d.name)) AS city_revenue
+FROM named d JOIN usual u ON u.state_name = d.state_name AND u.key = lower(d.name)"""

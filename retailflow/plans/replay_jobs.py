@@ -108,10 +108,21 @@ def auction_winners(spark: SparkSession, folder: str) -> DataFrame:
     return reports.auction_winners(r.auctions, r.bids, load_tables(spark, folder).products)
 
 
-def season_close_winners(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the log plus one more sweep at the season end, then list the winners."""
+def closed_season(spark: SparkSession, folder: str) -> Replay:
+    """The replayed log with one more sweep at the season end."""
     close = spark.createDataFrame([(SEASON_END, (1 << 63) - 1)], "ts timestamp_ntz, seq long")
-    r = replay_log(spark, folder, extra_sweeps=close)
+    return replay_log(spark, folder, extra_sweeps=close)
+
+
+def second_chance_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Whom to offer more units of what was sold, once the season is closed."""
+    r = closed_season(spark, folder)
+    return reports.second_chance_offers(r.auctions, r.bids)
+
+
+def season_close_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """The winners once the season is closed."""
+    r = closed_season(spark, folder)
     return reports.auction_winners(r.auctions, r.bids, load_tables(spark, folder).products)
 
 

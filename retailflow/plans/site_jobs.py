@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailflow.operators import sites
 from retailflow.session import scratch_path
@@ -109,6 +110,34 @@ def city_customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return sites.city_customer_concentration(metrics, spend)
 
 
+def reseller_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return sites.reseller_overlap(t, sites.pick_sites(stored_metrics(spark, t)))
+
+
+def store_assortment(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    metrics = stored_metrics(spark, t)
+    return sites.store_assortment(t, metrics, sites.pick_sites(metrics))
+
+
+def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return sites.city_spellings(load_tables(spark, folder))
+
+
+def pick_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The picks as of the end of each year with orders: one site selection for each calendar year."""
+    t = load_tables(spark, folder)
+    years = sorted(r[0] for r in t.order_headers.select(F.year("order_date")).distinct().collect())
+    picks = None
+    for year in years:
+        one = sites.pick_sites(stored_metrics(spark, t.until_year(year))).select(F.lit(year).alias("as_of_year"), "*")
+        picks = one if picks is None else picks.unionByName(one)
+    if picks is None:
+        raise ValueError("there are no orders to choose sites by")
+    return sites.pick_history(materialize(picks, scratch_path(spark, "pick-history")))
+
+
 REPORTS = ("reseller_leaderboard", "excluded_cities", "rank_cities", "category_breakdown",
            "yearly_trend")
 

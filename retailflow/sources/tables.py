@@ -21,7 +21,7 @@ BASE_COLUMNS = {
     "addresses": ["address_id", "city", "state_id", "postal_code"],
     "store_addresses": ["store_id", "address_id", "address_type"],
     "order_headers": ["order_id", "customer_id", "ship_to_address_id", "order_date", "total_due"],
-    "order_details": ["order_id", "detail_id", "product_id", "line_total"],
+    "order_details": ["order_id", "detail_id", "product_id", "order_qty", "line_total"],
 }
 
 
@@ -45,6 +45,12 @@ class Tables:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
+    def until_year(self, year: int) -> Tables:
+        """The same tables as if only the orders dated in ``year`` or earlier existed."""
+        t = Tables(self.spark, self.folder)
+        t._cache["order_headers"] = self.order_headers.filter(F.year("order_date") <= year)
+        return t
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in BASE_COLUMNS:
             raise AttributeError(name)

@@ -1,9 +1,11 @@
 """Replay reports against the same reports computed by hand from the serial model's tables."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
+from retailflow.operators import reports
 from retailflow.plans import replay_jobs
 from tests import serial_model
 from tests.compare import _norm
@@ -98,3 +100,17 @@ def test_customer_bid_activity_and_hourly_load(spark, sf001, model):
     got_h = {r.hour_start: [r.bid_requests, r.accepted, r.rejected, r.products]
              for r in replay_jobs.hourly_bid_load(spark, sf001).collect()}
     assert got_h == {k: [a, b, c, len(s)] for k, (a, b, c, s) in hours.items()}
+
+
+def test_second_chance_offers_list_each_loser_once(spark):
+    """Made-up auctions: 1 and 2 sell product 5, auction 3 isn't sold; customer 12 wins one and loses the other."""
+    day = lambda d: dt.datetime(2026, 11, d)
+    bids = [(1, 1, 10, "5.00", "Lost", day(1)), (2, 1, 11, "6.00", "Lost", day(2)), (3, 1, 12, "7.00", "Winner", day(3)),
+            (4, 2, 10, "6.00", "Lost", day(4)), (5, 2, 12, "6.50", "Lost", day(5)), (6, 2, 13, "9.00", "Winner", day(6)),
+            (7, 3, 14, "9.50", "Lost", day(7)), (8, 2, 10, "6.00", "Lost", day(4))]
+    got = reports.second_chance_offers(
+        spark.createDataFrame([(1, 5), (2, 5), (3, 5)], "auction_id long, product_id long"),
+        spark.createDataFrame([(*b[:3], Decimal(b[3]), *b[4:]) for b in bids], "bid_id long, auction_id long, customer_id long, "
+                              "bid_value decimal(19,4), bid_status string, bid_date timestamp_ntz"))
+    assert sorted((r.offer_rank, r.customer_id, float(r.offer_price), r.bid_id, r.auction_id) for r in got.collect()) == \
+        [(1, 10, 6.0, 8, 2), (2, 11, 6.0, 2, 1)]

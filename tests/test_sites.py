@@ -5,6 +5,9 @@ from retailflow.plans import site_jobs
 from tests.compare import assert_same_rows, duck
 
 CASES = [
+    ("reseller_overlap", sites_sql.RESELLER_OVERLAP_SQL),
+    ("store_assortment", sites_sql.STORE_ASSORTMENT_SQL),
+    ("city_spellings", sites_sql.CITY_SPELLINGS_SQL),
     ("city_site_scores", sites_sql.CITY_SITE_SCORES_SQL),
     ("metro_demand", sites_sql.METRO_DEMAND_SQL),
     ("city_customer_concentration", sites_sql.CITY_CUSTOMER_CONCENTRATION_SQL),
@@ -31,7 +34,7 @@ def test_site_query_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(df, duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:11], ids=[c[0] for c in CASES[:11]])
+@pytest.mark.parametrize("name,sql", CASES[:14], ids=[c[0] for c in CASES[:14]])
 def test_site_query_on_dirty_copy(spark, name, sql):
     import os
     from tests.conftest import data_root
@@ -41,3 +44,22 @@ def test_site_query_on_dirty_copy(spark, name, sql):
         pytest.skip("no dirty copy of the tables")
     df = getattr(site_jobs, name)(spark, folder)
     assert_same_rows(df, duck(folder), sql)
+
+
+def test_pick_history_ends_with_the_current_picks(spark, sf0001):
+    rows = site_jobs.pick_history(spark, sf0001).collect()
+    last = max(r.as_of_year for r in rows)
+    now = {tuple(r) for r in site_jobs.pick_sites(spark, sf0001).collect()}
+    assert {tuple(r)[1:-1] for r in rows if r.as_of_year == last} == now
+    cities = {r[1:3] for r in now}
+    assert len({r.as_of_year for r in rows}) > 1 and all(r.lasting == ((r.city, r.state_name) in cities) for r in rows)
+
+
+def test_pick_history_sees_no_later_orders(spark, sf0001):
+    from retailflow.operators import sites
+    from retailflow.sources.tables import load_tables
+    year = min(r.as_of_year for r in site_jobs.pick_history(spark, sf0001).collect())
+    con = duck(sf0001)
+    con.execute(f"CREATE OR REPLACE VIEW order_headers AS SELECT * FROM read_parquet('{sf0001}/order_headers.parquet') "
+                f"WHERE year(order_date) <= {year}")
+    assert_same_rows(sites.pick_sites(sites.city_metrics(load_tables(spark, sf0001).until_year(year))), con, sites_sql.PICK_SITES_SQL)
