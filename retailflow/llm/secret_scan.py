@@ -39,6 +39,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_DIVIDER = re.compile(r"[/_-]")
 #: A line break between base64 words, also one that is written as an escape.
 _BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*")
 _LINES = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK.pattern}[A-Za-z0-9+/_-]+)+={{0,2}}")
@@ -195,11 +196,27 @@ def _from_base64(word: str) -> bytes:
     return base64.b64decode(word + "=" * (-len(word) % 4))
 
 
+def _starts(word: str) -> Iterator[int]:
+    """Where base64 may begin in ``word``: at its start, or after a character that also divides paths and names.
+
+    Base64 reads four characters at a time. So of the later places, only the first of each remainder by four is
+    needed, unless compressed bytes begin there.
+    """
+    yield 0
+    known = {0}
+    for m in _DIVIDER.finditer(word, 0, len(word) - 16):
+        at = m.end()
+        if at % 4 not in known or _decompressor(_from_base64(word[at:at + 12])):
+            known.add(at % 4)
+            yield at
+
+
 def _words(text: str) -> Iterator[tuple[int, int, bool]]:
     """Start and end of each base64 word, and of those that lines divide, which are marked."""
     m = None
     for m in _BASE64.finditer(text):
-        yield *m.span(), False
+        for at in _starts(m[0]):
+            yield m.start() + at, m.end(), False
     if m:
         for start, end in _wrapped(text):
             yield start, end, True

@@ -150,7 +150,8 @@ def find_links(prints: DataFrame, distance: int = 3) -> DataFrame:
 def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """doc_id, text_hash, fingerprint and root (of the group of linked fingerprints)."""
     prints = stored(add_fingerprints(docs, shingle), "fingerprints")
-    groups = connected_groups(find_links(prints, distance)).withColumnRenamed("node", "fingerprint")
+    # The smaller side of each join is stored first, so that Spark can divide a group that many texts share.
+    groups = stored(connected_groups(find_links(prints, distance)).withColumnRenamed("node", "fingerprint"), "fingerprint-groups")
     return prints.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
@@ -164,7 +165,7 @@ def find_near_copies(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Da
     group without any doc_id has a null component_id.
     """
     rows = stored(_grouped(docs, shingle, distance), "near-copies")
-    names = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    names = stored(rows.groupBy("root").agg(F.min("doc_id").alias("component_id")), "group-names")
     return rows.join(names, "root") \
         .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

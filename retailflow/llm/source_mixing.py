@@ -15,7 +15,7 @@ from retailflow.llm.storage import stored
 
 #: Different membership patterns that the flow takes; their table is the only one collected. With more,
 #: each document must have one source at most, and no flow is needed.
-MOST_PATTERNS = 10_000
+MOST_PATTERNS = 100_000
 #: The documents of a pattern are first summed in 2**16 ranges of their random points.
 POINT_BITS, RANGE_BITS = 63, 16
 
@@ -56,45 +56,75 @@ def route_words(patterns: dict[Pattern, int], quotas: dict[Source, int], most: i
 
     Words flow from a source through the patterns that contain it. A pattern's first pass costs 1
     a word, its second 3, its third 5: it is repeated only where the quotas can't be met with
-    documents not yet taken as often. Cheapest paths are filled one after the other.
+    documents not yet taken as often. Nothing else costs, so the passes are opened one after the
+    other, and each takes all that can still flow.
     """
     start, end = ("start",), ("end",)
-    arcs: list[list] = []  # to, room, cost; the arc back follows each arc
-    leaving: dict[tuple, list[int]] = {}
+    arcs: list[list] = []  # to, room; the arc back follows each arc
+    leaving: dict[tuple, list[int]] = {start: [], end: []}
 
-    def arc(a: tuple, b: tuple, room: int, cost: int) -> None:
-        for frm, to, r, c in ((a, b, room, cost), (b, a, 0, -cost)):
+    def arc(a: tuple, b: tuple, room: int) -> int:
+        for frm, to, r in ((a, b, room), (b, a, 0)):
             leaving.setdefault(frm, []).append(len(arcs))
-            arcs.append([to, r, c])
+            arcs.append([to, r])
+        return len(arcs) - 2
 
     for source, quota in quotas.items():
-        arc(start, ("source", source), quota, 0)
-    passes: dict[Pattern, list[int]] = {}
+        arc(start, ("source", source), quota)
+    last: dict[Pattern, int] = {}
     for pattern, size in patterns.items():
         for source in set(pattern):
-            arc(("source", source), ("pattern", pattern), most * size, 0)
-        for k in range(most):
-            passes.setdefault(pattern, []).append(len(arcs))
-            arc(("pattern", pattern), end, size, 2 * k + 1)
+            arc(("source", source), ("pattern", pattern), most * size)
+        last[pattern] = arc(("pattern", pattern), end, 0)
+    for _ in range(most):
+        for pattern, size in patterns.items():
+            arcs[last[pattern]][1] += size
+        while steps := _steps_from(start, end, arcs, leaving):
+            _fill_shortest_paths(start, end, arcs, leaving, steps)
+    return {pattern: arcs[k ^ 1][1] for pattern, k in last.items()}
+
+
+def _steps_from(start: tuple, end: tuple, arcs: list[list], leaving: dict[tuple, list[int]]) -> dict[tuple, int]:
+    """How many arcs with room lead from ``start`` to each node; empty if none lead to ``end``."""
+    steps, queue = {start: 0}, deque([start])
+    while queue:
+        node = queue.popleft()
+        for k in leaving[node]:
+            to, room = arcs[k]
+            if room and to not in steps:
+                steps[to] = steps[node] + 1
+                queue.append(to)
+    return steps if end in steps else {}
+
+
+def _fill_shortest_paths(start: tuple, end: tuple, arcs: list[list], leaving: dict[tuple, list[int]],
+                         steps: dict[tuple, int]) -> None:
+    """Send words along paths as short as ``steps`` to ``end`` until each has a full arc."""
+    tried = dict.fromkeys(steps, 0)
+    path: list[int] = []
+    node = start
     while True:
-        cost, via, queue = {start: 0}, {}, deque([start])
-        while queue:
-            node = queue.popleft()
-            for k in leaving.get(node, ()):
-                to, room, price = arcs[k]
-                if room and cost[node] + price < cost.get(to, float("inf")):
-                    cost[to], via[to] = cost[node] + price, k
-                    queue.append(to)
-        if end not in via:
-            return {p: sum(arcs[k ^ 1][1] for k in ks) for p, ks in passes.items()}
-        path, node = [], end
-        while node != start:
-            path.append(via[node])
-            node = arcs[via[node] ^ 1][0]
-        room = min(arcs[k][1] for k in path)
-        for k in path:
-            arcs[k][1] -= room
-            arcs[k ^ 1][1] += room
+        if node == end:
+            room = min(arcs[k][1] for k in path)
+            for k in path:
+                arcs[k][1] -= room
+                arcs[k ^ 1][1] += room
+            full = next(n for n, k in enumerate(path) if not arcs[k][1])
+            node = arcs[path[full] ^ 1][0]
+            del path[full:]
+        elif tried[node] < len(leaving[node]):
+            k = leaving[node][tried[node]]
+            to, room = arcs[k]
+            if room and steps.get(to) == steps[node] + 1:
+                path.append(k)
+                node = to
+            else:
+                tried[node] += 1
+        elif path:
+            node = arcs[path.pop() ^ 1][0]
+            tried[node] += 1
+        else:
+            return
 
 
 def _point(doc_id: Column, seed: int) -> Column:
@@ -114,7 +144,7 @@ def _cut_points(units: DataFrame, flows: DataFrame, few: bool) -> DataFrame:
     units = units.withColumn("range", F.shiftright("point", POINT_BITS - RANGE_BITS))
     sums = units.groupBy("pattern", "range").agg(F.sum("size").alias("words"))
     last = sums.withColumn("sum", F.sum("words").over(by_range)).join(broadcast_if(few, flows), "pattern") \
-        .where(F.col("sum") > F.col("rest")) \
+        .where((F.col("rest") > 0) & (F.col("sum") > F.col("rest"))) \
         .groupBy("pattern").agg(F.min_by(F.struct("range", (F.col("sum") - F.col("words")).alias("before")), "range")
                                 .alias("last")).select("pattern", "last.*")
     inside = units.join(broadcast_if(few, last), ["pattern", "range"]).join(broadcast_if(few, flows), "pattern") \
