@@ -9,10 +9,13 @@ that is still reading an older version is never broken.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CURRENT = "_CURRENT"
 PARTS = "_PARTS"
@@ -111,29 +114,48 @@ def table_exists(spark, path: str) -> bool:
     return _latest_pointer(Files(spark), path, CURRENT)[1] is not None
 
 
-def read_appended(spark, path: str, schema=None) -> DataFrame | None:
-    """All committed parts of an append-only table, or None when nothing is stored yet."""
+def stored_parts(spark, path: str) -> list[str]:
+    """The folders that make up the append-only table at ``path``, in the order in which they were added."""
     _, listing = _latest_pointer(Files(spark), path, PARTS)
-    parts = [p for p in (listing or "").split("\n") if p.strip()]
+    return [p for p in (listing or "").split("\n") if p.strip()]
+
+
+def commit_parts(spark, path: str, parts: list[str]) -> None:
+    """Make ``parts``, which are complete, the folders of the table at ``path``."""
+    _new_pointer(Files(spark), path, PARTS, "\n".join(parts))
+
+
+#: Partition columns of an append-only table: the append, and the day of its rows' times.
+PART, DAY = "part", "part_day"
+#: Stands for the day of rows without a time.
+NO_DAY = dt.date(1900, 1, 1)
+
+
+def read_appended(spark, path: str, schema) -> DataFrame | None:
+    """All committed parts of an append-only table, with ``PART`` and ``DAY``, or None when nothing is stored yet."""
+    parts = stored_parts(spark, path)
     if not parts:
         return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*[os.path.join(path, p) for p in parts])
+    with_day = T.StructType([*schema.fields, T.StructField(DAY, T.DateType())])
+    return spark.read.schema(with_day).option("basePath", path).parquet(*[os.path.join(path, p) for p in parts])
 
 
-def append_new_keys(batch: DataFrame, path: str, key: str) -> DataFrame:
+def append_new_keys(batch: DataFrame, path: str, key: str, time: str) -> DataFrame:
     """Append the rows of ``batch`` whose ``key`` is not stored yet; repeated keys in the batch
     count once, and rerunning a batch adds nothing. Only the new rows are written, as one new
-    part; the new part list is committed after the part is complete. Returns the whole table."""
+    part; the new part list is committed after the part is complete. Returns the whole table.
+
+    Rows of one key share their ``time``, so a row can only be stored under its own day: of the stored
+    rows, only those of the batch's days are read. The batch's different days are the one thing collected.
+    """
     spark = batch.sparkSession
-    files = Files(spark)
-    fresh = batch.dropDuplicates([key])
+    fresh = batch.dropDuplicates([key]).withColumn(DAY, F.coalesce(F.to_date(time), F.lit(NO_DAY)))
     stored = read_appended(spark, path, batch.schema)
     if stored is not None:
-        fresh = fresh.join(stored.select(key), key, "left_anti")
-    part = fresh_folder(path, "part")
-    fresh.write.mode("errorifexists").parquet(part)
-    _, listing = _latest_pointer(files, path, PARTS)
-    parts = [p for p in (listing or "").split("\n") if p.strip()] + [os.path.basename(part)]
-    _new_pointer(files, path, PARTS, "\n".join(parts))
-    return read_appended(spark, path, batch.schema)
+        days = [r[0] for r in batch.select(F.coalesce(F.to_date(time), F.lit(NO_DAY))).distinct().collect()]
+        fresh = fresh.join(stored.filter(F.col(DAY).isin(days)).select(key), key, "left_anti")
+    part = f"{PART}={uuid.uuid4().hex[:16]}"
+    # A day's rows come together in few files, and a day with many rows is divided.
+    fresh.hint("rebalance", DAY).write.mode("errorifexists").partitionBy(DAY).parquet(os.path.join(path, part))
+    commit_parts(spark, path, [*stored_parts(spark, path), part])
+    return read_appended(spark, path, batch.schema).select(*batch.columns)

@@ -5,6 +5,7 @@ Rows are made up for the test.
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from retailflow.schemas import REQUEST_SCHEMA
 from retailflow.sources.config import (config_from_table, default_config_row, seed_config,
                                        update_config, update_rows)
-from retailflow.sources.requests import append_requests
+from retailflow.sources.requests import append_requests, days_of_log, requests_of_day
 from retailflow.sources.store import read_table, replace_table
 from retailflow.sources.tables import SchemaMismatch, read_requests
 
@@ -50,6 +51,15 @@ def test_append_adds_each_seq_once(spark, scratch):
     assert sorted(r.seq for r in final.collect()) == [1, 2, 3]
 
 
+def test_one_day_of_the_log_is_read_alone(spark, scratch):
+    log = os.path.join(scratch, "log")
+    append_requests(spark.createDataFrame([_request(k, 1 + k % 20) for k in range(60)], REQUEST_SCHEMA), log)
+    plan = requests_of_day(spark, log, dt.date(2026, 11, 3))._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*part_day#\d+ = 2026-11-03", plan)
+    assert [r.seq for r in requests_of_day(spark, log, dt.date(2026, 11, 3)).orderBy("seq").collect()] == [2, 22, 42]
+    assert days_of_log(spark, log) == [dt.date(2026, 11, 1 + k) for k in range(20)]
+
+
 def test_replace_table_reads_back_the_new_version(spark, scratch):
     path = os.path.join(scratch, "t")
     replace_table(spark.createDataFrame([(1,)], "x long"), path)
