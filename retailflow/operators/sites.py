@@ -11,6 +11,7 @@ allows it, and the chosen sites are broadcast only after a limit bounds them to
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
 
 import pandas as pd
@@ -161,20 +162,54 @@ def city_category_coverage(t: Tables) -> DataFrame:
             .agg(F.countDistinct("category").alias("category_count")))
 
 
+def city_demand(t: Tables, since=None, until=None, country: str = "US") -> DataFrame:
+    """What individuals ordered in each in-country city, in rows that can be added up: revenue, orders, and which
+    customers of a range of 32,768 ids ordered, as a bitmap of 4 KB.
+
+    Only orders dated from ``since`` on and before ``until`` count, where these are given. Customers are placed, and
+    taken for individuals, by what the tables say now.
+    """
+    orders = individual_orders_by_city(t, country)
+    for bound, keep in ((since, F.col("order_date") >= F.lit(since)), (until, F.col("order_date") < F.lit(until))):
+        if bound is not None:
+            orders = orders.filter(keep)
+    return orders.groupBy(*CITY, F.bitmap_bucket_number("customer_id").alias("id_range")).agg(
+        money_sum("total_due").alias("revenue"), F.count("order_id").alias("orders"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("customers"))
+
+
+def add_demand(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The demand of two sets of orders together; a customer who is in both counts once."""
+    return one.unionByName(other).groupBy(*CITY, "id_range").agg(
+        money_sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.bitmap_or_agg("customers").alias("customers"))
+
+
+def metrics_of_demand(t: Tables, demand: DataFrame, excluded: DataFrame | None = None, coverage: DataFrame | None = None,
+                      min_categories: int = 3, country: str = "US") -> DataFrame:
+    """The metrics of ``city_metrics`` from stored demand, without reading the orders behind it."""
+    totals = demand.groupBy(*CITY).agg(money_sum("revenue").alias("total_revenue"),
+                                       F.sum(F.bitmap_count("customers")).alias("customer_count"), F.sum("orders").alias("order_count"))
+    return _eligible_metrics(t, totals, excluded, coverage, min_categories, country)
+
+
 def city_metrics(t: Tables, excluded: DataFrame | None = None, coverage: DataFrame | None = None,
                  min_categories: int = 3, country: str = "US") -> DataFrame:
     """Individuals' demand per in-country city that is not excluded and buys enough categories."""
-    excluded = excluded if excluded is not None else excluded_cities(t, country=country)
-    coverage = coverage if coverage is not None else city_category_coverage(t)
-    eligible = coverage.filter(F.col("category_count") >= min_categories).select(*CITY)
-    orders = (individual_orders_by_city(t, country)
-              .join(excluded.select(*CITY), CITY, "left_anti")
-              .join(eligible, CITY, "left_semi"))
-    agg = orders.groupBy(*CITY).agg(
+    totals = individual_orders_by_city(t, country).groupBy(*CITY).agg(
         money_sum("total_due").alias("total_revenue"),
         F.countDistinct("customer_id").alias("customer_count"),
         F.count("order_id").alias("order_count"))
-    return (agg.join(city_zip_prefix(t), CITY, "left")
+    return _eligible_metrics(t, totals, excluded, coverage, min_categories, country)
+
+
+def _eligible_metrics(t: Tables, totals: DataFrame, excluded: DataFrame | None, coverage: DataFrame | None,
+                      min_categories: int, country: str) -> DataFrame:
+    """``totals`` (a row for each city) of the eligible cities, with average order value and postal prefix."""
+    excluded = excluded if excluded is not None else excluded_cities(t, country=country)
+    coverage = coverage if coverage is not None else city_category_coverage(t)
+    eligible = coverage.filter(F.col("category_count") >= min_categories).select(*CITY)
+    kept = totals.join(excluded.select(*CITY), CITY, "left_anti").join(eligible, CITY, "left_semi")
+    return (kept.join(city_zip_prefix(t), CITY, "left")
             .withColumn("avg_order_value",
                         average_money(F.col("total_revenue"), F.col("order_count")))
             .select(*CITY, "total_revenue", "customer_count", "order_count", "avg_order_value",
@@ -252,19 +287,22 @@ def category_breakdown(t: Tables, sites: DataFrame,
     return lines.groupBy(*CITY).agg(*sums)
 
 
-def latest_order_year(t: Tables) -> DataFrame:
-    """One row: the greatest order year over all orders, resellers and every country included."""
-    return t.order_headers.agg(F.max(F.year("order_date")).alias("latest_year"))
+def latest_order_year(t: Tables) -> int | None:
+    """The greatest order year over all orders, resellers and every country included; None without orders."""
+    return t.order_headers.agg(F.year(F.max("order_date"))).first()[0]
 
 
 def yearly_trend(t: Tables, sites: DataFrame, years: int = 3) -> DataFrame:
     """Individuals' orders and revenue per chosen city and year, over the last ``years``
-    calendar years of the data; years without orders are absent."""
-    orders = (individual_orders(t).join(_pick_addresses(t, sites), "ship_to_address_id")
-              .withColumn("order_year", F.year("order_date")))
-    recent = attach_one_row(orders, latest_order_year(t)).filter(
-        F.col("order_year") >= F.col("latest_year") - (years - 1))
-    return (recent.groupBy(*CITY, "order_year")
+    calendar years of the data; years without orders are absent.
+
+    The latest year is looked up first, so that the scan of the orders can skip what is older.
+    """
+    latest = latest_order_year(t)
+    recent = F.lit(False) if latest is None else F.col("order_date") >= F.lit(dt.datetime(latest - years + 1, 1, 1)).cast(
+        t.order_headers.schema["order_date"].dataType)
+    orders = individual_orders(t).filter(recent).join(_pick_addresses(t, sites), "ship_to_address_id")
+    return (orders.groupBy(*CITY, F.year("order_date").alias("order_year"))
             .agg(F.count("order_id").alias("order_count"),
                  money_sum("total_due").alias("yearly_revenue"))
             .select(*CITY, F.col("order_year").cast("int").alias("order_year"), "order_count",

@@ -6,6 +6,7 @@ functions return one report or intermediate each, computed from the same operato
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from retailflow.operators import sites
 from retailflow.session import scratch_path
-from retailflow.sources.store import materialize, replace_table
+from retailflow.sources.store import materialize, read_table, replace_table, table_exists
 from retailflow.sources.tables import load_tables
 
 
@@ -51,6 +52,34 @@ def stored_metrics(spark: SparkSession, t) -> DataFrame:
     return materialize(sites.city_metrics(t), scratch_path(spark, "city-metrics"))
 
 
+def refresh_city_metrics(spark: SparkSession, folder: str, out: str, until: dt.date) -> DataFrame:
+    """City metrics over the orders dated before ``until``, reading only those since the last refresh.
+
+    The demand so far is stored under ``out/demand`` with the day up to which it holds; new orders are added to it.
+    With no later ``until`` than before, the stored demand stays as it is.
+    """
+    t, path = load_tables(spark, folder), os.path.join(out, "demand")
+    stored = read_table(spark, path) if table_exists(spark, path) else None
+    since = stored.agg(F.max("until")).first()[0] if stored is not None else None
+    if since is None or since < until:
+        demand = sites.city_demand(t, since, until)
+        if since is not None:
+            demand = sites.add_demand(stored.drop("until"), demand)
+        stored = replace_table(demand.withColumn("until", F.lit(until)), path)
+    return sites.metrics_of_demand(t, stored)
+
+
+def city_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The city metrics as a yearly refresh gives them: each year's orders are added to the stored demand."""
+    out = scratch_path(spark, "city-demand")
+    years = load_tables(spark, folder).order_headers.agg(F.year(F.min("order_date")), F.year(F.max("order_date"))).first()
+    if years[0] is None:
+        return city_metrics(spark, folder)
+    for year in range(*years):
+        refresh_city_metrics(spark, folder, out, dt.date(year + 1, 1, 1))
+    return refresh_city_metrics(spark, folder, out, dt.date(years[1] + 1, 1, 1))
+
+
 def rank_cities(spark: SparkSession, folder: str) -> DataFrame:
     return sites.rank_cities(sites.city_metrics(load_tables(spark, folder)))
 

@@ -1,3 +1,6 @@
+import datetime as dt
+import re
+
 import pytest
 
 from retailflow.operators import sites_sql
@@ -17,6 +20,7 @@ CASES = [
     ("city_zip_prefix", sites_sql.CITY_ZIP_PREFIX_SQL),
     ("city_category_coverage", sites_sql.CITY_CATEGORY_COVERAGE_SQL),
     ("city_metrics", sites_sql.CITY_METRICS_SQL),
+    ("city_metrics_refresh", sites_sql.CITY_METRICS_SQL),
     ("rank_cities", sites_sql.RANK_CITIES_SQL),
     ("pick_sites", sites_sql.PICK_SITES_SQL),
     ("category_breakdown", sites_sql.CATEGORY_BREAKDOWN_SQL),
@@ -34,7 +38,7 @@ def test_site_query_matches_reference_sql(spark, sf001, name, sql):
     assert_same_rows(df, duck(sf001), sql)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:14], ids=[c[0] for c in CASES[:14]])
+@pytest.mark.parametrize("name,sql", CASES[:15], ids=[c[0] for c in CASES[:15]])
 def test_site_query_on_dirty_copy(spark, name, sql):
     import os
     from tests.conftest import data_root
@@ -63,3 +67,16 @@ def test_pick_history_sees_no_later_orders(spark, sf0001):
     con.execute(f"CREATE OR REPLACE VIEW order_headers AS SELECT * FROM read_parquet('{sf0001}/order_headers.parquet') "
                 f"WHERE year(order_date) <= {year}")
     assert_same_rows(sites.pick_sites(sites.city_metrics(load_tables(spark, sf0001).until_year(year))), con, sites_sql.PICK_SITES_SQL)
+
+
+def test_a_refresh_reads_only_new_orders_and_a_repeated_one_adds_nothing(spark, scratch, sf0001):
+    from retailflow.sources.store import read_table
+    days = [dt.date(2000, 1, 1), dt.date(2100, 1, 1)]
+    metrics = [sorted(map(tuple, site_jobs.refresh_city_metrics(spark, sf0001, scratch, d).collect())) for d in (*days, *days)]
+    assert metrics[1] == metrics[2] == metrics[3] == sorted(map(tuple, site_jobs.city_metrics(spark, sf0001).collect()))
+    assert read_table(spark, f"{scratch}/demand").select("until").distinct().collect() == [(days[1],)]
+
+
+def test_the_trend_skips_old_orders_in_the_scan(spark, sf0001):
+    plan = site_jobs.yearly_trend(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_date,", plan)
