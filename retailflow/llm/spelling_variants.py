@@ -95,8 +95,8 @@ def prefix_grams(words: DataFrame) -> DataFrame:
     """
     grams = _bigrams(words)
     rarity = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("words"))
-    # One row for each pair of letters that occurs, so the join is left to Spark's size check.
-    ranked = grams.join(rarity, "gram").groupBy("word", "length") \
+    # One row for each pair of letters that occurs: some thousands at most.
+    ranked = grams.join(F.broadcast(rarity), "gram").groupBy("word", "length") \
         .agg(F.sort_array(F.collect_list(F.struct("words", "gram", "place"))).alias("grams"))
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,10 +138,12 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` holds different words of five letters or more.
     """
+    # The stored words are small files that grow many times over in memory, so Spark's size check would
+    # send them to every executor. All joins of words are merge joins instead.
     grams = stored(prefix_grams(words), "prefix-grams")
     pivots = grams.where("pivot").select("word", F.explode(_rests(0)).alias("rest"))
     others = grams.select(F.col("word").alias("other"), F.explode(F.array_distinct(F.concat(*map(_rests, (-1, 0, 1))))).alias("rest"))
-    found = pivots.join(others, "rest") \
+    found = pivots.join(others.hint("merge"), "rest") \
         .where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)).select("word", "other")
     return found.unionByName(found.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
 
@@ -159,9 +161,10 @@ def group_spellings(docs: DataFrame, least_letters: int = 5, least_count: int =
         raise ValueError("words need five letters, and forms twice the count, at least")
     words = stored(count_words(docs, least_letters, least_count), "word-counts")
     best = F.min(F.struct((-F.col("other_n")).alias("rank"), "other")).alias("best")
-    near = near_words(words.select("word")).join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")), "other") \
+    near = near_words(words.select("word")) \
+        .join(words.select(F.col("word").alias("other"), F.col("n").alias("other_n")).hint("merge"), "other") \
         .groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
-    rows = words.join(near, "word", "left").withColumn("form_n", -F.col("best.rank"))
+    rows = words.join(near.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.rank"))
     rows = rows.withColumn("form_n", F.when(F.col("form_n") >= ratio * F.col("n"), F.col("form_n")))
     rows = stored(rows.select("word", F.when(F.col("form_n").isNotNull(), F.col("best.other")).alias("form"), "n",
                               F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"), "word-forms")
@@ -170,9 +173,9 @@ def group_spellings(docs: DataFrame, least_letters: int = 5, least_count: int =
     while True:
         steps = stored(steps, "word-roots")
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = steps.join(further, "root", "left")
+        joined = steps.join(further.hint("merge"), "root", "left")
         if joined.where("next is not null").isEmpty():
             break
         steps = joined.select("word", F.coalesce("next", "root").alias("root"))
-    return rows.join(steps, "word", "left") \
+    return rows.join(steps.hint("merge"), "word", "left") \
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

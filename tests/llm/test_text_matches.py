@@ -184,3 +184,10 @@ def test_pivots_are_the_cheapest_apart():
 
 def test_no_similar_groups_of_no_documents(spark):
     assert jaccard_join.similar_groups(frame(spark, [])).count() == 0
+
+
+def test_words_are_never_sent_to_all_executors(spark):
+    words = spark.createDataFrame([(w,) for w in ("river", "rivers", "stone", "stones")], "word string")
+    near = spelling_variants.near_words(words)
+    assert near.count() == 4
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
