@@ -109,8 +109,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document, of 24 with nearly equal bytes, and its place there."""
-    return sharding.assign_shards(read_documents(spark, folder), 24) \
+    """Write all documents in 24 shards of nearly equal bytes, and tell from these where each lies."""
+    written = sharding.write_shards(read_documents(spark, folder), scratch_path(spark, "shards"), 24)
+    return sharding.describe_shards(written) \
         .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                 F.lit(None).cast("int").alias("grown_shard"))
 

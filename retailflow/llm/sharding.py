@@ -9,8 +9,8 @@ from retailflow.llm.storage import stored
 
 #: A sort key has two parts of 56 bits; each round probes 2**8 boundaries within a range.
 PART_BITS, PROBE_BITS = 56, 8
-#: Rows that one task numbers, on average.
-TASK_ROWS = 1_000_000
+#: Rows and bytes that one task numbers, on average.
+TASK_ROWS, TASK_BYTES = 1_000_000, 64 << 20
 
 Splitter = tuple[int, int]
 
@@ -79,8 +79,32 @@ def shard_of(splitters: list[Splitter]) -> Column:
     return sum((x.cast("int") for x in above), F.lit(0))
 
 
+def _sized(text: Column) -> list[Column]:
+    """A document's size, and the checksum of its text."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return [(F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")]
+
+
+def _place(rows: DataFrame, keys: DataFrame, shards: int, tolerance: float) -> DataFrame:
+    """``rows`` (key1, key2, doc_id, ...) with shard and slot. ``keys`` has the stored keys and sizes of the same rows."""
+    n_rows, size = keys.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // TASK_ROWS, size // TASK_BYTES)
+    splitters = find_splitters(keys, shards, tolerance)
+
+    # A shard is numbered in parts, so that its length doesn't depend on what one task can sort.
+    def dealt(df: DataFrame) -> DataFrame:
+        return df.withColumn("shard", shard_of(splitters)).withColumn("part", F.pmod("key2", F.lit(-(-tasks // shards))))
+
+    within, across = Window.partitionBy("shard", "part"), Window.partitionBy("shard").orderBy("part")
+    before = dealt(keys).groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")) \
+        .select("shard", "part", (F.sum("n").over(across) - F.col("n")).alias("before"))
+    return dealt(rows).withColumn("place", F.row_number().over(within.orderBy("key1", "key2", "doc_id"))) \
+        .join(F.broadcast(before), ["shard", "part"]) \
+        .withColumn("slot", F.col("before") + F.col("place") - 1).drop("part", "place", "before")
+
+
 def assign_shards(docs: DataFrame, shards: int = 24, tolerance: float = 0.001) -> DataFrame:
-    """Put every document into one of ``shards`` shards of nearly equal bytes.
+    """The place of every document in ``shards`` shards of nearly equal bytes; ``write_shards`` writes them.
 
     A document counts with the UTF-8 bytes of its text (null: none) plus 8. Equal texts share a
     shard unless a splitter must fall among them. Returns for each row: doc_id, size,
@@ -88,31 +112,27 @@ def assign_shards(docs: DataFrame, shards: int = 24, tolerance: float = 0.001) -
     fewer documents than shards, some stay empty; an empty table gives no rows. Rows that
     repeat both doc_id and text stay together.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keys = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                              (F.octet_length(text) + 8).cast("long").alias("size"),
-                              F.crc32(text.cast("binary")).alias("text_crc32"),
+    keys = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_sized(F.col("text")),
                               *sort_key(F.col("text"), F.col("doc_id"))), "shard-keys")
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), keys.count() // TASK_ROWS)
-    # A shard is numbered in parts, so that its length doesn't depend on what one task can sort.
-    placed = keys.withColumn("shard", shard_of(find_splitters(keys, shards, tolerance))) \
-        .withColumn("part", F.pmod("key2", F.lit(-(-tasks // shards))))
-    within, across = Window.partitionBy("shard", "part"), Window.partitionBy("shard").orderBy("part")
-    before = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")) \
-        .select("shard", "part", (F.sum("n").over(across) - F.col("n")).alias("before"))
-    return placed.withColumn("place", F.row_number().over(within.orderBy("key1", "key2", "doc_id"))) \
-        .join(F.broadcast(before), ["shard", "part"]) \
-        .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
+    return _place(keys, keys, shards, tolerance).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int = 24, tolerance: float = 0.001) -> None:
-    """Write the rows of ``docs`` below ``folder``, one subfolder shard=k for each shard.
+def write_shards(docs: DataFrame, folder: str, shards: int = 24, tolerance: float = 0.001) -> DataFrame:
+    """Write the rows of ``docs`` below ``folder``, one subfolder shard=k for each shard, and return them as read from there.
 
-    The splitters are found on keys and sizes alone; then every row is exchanged once.
+    The splitters are found on keys and sizes alone; then every row is exchanged once. Each row keeps its columns and
+    gets its slot and shard, as ``assign_shards`` gives them; so ``docs`` can't have columns of these names.
     """
-    size = (F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + 8).cast("long").alias("size")
+    if taken := {"shard", "slot"} & {c.lower() for c in docs.columns}:
+        raise ValueError(f"documents to be written in shards have columns named {sorted(taken)}")
     key = sort_key(F.col("text"), F.col("doc_id"))
-    splitters = find_splitters(stored(docs.select(size, *key), "shard-keys"), shards, tolerance)
-    docs.select("*", *key).withColumn("shard", shard_of(splitters)) \
-        .repartitionByRange(F.col("key1"), F.col("key2")).sortWithinPartitions("shard", "key1", "key2") \
-        .drop("key1", "key2").write.partitionBy("shard").parquet(folder)
+    keys = stored(docs.select(_sized(F.col("text"))[0], *key), "shard-keys")
+    placed = _place(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), *key), keys, shards, tolerance) \
+        .select("row.*", "slot", "shard")
+    placed.write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(placed.schema).parquet(folder)
+
+
+def describe_shards(written: DataFrame) -> DataFrame:
+    """doc_id, size, text_crc32, shard and slot of each row of the ``written`` shards, from the texts in them."""
+    return written.select(F.col("doc_id").cast("long").alias("doc_id"), *_sized(F.col("text")), "shard", "slot")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retailflow.llm import crc32c, exact_dedup, license_scan, packing, quality_model, quality_rules, secret_scan, \
     sharding, simhash_dedup, source_mixing, token_records
+from retailflow.llm import jobs as text_jobs
 from retailflow.session import scratch_path
 
 WORDS = "the of a river stone über cafe green, walks. home 12 naïve quickly\tonce".split(" ")
@@ -309,6 +310,25 @@ def test_written_shards_hold_every_row(docs, rows, spark):
     assert written.count() == len(rows) and set(docs.columns) <= set(written.columns)
 
 
+def test_written_shards_lie_as_assigned(docs, rows, empty, spark):
+    written = sharding.write_shards(docs, scratch_path(spark, "shards"), 4)
+    assert sorted(repr(tuple(r)) for r in written.select("doc_id", "text", "source").collect()) == sorted(map(repr, rows))
+    described = sharding.describe_shards(written)
+    assert sorted(map(repr, described.collect())) == sorted(map(repr, sharding.assign_shards(docs, 4).collect()))
+    assert sharding.write_shards(empty, scratch_path(spark, "shards"), 4).count() == 0
+    with pytest.raises(ValueError):
+        sharding.write_shards(docs.withColumn("shard", F.lit(1)), scratch_path(spark, "shards"))
+
+
+def test_shard_layout_comes_from_written_documents(docs, spark, monkeypatch):
+    folders = []
+    write = sharding.write_shards
+    monkeypatch.setattr(sharding, "write_shards", lambda d, folder, n: folders.append(folder) or write(d, folder, n))
+    folder = scratch_path(spark, "given")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    assert text_jobs.shard_layout(spark, folder).count() == docs.count() == spark.read.parquet(*folders).count()
+
+
 # The credentials below are made up for the test.
 SECRET = "api_key = 'Zx81kLmNoP42'"
 
