@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from retailflow.operators import replay as replay_module
 from retailflow.operators.replay import number_pieces, replay
 from retailflow.schemas import AUCTION_SCHEMA, BID_SCHEMA
 from tests import serial_model
@@ -18,6 +19,11 @@ REQ = ("seq long, ts timestamp_ntz, op string, product_id long, customer_id long
 PRODUCT = "product_id long, list_price decimal(19,4), make_flag boolean, sell_end_date timestamp_ntz, discontinued_date timestamp_ntz"
 
 
+@pytest.fixture(autouse=True)
+def every_product_is_cut(monkeypatch):
+    monkeypatch.setattr(replay_module, "PIECE_REQUESTS", 0)
+
+
 def commands():
     """Twenty rounds of add, two bids and a cancel, a second cancel in every third, over several hours."""
     rows, seq = [], 0
