@@ -6,8 +6,10 @@ All rows are made up for the test: one or two products, one customer, explicit t
 import datetime as dt
 from decimal import Decimal as D
 
+import pyarrow as pa
 import pytest
 
+from retailflow.operators import fold
 from retailflow.operators.replay import replay
 from retailflow.schemas import AuctionConfig
 
@@ -155,3 +157,19 @@ def test_a_hot_product_stays_serial(spark, n):
     r = run(spark, rows, [(5, D("1000.00"), False, None, None)])
     values = [b.bid_value for b in r.bids.orderBy("bid_id").collect()]
     assert values == sorted(values) and len(set(values)) == len(values) == n
+
+
+def test_the_fold_carries_an_open_auction_from_batch_to_batch():
+    """Each command in a batch of its own: a listing, a bid by default, a bid at the cap, and one that comes too late."""
+    listing = dict(sellable=True, auction_id=1, initial_u=100, cap_u=200, expire_t=99, last_u=None, start_t=1, close_t=None,
+                   close_seq=None)
+    commands = [("add", None, listing), ("bid", None, None), ("bid", 200, None), ("bid", None, None)]
+    kinds = [pa.int64()] * 4 + [pa.string()] + [pa.int64()] * 3 + [pa.int32()]
+    kinds.append(pa.struct([(x, pa.bool_() if x == "sellable" else pa.int64()) for x in fold.LISTING]))
+    batches = [pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip((5, 0, k, k, op, 7, amount, 10, None, opened), kinds)],
+                                          names=fold.INPUT_COLUMNS) for k, (op, amount, opened) in enumerate(commands, 1)]
+    rows = [row for batch in fold.fold_partition(iter(batches)) for row in batch.to_pylist()]
+    assert [(r["seq"], r["error_code"], r["amount_u"], r["prev_bid"]) for r in rows if r["status"] is None] == \
+        [(1, None, None, None), (2, None, 110, None), (3, None, 200, 2), (4, 50012, None, None)]
+    assert [(r["auction_id"], r["status"], r["last_u"], r["closed_seq"]) for r in rows if r["status"]] == \
+        [(1, "FINISHED by PRICE", 200, 3)]
