@@ -21,13 +21,23 @@ def _violations(df: DataFrame, table: str, id_col: str, rule: str) -> DataFrame:
 
 def _missing_ref(df: DataFrame, col: str, ref: DataFrame, ref_col: str) -> DataFrame:
     """Rows whose non-null ``col`` is not a value of ``ref_col``; nulls never break a reference."""
-    keys = ref.select(F.col(ref_col).alias(col)).distinct()
+    keys = ref.select(F.col(ref_col).alias(col))
     return df.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
 
 
+#: Keys that one task counts at a time.
+KEYS_PER_TASK = 1_000_000
+
+
 def _duplicates(df: DataFrame, col: str) -> DataFrame:
-    repeated = df.groupBy(col).count().filter(F.col("count") > 1).select(col)
-    return repeated
+    """Values of ``col`` that occur twice or more.
+
+    Nearly all keys differ, so counting them before the shuffle would keep a whole input split in memory. They are
+    dealt out by value first, to as many tasks as the table needs.
+    """
+    keys = df.select(col)
+    dealt = keys.repartition(1 + keys.count() // KEYS_PER_TASK, col)
+    return dealt.groupBy(col).count().filter(F.col("count") > 1).select(col)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -60,7 +70,7 @@ def audit_snapshot(auctions: DataFrame, bids: DataFrame, products: DataFrame,
 
 def audit_base_tables(t: Tables) -> DataFrame:
     """Broken keys and references in the base tables the jobs rely on."""
-    orders_with_lines = t.order_details.select("order_id").distinct()
+    orders_with_lines = t.order_details.select("order_id")
     parts = [
         _violations(_missing_ref(t.products, "subcategory_id", t.product_subcategories, "subcategory_id"),
                     "products", "product_id", "subcategory_fk"),

@@ -10,6 +10,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from retailflow.operators import audit
 from retailflow.schemas import REQUEST_SCHEMA
 from retailflow.sources.config import (config_from_table, default_config_row, seed_config,
                                        update_config, update_rows)
@@ -72,3 +73,11 @@ def test_request_log_schema_is_checked(spark, scratch):
     spark.createDataFrame([(1, "x")], "seq long, op string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_requests(spark, path)
+
+
+def test_repeated_keys_are_found_whatever_task_counts_them(spark, monkeypatch):
+    monkeypatch.setattr(audit, "KEYS_PER_TASK", 3)
+    keys = spark.createDataFrame([(k % 17,) for k in range(20)] + [(None,), (None,)], "order_id long")
+    repeated = audit._duplicates(keys, "order_id")
+    assert repeated.rdd.getNumPartitions() == 8
+    assert {r["order_id"] for r in repeated.collect()} == {0, 1, 2, None}
