@@ -173,3 +173,13 @@ def test_the_fold_carries_an_open_auction_from_batch_to_batch():
         [(1, None, None, None), (2, None, 110, None), (3, None, 200, 2), (4, 50012, None, None)]
     assert [(r["auction_id"], r["status"], r["last_u"], r["closed_seq"]) for r in rows if r["status"]] == \
         [(1, "FINISHED by PRICE", 200, 3)]
+
+
+def test_a_request_that_was_delivered_twice_is_judged_once(spark):
+    rows = [(1, at(1), "add", 1, None, None, None), (2, at(2), "bid", 1, 7, D("80.00"), None),
+            (3, at(3), "bid", 1, None, None, None), (4, at(4), "bid", 1, 8, D("79.00"), None),
+            (5, at(5), "cancel", 1, None, None, None)]
+    r = run(spark, [row for row in rows for _ in range(3)], [(1, D("100.00"), False, None, None)])
+    assert sorted((v.seq, v.error_code) for v in r.verdicts.collect()) == \
+        [(1, None), (2, None), (3, 50010), (4, 50015), (5, None)]
+    assert r.requests.count() == 5
