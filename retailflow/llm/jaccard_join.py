@@ -6,7 +6,8 @@ The members of groups that meet there are compared, first by a short bitmap and
 
 1. Each text becomes a set of shingle hashes. Of these only the lowest are counted: two similar sets
    also agree in a known number of their lowest hashes, so a prefix within them is enough.
-2. Hashes of one document alone link nothing and are dropped; the rarest of the others are the prefix.
+2. Hashes of one set alone, however many copies it has, link nothing and are dropped; the rarest of the
+   others are the prefix.
 3. Groups that share a hash meet in a list. A first pass links what the bitmaps call similar to what
    is linked already, which takes one pair for each member. A second pass takes all pairs that are still
    apart and pass the bitmap test. Both are verified on the whole sets, so no link is missed.
@@ -19,12 +20,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.components import connected_groups
 from retailflow.llm.storage import stored
-from retailflow.llm.words import word_blocks
+from retailflow.llm.words import BLOCK_BYTES, text_blocks
 
 #: Bits of a set's bitmap. Sets of a few hundred shingles are told apart by it.
 BITMAP_BITS = 1024
@@ -32,21 +33,62 @@ BITMAP_BITS = 1024
 GROUP_ROWS = 512
 #: Members of a list that are compared in one piece; a longer list is cut into pairs of blocks.
 LIST_ROWS = 8192
-#: Distinct words whose hashes a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Bits in a piece of the filter for the texts that are compared, and pieces that it has at most (16 MB).
+PIECE_BITS = 32_768
+MOST_PIECES = 4096
 
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Each number's bits spread over all 64, one to one."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
 
-_HASHES = _WordHashes()
+def _factors(n: int) -> np.ndarray:
+    """An odd factor for each of the first ``n`` places in a word."""
+    return _mixed(np.arange(1, n + 1, dtype=np.uint64) * _PLACES[0]) | np.uint64(1)
+
+
+_IN_WORD = np.array([byte != 0x20 and not 0x09 <= byte <= 0x0D for byte in range(256)])
+#: A number for each byte; A-Z have those of a-z.
+_BYTES = _mixed(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) * _PLACES[1] + _PLACES[2])
+_FACTORS = _factors(1024)
+
+
+def _hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its 64-bit hash, A-Z in lower case: the sum of its bytes' numbers, each times its
+    place's factor."""
+    data = np.frombuffer(text, np.uint8)
+    inside = _IN_WORD[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
+        return edges, np.empty(0, np.uint64)
+    lengths = edges[1::2] - edges[::2]
+    first = np.cumsum(lengths) - lengths
+    numbers = _BYTES[data[inside]]
+    place = np.arange(len(numbers)) - np.repeat(first, lengths)
+    longest = int(lengths.max())
+    numbers *= (_FACTORS if longest <= len(_FACTORS) else _factors(longest))[place]
+    return edges[::2], _mixed(np.add.reduceat(numbers, first))
+
+
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each ``size`` words that follow one another."""
+    found = np.zeros(len(words) - size + 1, np.uint64)
+    for k in range(size):
+        # Each place in the shingle has its own odd factor, so the order of words counts.
+        found += words[k:len(found) + k] * (_PLACES[k % 3] + np.uint64(2 * k * k))
+    return found
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
 
 
 def shingle_hashes(text: bytes | None, shingle: int = 5) -> np.ndarray:
@@ -54,17 +96,22 @@ def shingle_hashes(text: bytes | None, shingle: int = 5) -> np.ndarray:
 
     A text with fewer words than a shingle is one shingle; one without words has none.
     """
-    blocks = [np.fromiter(map(_HASHES.__getitem__, block), np.uint64, len(block))
-              for block in word_blocks((text or b"").lower())]
+    blocks = [_hashed_words(block)[1] for block in text_blocks(text or b"")]
     words = np.concatenate(blocks) if blocks else np.empty(0, np.uint64)
-    size = min(shingle, len(words))
-    if not size:
-        return words
-    found = np.zeros(len(words) - size + 1, np.uint64)
-    for k in range(size):
-        # Each place in the shingle has its own odd factor, so the order of words counts.
-        found += words[k:len(found) + k] * (_PLACES[k % 3] + np.uint64(2 * k * k))
-    return np.unique(found)
+    return _distinct(_shingles(words, min(shingle, len(words)))) if len(words) else words
+
+
+def shingle_sets(texts: list[bytes | None], shingle: int = 5) -> list[np.ndarray]:
+    """``shingle_hashes`` of each text. Short texts are hashed together, which is several times faster."""
+    texts = [text or b"" for text in texts]
+    if sum(map(len, texts)) > BLOCK_BYTES:
+        return [shingle_hashes(text, shingle) for text in texts]
+    starts, words = _hashed_words(b" ".join(texts))
+    ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])).tolist()
+    found = _shingles(words, shingle) if len(words) >= shingle else words
+    return [_distinct(found[first:end - shingle + 1]) if end - first >= shingle
+            else _shingles(words[first:end], end - first) if end > first else words[:0]
+            for first, end in zip([0, *ends], ends)]
 
 
 def least_shared(n: int, percent: int) -> int:
@@ -108,22 +155,26 @@ def _with_sets(docs: DataFrame, shingle: int, schema: str,
         for whole in batches:
             for first in range(0, whole.num_rows, 512):
                 *kept, texts = whole.slice(first, 512).columns
-                sets = [shingle_hashes(t.as_py(), shingle) for t in texts]
+                texts = texts.to_pylist()
+                sets = [found for k in range(0, len(texts), 64) for found in shingle_sets(texts[k:k + 64], shingle)]
                 yield pa.RecordBatch.from_arrays([*kept, *describe(sets)], names)
 
     return docs.mapInArrow(compute, schema)
 
 
 def _prefixes(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """set_id, n and prefix (its rarest hashes that other documents have too) of each set that may link."""
+    """set_id, n and prefix (its rarest hashes that other sets have too) of each set that may link."""
     low = _with_sets(texts.select("text"), shingle, "set_id binary, n bigint, low array<bigint>", lambda sets: [
         pa.array([_set_id(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
         _lists([lowest_hashes(s, percent) for s in sets])])
-    places = low.select("set_id", "n", F.explode("low").alias("hash"))
-    common = places.groupBy("hash").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
-    shared = places.join(common, "hash").groupBy("set_id", "n") \
+    # One shuffle by hash serves both to count its documents and to drop it where all of them are copies.
+    same_hash = Window.partitionBy("hash")
+    places = low.select("set_id", "n", F.explode("low").alias("hash")).withColumns({
+        "documents": F.count(F.lit(1)).over(same_hash),
+        "differ": F.min("set_id").over(same_hash) < F.max("set_id").over(same_hash)})
+    shared = places.where("differ").groupBy("set_id", "n") \
         .agg(F.sort_array(F.collect_set(F.struct("documents", "hash"))).alias("shared"))
-    # Hashes of one document come first in the order; the rest of the prefix is taken from the shared ones.
+    # Hashes of one set come first in the order; the rest of the prefix is taken from the shared ones.
     least = lambda n: F.ceil(n * percent / 100)
     smallest = least(F.col("n"))
     agreed = F.least(F.floor(smallest / 6) + 1, least(smallest))
@@ -222,6 +273,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _probably_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose text_key isn't in ``wanted``, so that a join needn't shuffle all texts.
+
+    One bit stands for several keys. The bits are kept in pieces of 4 KB, which are small enough to send to each task.
+    """
+    pieces = min(1 + wanted.count() * 32 // PIECE_BITS, MOST_PIECES)
+    place = F.pmod("text_key", F.lit(pieces * PIECE_BITS))
+    at = (place % PIECE_BITS).cast("int")
+    bits = wanted.groupBy(F.floor(place / PIECE_BITS).alias("piece")).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, at % 8) == 1
+    return texts.withColumn("piece", F.floor(place / PIECE_BITS)).join(F.broadcast(bits), "piece").where(found).select(*texts.columns)
+
+
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """For each document the size of its shingle set and its group of similar documents.
 
@@ -238,8 +303,10 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Data
         pa.array([len(s) for s in sets], pa.int64())]), "shingle-sets")
 
     groups = stored(_groups(_prefixes(texts, shingle, percent)), "prefix-groups")
-    wanted = rows.join(groups.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
-    sets = stored(_with_sets(texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    # An inner join stays behind the filter; Spark would move a semi-join before it.
+    wanted = stored(rows.join(groups.select("set_id"), "set_id", "left_semi").groupBy("set_id")
+                    .agg(F.min("text_key").alias("text_key")).select("text_key"), "compared-texts")
+    sets = stored(_with_sets(_probably_wanted(texts, wanted).join(wanted, "text_key").dropDuplicates(["text_key"])
                              .select("text"), shingle, "set_id binary, bitmap binary, hashes array<bigint>", lambda sets: [
         pa.array([_set_id(s) for s in sets], pa.binary()), pa.array([_bitmap(s) for s in sets], pa.binary()), _lists(sets)]),
         "similar-sets")

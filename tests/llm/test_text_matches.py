@@ -85,6 +85,28 @@ def test_similar_sets_share_a_prefix_and_pass_the_bitmap():
         assert jaccard_join._near(np.array([len(a), len(b)]), bits, 0, np.array([1]), 80).all()
 
 
+def test_texts_hashed_together_have_the_sets_they_have_alone():
+    texts = [b"", None, b"one Two three four FIVE six", b" a \x0b b ", b"  ", "É é b c d  x".encode(), b"w" * 3000 + b" w", b"a b c d e"]
+    together = jaccard_join.shingle_sets(texts)
+    assert [len(s) for s in together] == [0, 0, 2, 1, 0, 2, 1, 1]
+    assert all(np.array_equal(s, jaccard_join.shingle_hashes(t)) for s, t in zip(together, texts))
+    assert np.array_equal(together[7], jaccard_join.shingle_hashes(b"A b\nC d e\t"))
+
+
+def test_only_shingles_of_different_sets_are_indexed(spark):
+    copies = [(k, "the same eight words stand in each copy") for k in range(4)]
+    near = [(9, "one two three four five six"), (10, "zero one two three four five six")]
+    prefixes = jaccard_join._prefixes(frame(spark, copies + near).selectExpr("cast(text as binary) as text"), 5, 50)
+    assert sorted(r["n"] for r in prefixes.collect()) == [2, 3]
+
+
+def test_filter_keeps_wanted_texts_and_drops_most_others(spark):
+    texts = spark.range(20_000).selectExpr("xxhash64(id) as text_key", "id")
+    wanted = texts.where("id % 10 = 0").select("text_key")
+    kept = {r["id"] for r in jaccard_join._probably_wanted(texts, wanted).collect()}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 3000
+
+
 def all_runs(text):
     """Every maximal repetition, found by comparing the text with itself at every distance."""
     found = []
